@@ -236,11 +236,8 @@ def model_from_pandas(rows: pd.DataFrame, features, n_estimators: int = 1,
 
 # ---- Spark surface -----------------------------------------------------------
 
-def predict_column(model: KernelModel, *cols) -> Column:
-    """A column with the model's prediction for the given feature columns.
-
-    Null when any feature is null, NaN, infinite or negative.
-    """
+def predict_column_udf(model: KernelModel):
+    """The vectorized scoring function of ``model`` as a pandas UDF."""
 
     def score(*series: pd.Series) -> pd.Series:
         Q, ok = valid_matrix(series)
@@ -250,9 +247,16 @@ def predict_column(model: KernelModel, *cols) -> Column:
         return _masked(out, ok)
 
     ship_package()
-    udf = F.pandas_udf(score, T.DoubleType())
+    return F.pandas_udf(score, T.DoubleType())
+
+
+def predict_column(model: KernelModel, *cols) -> Column:
+    """A column with the model's prediction for the given feature columns.
+
+    Null when any feature is null, NaN, infinite or negative.
+    """
     args = [F.col(c) if isinstance(c, str) else c for c in (cols or model.features)]
-    return udf(*args)
+    return predict_column_udf(model)(*args)
 
 
 def predict(model: KernelModel, df: DataFrame, features=None, out: str = "prediction") -> DataFrame:
