@@ -1,0 +1,23 @@
+"""Structured Streaming jobs: scoring, answering, upserts and hourly volume."""
+
+from contextcast.streaming.jobs import (
+    stream_block_scoring,
+    stream_daily_accuracy,
+    stream_label_upsert,
+    stream_question_answering,
+    stream_request_scoring,
+    stream_request_volume,
+    stream_rescore_on_new_version,
+    stream_tool_call_answering,
+)
+
+__all__ = [
+    "stream_block_scoring",
+    "stream_daily_accuracy",
+    "stream_label_upsert",
+    "stream_question_answering",
+    "stream_request_scoring",
+    "stream_request_volume",
+    "stream_rescore_on_new_version",
+    "stream_tool_call_answering",
+]
