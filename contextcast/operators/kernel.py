@@ -126,6 +126,23 @@ class KernelModel:
             out[start:start + step] = self._predict_block(Q[start:start + step])
         return out
 
+    def predict_nearest(self, Q: np.ndarray, k: int) -> np.ndarray:
+        """Whole-context kernel prediction from only the ``k`` nearest context
+        rows of each query. The weights of farther rows are at most
+        exp(-(d_k - d_1) / 2h^2) each, so with a sharp kernel the result is close
+        to the full prediction, at a fraction of the exp/sum work."""
+        k = min(int(k), self.n)
+        out = np.empty(Q.shape[0])
+        scale = 1.0 / (2.0 * self.h * self.h)
+        step = self._rows(Q.shape[0])
+        for start in range(0, Q.shape[0], step):
+            D = self.distances(Q[start:start + step])
+            idx = np.argpartition(D, k - 1, axis=1)[:, :k] if k < self.n else np.argsort(D, axis=1)
+            Dk = np.take_along_axis(D, idx, axis=1)
+            W = np.exp(-(Dk - Dk.min(axis=1, keepdims=True)) * scale)
+            out[start:start + step] = (W * self.y[idx]).sum(axis=1) / W.sum(axis=1)
+        return out
+
     def class_probabilities(self, Q: np.ndarray) -> np.ndarray:
         """Normalized whole-context weights summed per class (columns follow ``classes``)."""
         classes = self.classes
