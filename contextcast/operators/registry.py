@@ -101,6 +101,51 @@ def pinned_model(versions: DataFrame, contexts: DataFrame, model: str = "house_v
     return m
 
 
+def pinned_models(versions: DataFrame, contexts: DataFrame, h: float = 0.5,
+                  skip_task_models: bool = True) -> tuple[dict, dict]:
+    """Latest version of every registered model, and the kernel model of each
+    latest version, all contexts collected in one bounded job.
+
+    Returns ``({model: version}, {model: KernelModel})``. Models served per
+    task (a ``task_column`` parameter) and versions without a saved context
+    get no kernel model.
+    """
+    latest = latest_versions(versions).collect()
+    numbers = {r["model"]: int(r["version"]) for r in latest}
+    wanted = [r for r in latest
+              if not (skip_task_models and (r["params"] or {}).get("task_column"))]
+    if not wanted:
+        return numbers, {}
+    plan = {r["model"]: (int(r["version"]), dict(r["params"] or {})) for r in wanted}
+    pairs = [F.struct(F.lit(m).alias("model"), F.lit(v).alias("version")) for m, (v, _) in plan.items()]
+    chosen = contexts.where(F.struct("model", "version").isin(*pairs))
+    seeds = F.create_map(*[x for m, (_, p) in plan.items() for x in (F.lit(m), F.lit(str(p.get("seed") or "42")))])
+    sizes = F.create_map(*[x for m, (_, p) in plan.items()
+                           for x in (F.lit(m), F.lit(int(p.get("n_estimators") or 1)))])
+    with_members = chosen.withColumn("_seed", seeds[F.col("model")]).withColumn("_e", sizes[F.col("model")])
+    digests = F.expr("transform(sequence(1, _e), e -> md5(concat(_seed, ':member:', "
+                     "cast(e AS string), ':', cast(block_id AS string))))")
+    all_features = sorted({f for _, p in plan.values() for f in model_features(p)},
+                          key=lambda f: (FEATURES + [f]).index(f))
+    cols = [F.col("model"), F.col("block_id").alias("_key"), F.col(TARGET).cast("double").alias("_y"),
+            digests.alias("_members")] + [F.col(f).cast("double").alias(f) for f in all_features]
+    rows = with_members.select(*cols).limit(K.MAX_CONTEXT_ROWS + 1).toPandas()
+    if len(rows) > K.MAX_CONTEXT_ROWS:
+        raise K.ContextError(f"contexts have more than {K.MAX_CONTEXT_ROWS} rows")
+    models = {}
+    for name, part in rows.groupby("model", sort=False):
+        version, params = plan[name]
+        feats = model_features(params)
+        frame = part[["_key", "_y", "_members"]].copy()
+        for i, f in enumerate(feats):
+            frame[f"_x{i}"] = part[f].to_numpy()
+        m = K.model_from_pandas(frame.reset_index(drop=True), feats,
+                                int(params.get("n_estimators") or 1), h)
+        m.meta.update({"model": name, "version": version, "params": params})
+        models[name] = m
+    return numbers, models
+
+
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("run_name", T.StringType()),

@@ -10,39 +10,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-SCHEMAS: dict[str, str] = {
-    "housing_blocks": (
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+    "string": T.StringType(), "timestamp": T.TimestampType(), "date": T.DateType(),
+    "boolean": T.BooleanType(), "map<string,string>": T.MapType(T.StringType(), T.StringType()),
+}
+
+
+def struct(spec: str) -> T.StructType:
+    """A struct from ``"name type, name type, ..."`` with the simple types used here."""
+    fields = []
+    for part in spec.split(", "):
+        name, dtype = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[dtype.strip()]))
+    return T.StructType(fields)
+
+
+SCHEMAS: dict[str, T.StructType] = {
+    "housing_blocks": struct(
         "block_id bigint, district string, MedInc double, HouseAge double, "
         "AveRooms double, AveBedrms double, Population double, AveOccup double, "
-        "MedHouseVal double, observed_at timestamp, ingested_at timestamp"
-    ),
-    "model_versions": (
+        "MedHouseVal double, observed_at timestamp, ingested_at timestamp"),
+    "model_versions": struct(
         "model string, version string, created_at timestamp, status string, "
-        "signature string, params map<string,string>"
-    ),
-    "version_contexts": (
+        "signature string, params map<string,string>"),
+    "version_contexts": struct(
         "model string, version int, task string, block_id bigint, MedInc double, "
         "HouseAge double, AveRooms double, AveOccup double, Population double, "
-        "MedHouseVal double"
-    ),
-    "predictions": (
-        "block_id bigint, model string, version int, prediction double, scored_at timestamp"
-    ),
-    "score_requests": "request_id bigint, received_at timestamp, model string, payload string",
-    "response_log": "request_id bigint, pos int, response string, logged_at timestamp",
-    "range_cases": (
+        "MedHouseVal double"),
+    "predictions": struct(
+        "block_id bigint, model string, version int, prediction double, scored_at timestamp"),
+    "score_requests": struct("request_id bigint, received_at timestamp, model string, payload string"),
+    "response_log": struct("request_id bigint, pos int, response string, logged_at timestamp"),
+    "range_cases": struct(
         "case_id bigint, MedInc double, HouseAge double, AveRooms double, "
-        "AveOccup double, lo double, hi double"
-    ),
-    "tool_calls": (
-        "call_id bigint, called_at timestamp, session_id string, tool string, arguments string"
-    ),
-    "questions": "question_id bigint, asked_at timestamp, session_id string, text string",
+        "AveOccup double, lo double, hi double"),
+    "tool_calls": struct(
+        "call_id bigint, called_at timestamp, session_id string, tool string, arguments string"),
+    "questions": struct("question_id bigint, asked_at timestamp, session_id string, text string"),
 }
 
 
 def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
+    return SCHEMAS[name]
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,7 +101,7 @@ def labeled_scan(spark: SparkSession, path: str, schema: T.StructType | str | No
     if schema is None:
         schema = schema_of("housing_blocks")
     elif isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = struct(schema)
     if fmt == "parquet":
         check_stored_schema(spark, path, schema)
     return spark.read.format(fmt).schema(schema).load(path)
