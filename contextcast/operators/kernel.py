@@ -102,8 +102,10 @@ class KernelModel:
         D = self.distances(Q)
         W = self.weights(D)
         M = self.members.T.astype(np.float64)
-        num = W @ (M * self.y[:, None])
-        den = W @ M
+        # einsum without BLAS sums each row in a fixed order, so a row's
+        # prediction is bit-for-bit the same whatever batch it arrives in.
+        num = np.einsum("bn,ne->be", W, M * self.y[:, None], optimize=False)
+        den = np.einsum("bn,ne->be", W, M, optimize=False)
         low = den < _UNDERFLOW
         if low.any():
             scale = 1.0 / (2.0 * self.h * self.h)
@@ -111,7 +113,7 @@ class KernelModel:
                 keep = self.members[e]
                 d = D[b, keep]
                 w = np.exp(-(d - d.min()) * scale)
-                num[b, e] = w @ self.y[keep]
+                num[b, e] = (w * self.y[keep]).sum()
                 den[b, e] = w.sum()
         return (num / den).mean(axis=1)
 
@@ -151,7 +153,8 @@ class KernelModel:
         step = self._rows(Q.shape[0])
         for start in range(0, Q.shape[0], step):
             W = self.weights(self.distances(Q[start:start + step]))
-            out[start:start + step] = (W @ onehot) / W.sum(axis=1, keepdims=True)
+            probs = np.einsum("bn,nc->bc", W, onehot, optimize=False)
+            out[start:start + step] = probs / W.sum(axis=1, keepdims=True)
         return out
 
     @property
