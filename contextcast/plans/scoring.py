@@ -336,3 +336,106 @@ def batch_model_udf(spark: SparkSession, tables: str, model: str = MODEL) -> Dat
     score = model_udf(lambda: FramePredictor(m), m.features)
     current = B.current_blocks(read_table(spark, tables, "housing_blocks"))
     return current.select("block_id", score(*m.features).alias("prediction"))
+
+
+# ---- reference SQL (DuckDB) restating each job's rule -------------------------------
+
+from contextcast.plans import sql_parts as S  # noqa: E402
+
+_LATEST = S.latest_version_cte()
+_VCTX = """vctx AS (SELECT c.* FROM version_contexts c JOIN lv ON c.model = 'house_value_icl'
+                                                 AND c.version = lv.version)"""
+_REGISTRY_KERNEL = dict(n_estimators="(SELECT CAST(params['n_estimators'] AS INTEGER) FROM lv)",
+                        seed="(SELECT params['seed'] FROM lv)")
+
+BATCH_SCORE_ALL_BLOCKS_SQL = f"""WITH {S.CURRENT}, {_LATEST}, {_VCTX},
+q AS (SELECT block_id AS _qkey, *, {S.reason(S.FEATURES)} AS reason FROM current_blocks),
+ok_q AS (SELECT * FROM q WHERE reason IS NULL),
+{S.kernel_ctes('vctx', 'ok_q', **_REGISTRY_KERNEL)}
+SELECT q.block_id, 'house_value_icl' AS model, (SELECT version FROM lv) AS version,
+       p.prediction, q.reason
+FROM q LEFT JOIN k_p p ON p._qkey = q._qkey"""
+
+RANGE_CHECK_SQL = f"""WITH {_LATEST}, {_VCTX},
+q AS (SELECT case_id AS _qkey, * FROM range_cases),
+ok_q AS (SELECT * FROM q WHERE {S.reason(S.FEATURES)} IS NULL),
+{S.kernel_ctes('vctx', 'ok_q', **_REGISTRY_KERNEL)}
+SELECT q.case_id, p.prediction, q.lo, q.hi,
+       CASE WHEN p.prediction >= q.lo AND p.prediction <= q.hi THEN 'OK' ELSE 'WARN' END AS status
+FROM q LEFT JOIN k_p p ON p._qkey = q._qkey"""
+
+NEAREST_CONTEXT_ROWS_SQL = f"""WITH {_LATEST}, {_VCTX},
+q AS (SELECT case_id AS _qkey, * FROM range_cases WHERE {S.all_ok(S.FEATURES)}),
+stats AS (SELECT {', '.join(f'avg({f}) AS m{i}, stddev_pop({f}) AS s{i}, max({f}) = min({f}) AS c{i}' for i, f in enumerate(S.FEATURES))} FROM vctx),
+d AS (SELECT q._qkey AS case_id, c.block_id, c.MedHouseVal,
+             {' + '.join(f'CASE WHEN c{i} THEN 0 ELSE power((q.{f} - c.{f}) / s{i}, 2) END' for i, f in enumerate(S.FEATURES))} AS d
+      FROM q, vctx c, stats),
+w AS (SELECT *, exp(-(d - min(d) OVER (PARTITION BY case_id)) / 0.5) AS w FROM d),
+nw AS (SELECT case_id, block_id, MedHouseVal, w / sum(w) OVER (PARTITION BY case_id) AS weight FROM w),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY weight DESC, block_id) AS rank FROM nw)
+SELECT case_id, CAST(rank AS INTEGER) AS rank, block_id, MedHouseVal, weight FROM ranked WHERE rank <= 3"""
+
+_LATEST_PRED = """latest_pred AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY block_id, model, version
+                                 ORDER BY scored_at DESC, prediction DESC NULLS LAST) AS _rn
+    FROM predictions) WHERE _rn = 1)"""
+
+ALIGN_PREDICTIONS_SQL = f"""WITH {S.CURRENT}, {_LATEST_PRED}
+SELECT p.block_id, p.version, p.prediction, c.MedHouseVal AS label, c.block_id IS NOT NULL AS matched
+FROM latest_pred p LEFT JOIN current_blocks c ON c.block_id = p.block_id
+WHERE p.model = 'house_value_icl'"""
+
+RMSE_SQL = f"""WITH {S.CURRENT}, {_LATEST_PRED}
+SELECT p.model, p.version, count(*) AS n, sqrt(avg(power(c.MedHouseVal - p.prediction, 2))) AS rmse
+FROM latest_pred p JOIN current_blocks c ON c.block_id = p.block_id
+WHERE p.prediction IS NOT NULL AND c.MedHouseVal IS NOT NULL
+GROUP BY p.model, p.version"""
+
+_SCORABLE = f"scorable AS (SELECT block_id FROM current_blocks WHERE {S.all_ok(S.FEATURES)})"
+
+RESCORE_STALE_SQL = f"""WITH {S.CURRENT}, {_LATEST}, {_SCORABLE},
+mine AS (SELECT * FROM predictions WHERE model = 'house_value_icl')
+SELECT s.block_id,
+       CASE WHEN EXISTS (SELECT 1 FROM mine m WHERE m.block_id = s.block_id) THEN 'outdated' ELSE 'missing' END AS reason
+FROM scorable s
+WHERE NOT EXISTS (SELECT 1 FROM mine m, lv WHERE m.block_id = s.block_id AND m.version = lv.version
+                                             AND m.prediction IS NOT NULL)"""
+
+ROW_RECONCILIATION_SQL = f"""WITH {S.CURRENT}, {_LATEST}, {_SCORABLE},
+outs AS (SELECT p.* FROM predictions p, lv WHERE p.model = 'house_value_icl' AND p.version = lv.version),
+per_input AS (SELECT s.block_id, count(o.block_id) AS n_out, count(o.prediction) AS n_nonnull
+              FROM scorable s LEFT JOIN outs o ON o.block_id = s.block_id GROUP BY s.block_id),
+agg AS (SELECT count(*) AS n_input, count(*) FILTER (WHERE n_nonnull > 0) AS n_predicted,
+               count(*) FILTER (WHERE n_nonnull = 0) AS n_missing,
+               count(*) FILTER (WHERE n_out > 1) AS n_duplicated,
+               (SELECT count(*) FROM outs o WHERE o.block_id NOT IN (SELECT block_id FROM scorable)) AS n_orphan
+        FROM per_input)
+SELECT n_input, n_predicted, n_missing, n_duplicated, n_orphan,
+       n_missing = 0 AND n_duplicated = 0 AND n_orphan = 0 AS balanced FROM agg"""
+
+STALE_PREDICTION_SUMMARY_SQL = f"""WITH {S.CURRENT},
+versions AS (SELECT model, max(CAST(version AS INTEGER)) AS version FROM model_versions GROUP BY model),
+scorable AS (SELECT block_id FROM current_blocks WHERE {S.all_ok(S.FEATURES)}),
+per_block AS (SELECT v.model, p.block_id,
+                     bool_or(p.version = v.version AND p.prediction IS NOT NULL) AS is_current
+              FROM versions v JOIN predictions p ON p.model = v.model GROUP BY v.model, p.block_id)
+SELECT v.model, v.version,
+       (SELECT count(*) FROM per_block b JOIN scorable s USING (block_id) WHERE b.model = v.model AND b.is_current) AS n_current,
+       (SELECT count(*) FROM per_block b JOIN scorable s USING (block_id) WHERE b.model = v.model AND NOT b.is_current) AS n_outdated,
+       (SELECT count(*) FROM scorable s WHERE NOT EXISTS (SELECT 1 FROM per_block b WHERE b.model = v.model AND b.block_id = s.block_id)) AS n_missing,
+       (SELECT count(*) FROM per_block b WHERE b.model = v.model AND b.block_id NOT IN (SELECT block_id FROM current_blocks)) AS n_orphan
+FROM versions v"""
+
+ROLLBACK_VERSION_DIFF_SQL = f"""WITH {_LATEST_PRED},
+a AS (SELECT block_id, prediction AS pred_a FROM latest_pred WHERE model = 'house_value_icl' AND version = 12),
+b AS (SELECT block_id, prediction AS pred_b FROM latest_pred WHERE model = 'house_value_icl' AND version = 10)
+SELECT block_id, pred_a, pred_b, pred_a - pred_b AS diff FROM a JOIN b USING (block_id)"""
+
+COMPACT_PREDICTIONS_SQL = f"""WITH present AS (SELECT DISTINCT block_id FROM housing_blocks)
+SELECT block_id, model, version, prediction, scored_at FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.block_id, p.model
+                                 ORDER BY p.version DESC, p.scored_at DESC, p.prediction DESC NULLS LAST) AS _rn
+  FROM predictions p JOIN present USING (block_id)) WHERE _rn = 1"""
+
+RESPONSE_JSON_ROWS_SQL = """SELECT block_id, model, version, prediction IS NULL AS null_response FROM predictions"""

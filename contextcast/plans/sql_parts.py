@@ -62,21 +62,47 @@ def context_cte(name: str = "ctx", n: int = 100, seed=42, source: str = "split",
 
 
 def kernel_ctes(ctx: str, queries: str, h: float = 0.5, prefix: str = "k",
-                features=FEATURES, query_cols: str = "q.*") -> str:
-    """CTEs ending in ``<prefix>_pred(<query columns>, prediction)``: the kernel
-    prediction of every query row from the context ``ctx`` (whole context)."""
+                features=FEATURES, n_estimators=1, seed=42) -> str:
+    """CTEs ending in ``<prefix>_p(_qkey, prediction)``: the kernel prediction
+    of every query row (``queries`` has a unique ``_qkey`` and the feature
+    columns) from the context ``ctx``.
+
+    Member e of an ensemble keeps the ceil(0.8 n) context rows smallest by
+    (md5('<seed>:member:<e>:<block_id>'), block_id) and shifts distances by its
+    own minimum; one member uses the whole context. ``n_estimators`` and
+    ``seed`` may be numbers or SQL expressions (e.g. read from a version's
+    parameters).
+    """
     stats = ", ".join(
         f"avg({f}) AS m{i}, stddev_pop({f}) AS s{i}, max({f}) = min({f}) AS c{i}"
         for i, f in enumerate(features))
     zc = ", ".join(f"CASE WHEN c{i} THEN 0 ELSE ({f} - m{i}) / s{i} END AS z{i}"
                    for i, f in enumerate(features))
-    dist = " + ".join(f"power(qz.z{i} - cz.z{i}, 2)" for i in range(len(features)))
+    zq = zc.replace(" AS z", " AS _z")
+    dist = " + ".join(f"power(qz._z{i} - cz.z{i}, 2)" for i in range(len(features)))
     scale = 2.0 * h * h
+    e_sql = str(int(n_estimators)) if isinstance(n_estimators, int) else n_estimators
+    seed_sql = f"'{seed}'" if isinstance(seed, int) else seed
+    members = f"""{prefix}_mem AS (
+  SELECT _e, _cid FROM (
+    SELECT e.e AS _e, c._cid, count(*) OVER (PARTITION BY e.e) AS _n,
+           row_number() OVER (PARTITION BY e.e ORDER BY md5(CAST({seed_sql} AS VARCHAR) || ':member:' ||
+                              CAST(e.e AS VARCHAR) || ':' || CAST(c._cid AS VARCHAR)), c._cid) AS _rn
+    FROM {prefix}_cz c, (SELECT unnest(range(1, ({e_sql}) + 1)) AS e) e)
+  WHERE _rn <= CASE WHEN ({e_sql}) = 1 THEN _n ELSE (4 * _n + 4) // 5 END)"""
     return f"""{prefix}_stats AS (SELECT {stats} FROM {ctx}),
 {prefix}_cz AS (SELECT c.block_id AS _cid, c.MedHouseVal AS _y, {zc} FROM {ctx} c, {prefix}_stats),
-{prefix}_qz AS (SELECT q.*, {zc.replace(' AS z', ' AS _z')} FROM {queries} q, {prefix}_stats),
-{prefix}_d AS (SELECT qz._qkey, cz._y, {dist.replace('qz.z', 'qz._z')} AS _d
-               FROM (SELECT _qkey, {', '.join(f'_z{i}' for i in range(len(features)))} FROM {prefix}_qz) qz,
-                    {prefix}_cz cz),
-{prefix}_w AS (SELECT _qkey, _y, exp(-(_d - min(_d) OVER (PARTITION BY _qkey)) / {scale}) AS _w FROM {prefix}_d),
-{prefix}_p AS (SELECT _qkey, sum(_w * _y) / sum(_w) AS prediction FROM {prefix}_w GROUP BY _qkey)"""
+{members},
+{prefix}_qz AS (SELECT q._qkey, {zq} FROM {queries} q, {prefix}_stats),
+{prefix}_d AS (SELECT qz._qkey, m._e, cz._y, {dist} AS _d
+               FROM {prefix}_qz qz, {prefix}_cz cz JOIN {prefix}_mem m ON m._cid = cz._cid),
+{prefix}_w AS (SELECT _qkey, _e, _y, exp(-(_d - min(_d) OVER (PARTITION BY _qkey, _e)) / {scale}) AS _w
+               FROM {prefix}_d),
+{prefix}_pm AS (SELECT _qkey, _e, sum(_w * _y) / sum(_w) AS _pe FROM {prefix}_w GROUP BY _qkey, _e),
+{prefix}_p AS (SELECT _qkey, avg(_pe) AS prediction FROM {prefix}_pm GROUP BY _qkey)"""
+
+
+def latest_version_cte(model: str = "house_value_icl", name: str = "lv") -> str:
+    """The greatest integer version of ``model`` with its parameters."""
+    return f"""{name} AS (SELECT CAST(version AS INTEGER) AS version, params FROM model_versions
+       WHERE model = '{model}' ORDER BY CAST(version AS INTEGER) DESC LIMIT 1)"""

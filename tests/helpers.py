@@ -37,6 +37,8 @@ def assert_frames_match(a: pd.DataFrame, b: pd.DataFrame, tol: float = 1e-9, key
     b = b.copy()
     for df in (a, b):
         for c in df.columns:
+            if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+                df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
             if not pd.api.types.is_numeric_dtype(df[c]):
                 df[c] = df[c].map(lambda v: str(_norm(v)))
     keys = list(keys or a.columns)

@@ -29,3 +29,25 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql)
     assert_frames_match(got, want, keys=keys)
+
+
+MORE = {
+    "batch_score_all_blocks": (scoring.batch_score_all_blocks, scoring.BATCH_SCORE_ALL_BLOCKS_SQL, ["block_id"]),
+    "range_check": (scoring.range_check, scoring.RANGE_CHECK_SQL, ["case_id"]),
+    "nearest_context_rows": (scoring.nearest_context_rows, scoring.NEAREST_CONTEXT_ROWS_SQL, ["case_id", "rank"]),
+    "align_predictions": (scoring.align_predictions, scoring.ALIGN_PREDICTIONS_SQL, ["block_id", "version"]),
+    "rmse": (scoring.rmse, scoring.RMSE_SQL, ["model", "version"]),
+    "rescore_stale": (scoring.rescore_stale, scoring.RESCORE_STALE_SQL, ["block_id"]),
+    "row_reconciliation": (scoring.row_reconciliation, scoring.ROW_RECONCILIATION_SQL, None),
+    "stale_prediction_summary": (scoring.stale_prediction_summary, scoring.STALE_PREDICTION_SUMMARY_SQL, ["model"]),
+    "rollback_version_diff": (scoring.rollback_version_diff, scoring.ROLLBACK_VERSION_DIFF_SQL, ["block_id"]),
+    "compact_predictions": (scoring.compact_predictions, scoring.COMPACT_PREDICTIONS_SQL, ["block_id", "model"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_scoring_job_matches_reference_sql(spark, sf001, name):
+    job, sql, keys = MORE[name]
+    got = job(spark, sf001).toPandas()
+    want = duck(sf001, sql)
+    assert_frames_match(got, want, keys=keys)
