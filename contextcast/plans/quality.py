@@ -158,3 +158,42 @@ def label_latency_report(spark: SparkSession, tables: str, cutoff_hours: float =
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("lag") > cutoff_hours).alias("n_late"),
         F.max("lag").alias("max_lag_hours"), F.avg("lag").alias("mean_lag_hours"))
+
+
+# ---- reference SQL (DuckDB) restating each job's rule -------------------------------
+
+from contextcast.plans import sql_parts as S  # noqa: E402
+
+_ALL_COLS = ("block_id, district, MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, "
+             "MedHouseVal, observed_at, ingested_at")
+
+LABELED_SCAN_SQL = f"SELECT {_ALL_COLS} FROM housing_blocks"
+
+FEATURE_PROJECTION_SQL = "SELECT block_id, MedInc, HouseAge, AveRooms, AveOccup, MedHouseVal FROM housing_blocks"
+
+_SIGNATURE = ["MedInc", "HouseAge", "AveRooms", "AveOccup", "Population"]
+
+SIGNATURE_CHECK_SQL = f"""SELECT block_id, ingested_at, {', '.join(_SIGNATURE)},
+  CASE {' '.join(
+      f"WHEN {c} IS NULL THEN '{c}:null' WHEN isnan({c}) THEN '{c}:nan' "
+      f"WHEN isinf({c}) THEN '{c}:infinite' WHEN {c} < 0 THEN '{c}:negative'" for c in _SIGNATURE)} END AS reason
+FROM housing_blocks"""
+
+CURATE_LABELED_BLOCKS_SQL = f"""WITH {S.CURRENT}
+SELECT block_id, {S.district()} AS district, MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup,
+       MedHouseVal, observed_at, ingested_at, MedHouseVal IS NOT NULL AS labeled,
+       {S.all_ok(S.FEATURES)} AS valid
+FROM current_blocks"""
+
+VALIDATION_SUMMARY_SQL = f"""WITH {S.CURRENT}
+SELECT {S.district()} AS district,
+       coalesce({S.reason(S.FEATURES)}, CASE WHEN MedHouseVal IS NULL THEN 'unlabeled' END, 'ok') AS reason,
+       count(*) AS n_blocks
+FROM current_blocks GROUP BY ALL"""
+
+LABEL_LATENCY_REPORT_SQL = """WITH lagged AS (
+  SELECT CAST(observed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         (epoch_us(ingested_at) - epoch_us(observed_at)) / 3600000000.0 AS lag FROM housing_blocks)
+SELECT day, count(*) AS n_rows, count(*) FILTER (WHERE lag > 168) AS n_late,
+       max(lag) AS max_lag_hours, avg(lag) AS mean_lag_hours
+FROM lagged GROUP BY day"""

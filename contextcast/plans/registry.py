@@ -201,3 +201,79 @@ def district_contexts(spark: SparkSession, tables: str, n: int = 100, seed=42,
     version = store.save(DISTRICT_MODEL, ctx, params, signature_json(FEATURES), task_col="task")
     saved = store.load(DISTRICT_MODEL, version)
     return saved.select("model", "version", "task", "block_id", *FEATURES, TARGET)
+
+
+# ---- reference SQL (DuckDB) restating each job's rule -------------------------------
+
+from contextcast.plans import sql_parts as S  # noqa: E402
+
+_VERSIONS = """versions AS (SELECT DISTINCT ON (model, CAST(version AS INTEGER))
+                        model, CAST(version AS INTEGER) AS version, created_at, status, signature, params
+                 FROM model_versions ORDER BY model, CAST(version AS INTEGER))"""
+
+LATEST_VERSION_SQL = f"""WITH {_VERSIONS}
+SELECT model, version, created_at, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY version DESC) AS _rn FROM versions)
+WHERE _rn = 1"""
+
+REGISTRY_STATUS_AUDIT_SQL = f"""WITH {_VERSIONS},
+latest AS (SELECT model, max(version) AS top FROM versions GROUP BY model),
+counts AS (SELECT model, version, count(*) AS n_context FROM version_contexts GROUP BY model, version),
+joined AS (SELECT v.model, v.version, v.status, v.version = l.top AS is_latest,
+                  coalesce(c.n_context, 0) AS n_context
+           FROM versions v JOIN latest l USING (model) LEFT JOIN counts c USING (model, version))
+SELECT model, version, status, is_latest, n_context,
+       CASE WHEN is_latest AND status <> 'READY' THEN 'latest_not_ready'
+            WHEN status = 'READY' AND n_context = 0 THEN 'ready_without_context'
+            WHEN status <> 'READY' AND n_context > 0 THEN 'context_without_ready' END AS flag
+FROM joined"""
+
+VERSION_SIGNATURE_FEATURES_SQL = f"""WITH {_VERSIONS},
+feats AS (SELECT model, version, status, params,
+                 CAST(json_extract_string(signature, '$.inputs[*].name') AS VARCHAR[]) AS features
+          FROM versions)
+SELECT model, version, status, features, CAST(len(features) AS INTEGER) AS n_features,
+       coalesce(array_to_string(features, ',') = params['features']
+                AND len(features) = TRY_CAST(params['n_features'] AS INTEGER), false) AS consistent
+FROM feats"""
+
+STALE_CONTEXT_ROWS_SQL = f"""WITH {S.CURRENT}
+SELECT c.model, c.version, c.block_id, c.MedHouseVal AS saved_value, b.MedHouseVal AS current_value,
+       CASE WHEN b.block_id IS NULL THEN 'block_absent'
+            WHEN b.MedHouseVal IS NULL THEN 'unlabeled'
+            ELSE 'restated' END AS reason
+FROM version_contexts c LEFT JOIN current_blocks b ON b.block_id = c.block_id
+WHERE b.block_id IS NULL OR b.MedHouseVal IS NULL OR b.MedHouseVal <> c.MedHouseVal"""
+
+MODEL_LOAD_SQL = f"""WITH {_VERSIONS},
+lv AS (SELECT * FROM versions WHERE model = 'house_value_icl' ORDER BY version DESC LIMIT 1)
+SELECT c.model, c.version, c.task, c.block_id, c.MedInc, c.HouseAge, c.AveRooms, c.AveOccup,
+       c.Population, c.MedHouseVal, CAST(lv.params['n_estimators'] AS INTEGER) AS n_estimators,
+       CAST(lv.params['seed'] AS INTEGER) AS seed
+FROM version_contexts c JOIN lv ON c.model = lv.model AND c.version = lv.version"""
+
+_NEXT = "(SELECT coalesce(max(CAST(version AS INTEGER)), 0) + 1 FROM model_versions WHERE model = '{m}')"
+
+MODEL_SAVE_SQL = f"""WITH {S.split_ctes()}, {S.context_cte()}
+SELECT 'house_value_icl' AS model, CAST({_NEXT.format(m='house_value_icl')} AS INTEGER) AS version,
+       block_id, MedInc, HouseAge, AveRooms, AveOccup, MedHouseVal FROM ctx"""
+
+DISTRICT_CONTEXTS_SQL = f"""WITH {S.split_ctes()},
+tasks AS (SELECT *, {S.district()} AS task FROM split WHERE split = 'train' AND district IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY task ORDER BY {S.digest(42, 'context')}, block_id) AS _rn FROM tasks)
+SELECT 'house_value_icl_by_district' AS model,
+       CAST({_NEXT.format(m='house_value_icl_by_district')} AS INTEGER) AS version,
+       task, block_id, MedInc, HouseAge, AveRooms, AveOccup, MedHouseVal
+FROM ranked WHERE _rn <= 100"""
+
+EVALUATE_AND_REGISTER_MODEL_SQL = f"""WITH {S.split_ctes()}, {S.context_cte()},
+head AS (SELECT block_id AS _qkey, * FROM split WHERE split = 'test'
+         ORDER BY {S.digest(42, 'split')}, block_id LIMIT 100),
+{S.kernel_ctes('ctx', 'head')},
+scored AS (SELECT h.MedHouseVal AS y, p.prediction AS p FROM head h JOIN k_p p USING (_qkey))
+SELECT 'house_value_icl' AS model, CAST({_NEXT.format(m='house_value_icl')} AS INTEGER) AS version,
+       (SELECT count(*) FROM ctx) AS n_context,
+       (SELECT count(*) FROM split WHERE split = 'test') AS n_test,
+       count(*) AS n_eval, sqrt(avg(power(y - p, 2))) AS rmse,
+       1 - sum(power(y - p, 2)) / nullif(count(*) * var_pop(y), 0) AS r2
+FROM scored"""

@@ -1,5 +1,6 @@
 """Shared test helpers: DuckDB over the same tables, and frame comparison."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -39,6 +40,8 @@ def assert_frames_match(a: pd.DataFrame, b: pd.DataFrame, tol: float = 1e-9, key
         for c in df.columns:
             if isinstance(df[c].dtype, pd.DatetimeTZDtype):
                 df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+            elif df[c].dtype == object and df[c].map(lambda v: isinstance(v, dt.date)).any():
+                df[c] = pd.to_datetime(df[c])
             if not pd.api.types.is_numeric_dtype(df[c]):
                 df[c] = df[c].map(lambda v: str(_norm(v)))
     keys = list(keys or a.columns)

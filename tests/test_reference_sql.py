@@ -51,3 +51,32 @@ def test_scoring_job_matches_reference_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql)
     assert_frames_match(got, want, keys=keys)
+
+
+REGISTRY_AND_QUALITY = {
+    "latest_version": (registry.latest_version, registry.LATEST_VERSION_SQL, ["model"]),
+    "registry_status_audit": (registry.registry_status_audit, registry.REGISTRY_STATUS_AUDIT_SQL, ["model", "version"]),
+    "version_signature_features": (registry.version_signature_features,
+                                   registry.VERSION_SIGNATURE_FEATURES_SQL, ["model", "version"]),
+    "stale_context_rows": (registry.stale_context_rows, registry.STALE_CONTEXT_ROWS_SQL,
+                           ["model", "version", "block_id"]),
+    "model_load": (registry.model_load, registry.MODEL_LOAD_SQL, ["block_id"]),
+    "model_save": (registry.model_save, registry.MODEL_SAVE_SQL, ["block_id"]),
+    "district_contexts": (registry.district_contexts, registry.DISTRICT_CONTEXTS_SQL, ["task", "block_id"]),
+    "evaluate_and_register_model": (registry.evaluate_and_register_model,
+                                    registry.EVALUATE_AND_REGISTER_MODEL_SQL, None),
+    "labeled_scan": (quality.labeled_scan, quality.LABELED_SCAN_SQL, None),
+    "feature_projection": (quality.feature_projection, quality.FEATURE_PROJECTION_SQL, None),
+    "signature_check": (quality.signature_check, quality.SIGNATURE_CHECK_SQL, None),
+    "curate_labeled_blocks": (quality.curate_labeled_blocks, quality.CURATE_LABELED_BLOCKS_SQL, ["block_id"]),
+    "validation_summary": (quality.validation_summary, quality.VALIDATION_SUMMARY_SQL, ["district", "reason"]),
+    "label_latency_report": (quality.label_latency_report, quality.LABEL_LATENCY_REPORT_SQL, ["day"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REGISTRY_AND_QUALITY))
+def test_registry_and_quality_jobs_match_reference_sql(spark, sf001, name):
+    job, sql, keys = REGISTRY_AND_QUALITY[name]
+    got = job(spark, sf001).toPandas()
+    want = duck(sf001, sql)
+    assert_frames_match(got, want, keys=keys)
