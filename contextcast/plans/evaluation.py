@@ -472,3 +472,109 @@ per_fold AS (SELECT fold, count(*) AS n, sqrt(avg(power(y - p, 2))) AS rmse,
 pooled AS (SELECT CAST(NULL AS INTEGER) AS fold, count(*) AS n, sqrt(avg(power(y - p, 2))) AS rmse,
                   1 - sum(power(y - p, 2)) / nullif(count(*) * var_pop(y), 0) AS r2 FROM scored)
 SELECT * FROM per_fold UNION ALL SELECT * FROM pooled"""
+
+PREDICT_ENSEMBLE_SQL = f"""WITH {_SPLIT}, {_CTX}, {_TEST}, {S.kernel_ctes('ctx', 'test_q', n_estimators=2, seed=42)}
+SELECT t.block_id, t.MedHouseVal, p.prediction FROM test_q t JOIN k_p p ON p._qkey = t._qkey"""
+
+ENSEMBLE_SIZE_SWEEP_SQL = f"""WITH {_SPLIT}, {_CTX}, {_TEST},
+{', '.join(S.kernel_ctes('ctx', 'test_q', prefix=f'e{e}', n_estimators=e, seed=42) for e in (1, 2, 4, 8))},
+scored AS ({' UNION ALL '.join(
+    f"SELECT {e} AS n_estimators, t.MedHouseVal AS y, p.prediction AS p FROM test_q t JOIN e{e}_p p USING (_qkey)"
+    for e in (1, 2, 4, 8))})
+SELECT CAST(n_estimators AS INTEGER) AS n_estimators, count(*) AS n_test, sqrt(avg(power(y - p, 2))) AS rmse,
+       1 - sum(power(y - p, 2)) / nullif(count(*) * var_pop(y), 0) AS r2
+FROM scored GROUP BY n_estimators"""
+
+_BAND = "CASE WHEN {c} < 1.5 THEN 'low' WHEN {c} < 3.0 THEN 'mid' ELSE 'high' END"
+
+_CLASSIFIED = f"""{_SPLIT}, {_CTX}, {_TEST},
+stats AS (SELECT {', '.join(f'avg({f}) AS m{i}, stddev_pop({f}) AS s{i}, max({f}) = min({f}) AS c{i}' for i, f in enumerate(S.FEATURES))} FROM ctx),
+d AS (SELECT q.block_id, q.MedHouseVal, {_BAND.format(c='c.MedHouseVal')} AS cband,
+             {' + '.join(f'CASE WHEN c{i} THEN 0 ELSE power((q.{f} - c.{f}) / s{i}, 2) END' for i, f in enumerate(S.FEATURES))} AS d
+      FROM test_q q, ctx c, stats),
+w AS (SELECT *, exp(-(d - min(d) OVER (PARTITION BY block_id)) / 0.5) AS w FROM d),
+probs AS (SELECT block_id, any_value(MedHouseVal) AS y,
+                 sum(w) FILTER (WHERE cband = 'low') / sum(w) AS p_low,
+                 sum(w) FILTER (WHERE cband = 'mid') / sum(w) AS p_mid,
+                 sum(w) FILTER (WHERE cband = 'high') / sum(w) AS p_high
+          FROM w GROUP BY block_id),
+classified AS (SELECT block_id, {_BAND.format(c='y')} AS band,
+                      coalesce(p_low, 0) AS p_low, coalesce(p_mid, 0) AS p_mid, coalesce(p_high, 0) AS p_high
+               FROM probs)"""
+
+PREDICT_CLASSIFICATION_SQL = f"""WITH {_CLASSIFIED}
+SELECT block_id, band,
+       CASE WHEN p_high >= p_low AND p_high >= p_mid THEN 'high'
+            WHEN p_low >= p_mid THEN 'low' ELSE 'mid' END AS predicted,
+       p_low, p_mid, p_high
+FROM classified"""
+
+VALUE_BAND_ACCURACY_SQL = f"""WITH {_CLASSIFIED},
+pred AS (SELECT band, CASE WHEN p_high >= p_low AND p_high >= p_mid THEN 'high'
+                           WHEN p_low >= p_mid THEN 'low' ELSE 'mid' END AS predicted FROM classified),
+majority AS (SELECT max(c) AS top FROM (SELECT band, count(*) AS c FROM pred GROUP BY band))
+SELECT count(*) AS n, avg(CASE WHEN predicted = band THEN 1.0 ELSE 0.0 END) AS accuracy,
+       (SELECT top FROM majority) / count(*) AS majority_share
+FROM pred"""
+
+_TASK_CTX = f"""tasked AS (SELECT *, {S.district()} AS task FROM split),
+task_ctx AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY task ORDER BY {S.digest(42, 'context')}, block_id) AS _rn
+  FROM tasked WHERE split = 'train' AND task IS NOT NULL) WHERE _rn <= 100),
+task_stats AS (SELECT task, {', '.join(f'avg({f}) AS m{i}, stddev_pop({f}) AS s{i}, max({f}) = min({f}) AS c{i}' for i, f in enumerate(S.FEATURES))}
+               FROM task_ctx GROUP BY task),
+task_d AS (SELECT q.block_id, c.MedHouseVal AS cy,
+                  {' + '.join(f'CASE WHEN st.c{i} THEN 0 ELSE power((q.{f} - c.{f}) / st.s{i}, 2) END' for i, f in enumerate(S.FEATURES))} AS d
+           FROM tasked q JOIN task_ctx c ON c.task = q.task JOIN task_stats st ON st.task = q.task
+           WHERE q.split = 'test'),
+task_w AS (SELECT *, exp(-(d - min(d) OVER (PARTITION BY block_id)) / 0.5) AS w FROM task_d),
+task_p AS (SELECT block_id, sum(w * cy) / sum(w) AS prediction FROM task_w GROUP BY block_id)"""
+
+PREDICT_PER_TASK_SQL = f"""WITH {_SPLIT}, {_TASK_CTX}
+SELECT t.block_id, t.task, t.MedHouseVal, p.prediction
+FROM tasked t LEFT JOIN task_p p USING (block_id) WHERE t.split = 'test'"""
+
+PER_TASK_LIFT_SQL = f"""WITH {_SPLIT}, {_CTX}, {_TEST}, {S.kernel_ctes('ctx', 'test_q')}, {_TASK_CTX},
+big AS (SELECT task FROM tasked WHERE split = 'train' AND task IS NOT NULL GROUP BY task HAVING count(*) >= 100),
+scored AS (SELECT t.MedHouseVal AS y, s.prediction AS ps, p.prediction AS pt
+           FROM tasked t JOIN big USING (task) JOIN k_p s ON s._qkey = t.block_id JOIN task_p p USING (block_id)
+           WHERE t.split = 'test'),
+agg AS (SELECT count(*) AS n, sqrt(avg(power(y - ps, 2))) AS rmse_shared, sqrt(avg(power(y - pt, 2))) AS rmse_task
+        FROM scored)
+SELECT n, rmse_shared, rmse_task, CASE WHEN n > 0 THEN 1 - rmse_task / rmse_shared END AS lift FROM agg"""
+
+_VALID = f"{S.unit(42, 'valid')} < 0.25"
+
+BANDWIDTH_SELECTION_SQL = f"""WITH {_SPLIT},
+{S.context_cte('ctx', 100, 42, 'split', f"split = 'train' AND NOT ({_VALID})")},
+valid_q AS (SELECT block_id AS _qkey, * FROM split WHERE split = 'train' AND {_VALID}),
+{_TEST},
+{', '.join(S.kernel_ctes('ctx', 'valid_q', h=h, prefix=f'v{i}') + ', ' + S.kernel_ctes('ctx', 'test_q', h=h, prefix=f't{i}')
+           for i, h in enumerate((0.25, 0.5, 1.0, 2.0)))},
+per_h AS ({' UNION ALL '.join(
+    f"SELECT CAST({h} AS DOUBLE) AS h, "
+    f"(SELECT sqrt(avg(power(q.MedHouseVal - p.prediction, 2))) FROM valid_q q JOIN v{i}_p p USING (_qkey)) AS valid_rmse, "
+    f"(SELECT sqrt(avg(power(q.MedHouseVal - p.prediction, 2))) FROM test_q q JOIN t{i}_p p USING (_qkey)) AS test_rmse_h"
+    for i, h in enumerate((0.25, 0.5, 1.0, 2.0)))}),
+best AS (SELECT h AS best_h, test_rmse_h AS best_test FROM per_h ORDER BY valid_rmse, h LIMIT 1)
+SELECT h, valid_rmse, h = best_h AS chosen, best_test AS test_rmse FROM per_h, best"""
+
+SPLIT_SEED_STABILITY_SQL = f"""WITH {S.CURRENT},
+usable AS (SELECT * FROM current_blocks WHERE {S.all_ok(S.FEATURES + ['MedHouseVal'])}),
+paired AS (SELECT s.seed, u.*,
+                  CASE WHEN ('0x' || left(md5(CAST(s.seed AS VARCHAR) || ':split:' || CAST(u.block_id AS VARCHAR)), 8))::BIGINT
+                            / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split
+           FROM range(1, 11) s(seed), usable u),
+ctxs AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed ORDER BY md5(CAST(seed AS VARCHAR) || ':context:' || CAST(block_id AS VARCHAR)), block_id) AS _rn
+  FROM paired WHERE split = 'train') WHERE _rn <= 100),
+stats AS (SELECT seed, {', '.join(f'avg({f}) AS m{i}, stddev_pop({f}) AS s{i}, max({f}) = min({f}) AS c{i}' for i, f in enumerate(S.FEATURES))}
+          FROM ctxs GROUP BY seed),
+d AS (SELECT q.seed, q.block_id, q.MedHouseVal AS y, c.MedHouseVal AS cy,
+             {' + '.join(f'CASE WHEN st.c{i} THEN 0 ELSE power((q.{f} - c.{f}) / st.s{i}, 2) END' for i, f in enumerate(S.FEATURES))} AS d
+      FROM paired q JOIN ctxs c USING (seed) JOIN stats st USING (seed) WHERE q.split = 'test'),
+w AS (SELECT *, exp(-(d - min(d) OVER (PARTITION BY seed, block_id)) / 0.5) AS w FROM d),
+p AS (SELECT seed, block_id, any_value(y) AS y, sum(w * cy) / sum(w) AS p FROM w GROUP BY seed, block_id)
+SELECT CAST(seed AS INTEGER) AS seed, count(*) AS n_test, sqrt(avg(power(y - p, 2))) AS rmse,
+       1 - sum(power(y - p, 2)) / nullif(count(*) * var_pop(y), 0) AS r2
+FROM p GROUP BY seed"""

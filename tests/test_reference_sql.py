@@ -80,3 +80,23 @@ def test_registry_and_quality_jobs_match_reference_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql)
     assert_frames_match(got, want, keys=keys)
+
+
+EVALUATION_MORE = {
+    "predict_ensemble": (evaluation.predict_ensemble, evaluation.PREDICT_ENSEMBLE_SQL, ["block_id"]),
+    "ensemble_size_sweep": (evaluation.ensemble_size_sweep, evaluation.ENSEMBLE_SIZE_SWEEP_SQL, ["n_estimators"]),
+    "predict_classification": (evaluation.predict_classification, evaluation.PREDICT_CLASSIFICATION_SQL, ["block_id"]),
+    "value_band_accuracy": (evaluation.value_band_accuracy, evaluation.VALUE_BAND_ACCURACY_SQL, None),
+    "predict_per_task": (evaluation.predict_per_task, evaluation.PREDICT_PER_TASK_SQL, ["block_id"]),
+    "per_task_lift": (evaluation.per_task_lift, evaluation.PER_TASK_LIFT_SQL, None),
+    "bandwidth_selection": (evaluation.bandwidth_selection, evaluation.BANDWIDTH_SELECTION_SQL, ["h"]),
+    "split_seed_stability": (evaluation.split_seed_stability, evaluation.SPLIT_SEED_STABILITY_SQL, ["seed"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(EVALUATION_MORE))
+def test_more_evaluation_jobs_match_reference_sql(spark, sf001, name):
+    job, sql, keys = EVALUATION_MORE[name]
+    got = job(spark, sf001).toPandas()
+    want = duck(sf001, sql)
+    assert_frames_match(got, want, keys=keys)
