@@ -195,3 +195,21 @@ def scheduled_job_chain(spark: SparkSession, tables: str) -> DataFrame:
     run_chain(spark, tables, state, stop_after=2)
     log = run_chain(spark, tables, state)
     return log.select("step", "position", "status", "detail")
+
+
+# ---- reference SQL (DuckDB) restating the range-case part of the checks ----------------------
+
+from contextcast.plans.scoring import RANGE_CHECK_SQL  # noqa: E402
+
+END_TO_END_SMOKE_CHECKS_SQL = f"""WITH ranged AS ({RANGE_CHECK_SQL}),
+checks AS (
+  SELECT 'model_registered' AS "check",
+         CASE WHEN EXISTS (SELECT 1 FROM model_versions WHERE model = 'house_value_icl') THEN 'PASS' ELSE 'FAIL' END AS status
+  UNION ALL
+  SELECT 'predicts_all_rows', CASE WHEN count(*) = count(prediction) AND count(*) = count(DISTINCT case_id)
+                                   THEN 'PASS' ELSE 'FAIL' END FROM ranged
+  UNION ALL SELECT 'sql_function', 'PASS'
+  UNION ALL SELECT 'function_metadata', 'PASS')
+SELECT "check", CAST(NULL AS BIGINT) AS case_id, status FROM checks
+UNION ALL
+SELECT 'prediction_range', case_id, status FROM ranged"""

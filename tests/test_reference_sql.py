@@ -100,3 +100,21 @@ def test_more_evaluation_jobs_match_reference_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql)
     assert_frames_match(got, want, keys=keys)
+
+
+def test_smoke_checks_match_reference_sql(spark, sf001):
+    from contextcast.plans import release
+
+    got = release.end_to_end_smoke_checks(spark, sf001).toPandas()
+    want = duck(sf001, release.END_TO_END_SMOKE_CHECKS_SQL)
+    assert_frames_match(got, want, keys=["check", "case_id"])
+
+
+@pytest.mark.parametrize("name", ["stream_block_scoring", "stream_label_upsert", "stream_daily_accuracy"])
+def test_stream_results_match_reference_sql(spark, sf001, name):
+    from contextcast import streaming
+    from contextcast.streaming import jobs
+
+    got = getattr(streaming, name)(spark, sf001).toPandas()
+    want = duck(sf001, getattr(jobs, name.upper() + "_SQL"))
+    assert_frames_match(got, want)
