@@ -40,10 +40,17 @@ def district(col: str = "district") -> str:
     return f"replace(lower(trim({col})), ' ', '_')"
 
 
-CURRENT = """current_blocks AS (
+# Latest load per block; ties go to the greatest MedHouseVal, then to the
+# greatest remaining columns in table order, nulls last (a copy with a field
+# nulled out loses to the complete row).
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "MedHouseVal", "district", "MedInc", "HouseAge", "AveRooms", "AveBedrms", "Population",
+    "AveOccup", "observed_at"])
+
+CURRENT = f"""current_blocks AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY block_id
-                                 ORDER BY ingested_at DESC, MedHouseVal DESC NULLS LAST) AS _rn
+                                 ORDER BY ingested_at DESC, {_TIE_BREAK}) AS _rn
     FROM housing_blocks) WHERE _rn = 1)"""
 
 

@@ -65,3 +65,11 @@ def test_eval_head_prefixes(spark):
     head100 = [r["block_id"] for r in B.eval_head(df, n=100).orderBy("rank").collect()]
     head5 = [r["block_id"] for r in B.eval_head(df, n=5).orderBy("rank").collect()]
     assert head5 == head100[:5]
+
+
+def test_tied_copy_with_a_nulled_field_loses_to_the_complete_row(spark):
+    complete = row(7, 2.0, 4, inc=3.5, age=30.0)
+    nulled = row(7, 2.0, 4, inc=3.5, age=None)
+    for order in ([complete, nulled], [nulled, complete]):
+        cur = B.current_blocks(blocks_df(spark, order)).collect()
+        assert len(cur) == 1 and cur[0]["HouseAge"] == 30.0
