@@ -118,3 +118,19 @@ def test_stream_results_match_reference_sql(spark, sf001, name):
     got = getattr(streaming, name)(spark, sf001).toPandas()
     want = duck(sf001, getattr(jobs, name.upper() + "_SQL"))
     assert_frames_match(got, want)
+
+
+SERVING = {
+    "request_records": (serving.request_records, serving.REQUEST_RECORDS_SQL, ["request_id", "pos"]),
+    "response_parse": (serving.response_parse, serving.RESPONSE_PARSE_SQL, ["request_id", "pos"]),
+    "served_forecasts": (serving.served_forecasts, serving.SERVED_FORECASTS_SQL, ["request_id", "pos"]),
+    "response_reconciliation": (serving.response_reconciliation, serving.RESPONSE_RECONCILIATION_SQL, ["request_id"]),
+    "request_feature_coverage": (serving.request_feature_coverage, serving.REQUEST_FEATURE_COVERAGE_SQL, ["feature"]),
+    "question_answering": (serving.question_answering, serving.QUESTION_ANSWERING_SQL, ["question_id"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SERVING))
+def test_serving_jobs_match_reference_sql(spark, sf001, name):
+    job, sql, keys = SERVING[name]
+    assert_frames_match(job(spark, sf001).toPandas(), duck(sf001, sql), keys=keys)
