@@ -134,3 +134,14 @@ SERVING = {
 def test_serving_jobs_match_reference_sql(spark, sf001, name):
     job, sql, keys = SERVING[name]
     assert_frames_match(job(spark, sf001).toPandas(), duck(sf001, sql), keys=keys)
+
+
+def test_tool_call_answers_match_reference_sql_by_parsed_forecast(spark, sf001):
+    import json
+
+    got = serving.tool_call_answering(spark, sf001).toPandas()
+    want = duck(sf001, serving.TOOL_CALL_ANSWERING_SQL)
+    for df in (got, want):
+        df["forecast"] = df.pop("response").map(lambda r: None if r is None else json.loads(r)["forecast"])
+        assert df["forecast"].notna().sum() > 0
+    assert_frames_match(got, want, keys=["call_id"])
