@@ -364,3 +364,74 @@ def model_stats(model: KernelModel) -> list[tuple]:
     return [(i, f, model.n, float(model.mean[i]), float(model.std[i]))
             for i, f in enumerate(model.features)]
 
+
+
+# ---- per-task scoring for any number of tasks --------------------------------------------------
+
+def predict_by_task(queries: DataFrame, contexts: DataFrame, task: str, key: str = "block_id",
+                    features=FEATURES, target: str = TARGET, h: float = 0.5, seed=42,
+                    n_estimators: int = 1, out: str = "prediction",
+                    max_rows: int = MAX_CONTEXT_ROWS, rows_per_group: int = 200_000) -> DataFrame:
+    """Append each query's prediction from its own task's context.
+
+    Contexts within ``max_rows`` in total are collected (checked) and shipped
+    with the scoring function, so query rows are not shuffled. Beyond that the
+    job runs as a salted cogroup: each task's queries are split into
+    ``ceil(n_task / rows_per_group)`` buckets by key hash, the task's context
+    is copied to each of its buckets, and every (task, bucket) group is scored
+    on its own -- no group holds more than ``rows_per_group`` query rows or
+    one task's context, however skewed the tasks are. A query whose task has
+    no context, or with a bad feature, gets a null prediction.
+    """
+    features = list(features)
+    try:
+        rows = collect_context(contexts, features, target, key, n_estimators, seed,
+                               extra=[task], max_rows=max_rows)
+    except ContextError:
+        rows = None
+    if rows is not None:
+        models = {t: model_from_pandas(r.drop(columns=[task]), features, n_estimators, h)
+                  for t, r in rows.groupby(task, sort=False)}
+        return queries.withColumn(out, per_task_column(models, task, *features))
+    return _predict_by_task_cogroup(queries, contexts, task, key, features, target, h, seed,
+                                    n_estimators, out, rows_per_group)
+
+
+def _predict_by_task_cogroup(queries, contexts, task, key, features, target, h, seed,
+                             n_estimators, out, rows_per_group) -> DataFrame:
+    keyed = queries.withColumn("_task", F.col(task))
+    sizes = keyed.groupBy("_task").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_group)).cast("int").alias("_buckets"))
+    q = (keyed.join(sizes, "_task")
+         .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.col("_buckets")).cast("int"))
+         .drop("_buckets"))
+    ctx_cols = [F.col(task).alias("_task"), F.col(key).alias("_key")]
+    ctx_cols += [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)]
+    ctx_cols += [F.col(target).cast("double").alias("_y"),
+                 F.array(*[seeded_digest(seed, f"member:{e}", F.col(key))
+                           for e in range(1, n_estimators + 1)]).alias("_members")]
+    c = (contexts.where(all_valid(features + [target])).select(*ctx_cols)
+         .join(sizes, "_task")
+         .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+         .drop("_buckets"))
+    schema = T.StructType(queries.schema.fields + [T.StructField(out, T.DoubleType())])
+    names = [f.name for f in queries.schema.fields]
+
+    def score(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        result = qpdf[names].copy()
+        preds = np.full(len(qpdf), np.nan)
+        Q, ok = valid_matrix([qpdf[f] for f in features])
+        if len(cpdf) and ok.any():
+            model = model_from_pandas(cpdf.drop(columns=["_task", "_bucket"]).reset_index(drop=True),
+                                      features, n_estimators, h)
+            preds[ok] = model.predict(Q[ok])
+        result[out] = _masked(preds, ~np.isnan(preds)).to_numpy()
+        return result
+
+    ship_package()
+    scored = (q.groupBy("_task", "_bucket")
+              .cogroup(c.groupBy("_task", "_bucket"))
+              .applyInPandas(score, schema))
+    # Queries with a null task meet no context; keep them with a null prediction.
+    unmatched = queries.where(F.col(task).isNull()).withColumn(out, F.lit(None).cast("double"))
+    return scored.unionByName(unmatched)

@@ -144,19 +144,18 @@ def _per_task_models(contexts: pd.DataFrame, task_col: str, features, h: float,
 
 
 def predict_per_task(spark: SparkSession, tables: str, n: int = 100, seed=42,
-                     h: float = 0.5) -> DataFrame:
+                     h: float = 0.5, max_rows: int = K.MAX_CONTEXT_ROWS) -> DataFrame:
     """Each test block scored from its own district's context.
 
     Contexts are drawn per district in one two-level top-n (balanced even when
-    one district holds most blocks), collected under the context bound and
-    sent with the scoring function; query rows are not shuffled.
+    one district holds most blocks). Within the context bound they are sent
+    with the scoring function and query rows are not shuffled; beyond it the
+    scoring runs as a salted cogroup (see ``kernel.predict_by_task``).
     """
     split = split_blocks(spark, tables, seed).withColumn("task", normalize_name("district"))
     ctx = B.context_sample(split, KEY, n, seed, by="task")
-    rows = K.collect_context(ctx, FEATURES, TARGET, KEY, seed=seed, extra=["task"])
-    models = _per_task_models(rows, "task", FEATURES, h)
-    scored = test_rows(split).withColumn(
-        "prediction", K.per_task_column(models, "task", *FEATURES))
+    scored = K.predict_by_task(test_rows(split), ctx, "task", KEY, FEATURES, TARGET, h, seed,
+                               max_rows=max_rows)
     return scored.select(KEY, "task", TARGET, "prediction")
 
 
@@ -369,11 +368,9 @@ def per_task_lift(spark: SparkSession, tables: str, n: int = 100, seed=42, h: fl
               .where(F.col("n_train") >= min_train))
     shared = global_model(split, n, seed, h)
     ctx = B.context_sample(split.join(counts.select("task"), "task", "left_semi"), KEY, n, seed, by="task")
-    rows = K.collect_context(ctx, FEATURES, TARGET, KEY, seed=seed, extra=["task"])
-    models = _per_task_models(rows, "task", FEATURES, h)
-    scored = (test_rows(split).join(counts.select("task"), "task", "left_semi")
-              .withColumn("p_shared", K.predict_column(shared, *FEATURES))
-              .withColumn("p_task", K.per_task_column(models, "task", *FEATURES)))
+    queries = (test_rows(split).join(counts.select("task"), "task", "left_semi")
+               .withColumn("p_shared", K.predict_column(shared, *FEATURES)))
+    scored = K.predict_by_task(queries, ctx, "task", KEY, FEATURES, TARGET, h, seed, out="p_task")
     agg = scored.agg(F.count(F.lit(1)).alias("n"),
                      rmse_expr(TARGET, "p_shared").alias("rmse_shared"),
                      rmse_expr(TARGET, "p_task").alias("rmse_task"))

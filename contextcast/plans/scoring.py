@@ -260,14 +260,22 @@ def stale_prediction_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def rollback_version_diff(spark: SparkSession, tables: str, model: str = MODEL,
                           a: int = 12, b: int = 10) -> DataFrame:
-    """Block-by-block difference between two versions' stored predictions."""
+    """Block-by-block difference between two versions' stored predictions.
+
+    One scan and one shuffle: per block, the latest row of each version is a
+    conditional ``max`` of (scored_at, prediction), combined map-side.
+    """
     preds = read_table(spark, tables, "predictions").where(
         (F.col("model") == F.lit(model)) & F.col("version").isin(a, b))
-    latest = _latest_predictions(preds, ["block_id", "version"])
-    side_a = latest.where(F.col("version") == a).select("block_id", F.col("prediction").alias("pred_a"))
-    side_b = latest.where(F.col("version") == b).select("block_id", F.col("prediction").alias("pred_b"))
-    return side_a.join(side_b, "block_id").select(
-        "block_id", "pred_a", "pred_b", (F.col("pred_a") - F.col("pred_b")).alias("diff"))
+
+    def latest_on(version):
+        return F.max(F.when(F.col("version") == version, F.struct("scored_at", "prediction")))
+
+    per_block = preds.groupBy("block_id").agg(latest_on(a).alias("_a"), latest_on(b).alias("_b"))
+    both = per_block.where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    return both.select("block_id", F.col("_a.prediction").alias("pred_a"),
+                       F.col("_b.prediction").alias("pred_b"),
+                       (F.col("_a.prediction") - F.col("_b.prediction")).alias("diff"))
 
 
 def prediction_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:

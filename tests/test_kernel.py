@@ -154,3 +154,26 @@ def test_oversized_context_is_refused(spark):
     ctx = spark.createDataFrame([(i, float(i), 1.0) for i in range(20)], "block_id long, a double, y double")
     with pytest.raises(K.ContextError):
         K.fit(ctx, ["a"], "y", max_rows=10)
+
+
+def test_per_task_cogroup_path_equals_collected_path(spark):
+    from pyspark.sql import functions as F
+
+    # One hot task with most rows, a few small tasks, a task without context
+    # and a null task (made-up rows).
+    rows = []
+    for i in range(600):
+        task = "hot" if i % 10 < 7 else f"t{i % 3}"
+        rows.append((i, task, float(i % 17), float((i * 7) % 23), 1.0 + (i % 13) / 3.0))
+    rows += [(1002, "no_context", 1.0, 2.0, 1.0), (1001, None, 1.0, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "block_id long, task string, a double, b double, y double")
+    ctx = df.where((F.col("block_id") % 5 == 0) & (F.col("task") != "no_context"))
+    queries = df.where(F.col("block_id") % 5 != 0)
+    small = K.predict_by_task(queries, ctx, "task", "block_id", ["a", "b"], "y", n_estimators=2, seed=3)
+    big = K.predict_by_task(queries, ctx, "task", "block_id", ["a", "b"], "y", n_estimators=2, seed=3,
+                            max_rows=10, rows_per_group=50)
+    a = {r["block_id"]: r["prediction"] for r in small.collect()}
+    b = {r["block_id"]: r["prediction"] for r in big.collect()}
+    assert a.keys() == b.keys() and len(a) == queries.count()
+    assert a[1002] is None and b[1002] is None and a[1001] is None and b[1001] is None
+    assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12 for k in a)
