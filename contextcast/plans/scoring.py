@@ -111,6 +111,9 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
     fresh.write.parquet(staged_path)
     staged = spark.read.schema(PREDICTIONS_SCHEMA).parquet(staged_path)
     n_scored = staged.count()
+    if n_scored == 0 and mine.count() == kept.count():
+        # Every stored row of the model is a kept current row: nothing to publish.
+        return 0
     table.replace(others.unionByName(kept).unionByName(staged))
     return n_scored
 
