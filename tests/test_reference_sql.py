@@ -145,3 +145,13 @@ def test_tool_call_answers_match_reference_sql_by_parsed_forecast(spark, sf001):
         df["forecast"] = df.pop("response").map(lambda r: None if r is None else json.loads(r)["forecast"])
         assert df["forecast"].notna().sum() > 0
     assert_frames_match(got, want, keys=["call_id"])
+
+
+@pytest.mark.parametrize("name,keys", [("prediction_calibration", ["bin_lo"]),
+                                       ("feature_drift_by_month", ["month", "feature"])])
+def test_monitoring_jobs_match_reference_sql(spark, sf001, name, keys):
+    from contextcast.plans import monitoring
+
+    got = getattr(monitoring, name)(spark, sf001).toPandas()
+    want = duck(sf001, getattr(monitoring, name.upper() + "_SQL"))
+    assert_frames_match(got, want, keys=keys)
