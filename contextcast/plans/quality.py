@@ -88,7 +88,10 @@ def signature_check(spark: SparkSession, tables: str, model: str = "house_value_
         F.from_json("s", "struct<inputs: array<struct<name: string, type: string>>>")["inputs"]
         .alias("inputs")).collect()[0]["inputs"]
     inputs = [r["name"] for r in parsed]
-    return conform_to_signature(read_table(spark, tables, "housing_blocks"), inputs)
+    # The stored schema, not the declared one: a column the files lack must
+    # fail the job instead of reading as nulls.
+    stored = spark.read.parquet(table_path(tables, "housing_blocks"))
+    return conform_to_signature(stored, inputs)
 
 
 # ---- curation -------------------------------------------------------------------------------
