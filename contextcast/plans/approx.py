@@ -5,50 +5,34 @@ from __future__ import annotations
 import time
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contextcast.functions.columns import FEATURES, TARGET
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.metrics import r2_expr, rmse_expr
+from contextcast.operators.nearest import build_index, nearest_predict_column
 from contextcast.plans.evaluation import split_blocks, test_rows
 from contextcast.plans.scoring import registry_model
-from contextcast.session import ship_package
 from contextcast.sources.tables import read_table
 
 MODEL = "house_value_icl"
 
 
-def nearest_column(model: K.KernelModel, k: int, *cols):
-    """Prediction from each query's ``k`` nearest context rows (null for bad rows)."""
-
-    def score(*series: pd.Series) -> pd.Series:
-        Q, ok = K.valid_matrix(series)
-        out = np.full(Q.shape[0], np.nan)
-        if ok.any():
-            out[ok] = model.predict_nearest(Q[ok], k)
-        values = pd.array(out, dtype="Float64")
-        values[~ok] = pd.NA
-        return pd.Series(values)
-
-    ship_package()
-    udf = F.pandas_udf(score, T.DoubleType())
-    return udf(*[F.col(c) if isinstance(c, str) else c for c in (cols or model.features)])
-
-
 def nearest_context_scoring_approx(spark: SparkSession, tables: str, model: str = MODEL,
-                                   k: int = 32) -> DataFrame:
-    """Every current block scored by the latest version from only its ``k``
-    nearest context rows, with the full-context prediction beside it."""
+                                   k: int = 32, n_probe: int = 4) -> DataFrame:
+    """Every current block scored by the latest version from only its nearest
+    context rows, found through an inverted-file index (see
+    ``operators.nearest``), with the full-context prediction beside it so the
+    approximation can be checked."""
     m = registry_model(spark, tables, model)
     whole = K.KernelModel(m.features, m.ids, m.X, m.y, m.mean, m.std,
                           np.ones((1, m.n), dtype=bool), m.h, meta=m.meta)
+    index = build_index(whole, k=k, n_probe=n_probe)
     current = B.current_blocks(read_table(spark, tables, "housing_blocks"))
     return current.select(
-        "block_id", nearest_column(whole, k, *m.features).alias("prediction"),
+        "block_id", nearest_predict_column(index, *m.features).alias("prediction"),
         K.predict_column(whole, *m.features).alias("prediction_full"))
 
 

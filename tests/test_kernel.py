@@ -177,3 +177,16 @@ def test_per_task_cogroup_path_equals_collected_path(spark):
     assert a.keys() == b.keys() and len(a) == queries.count()
     assert a[1002] is None and b[1002] is None and a[1001] is None and b[1001] is None
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_nearest_index_with_all_lists_probed_equals_exact_top_k():
+    from contextcast.operators.nearest import build_index
+
+    rng = np.random.default_rng(11)
+    rows = [(i, *rng.normal(size=3), rng.uniform(0, 5)) for i in range(400)]
+    m = K.model_from_pandas(ctx_frame(rows), ["a", "b", "c"], 1, 0.5)
+    index = build_index(m, k=16, n_probe=1000)
+    Q = rng.normal(size=(50, 3))
+    assert np.allclose(index.predict(Q), m.predict_nearest(Q, 16), rtol=1e-12, atol=1e-12)
+    coarse = build_index(m, k=16, n_probe=3)
+    assert np.abs(coarse.predict(Q) - m.predict_nearest(Q, 16)).mean() < 0.1
