@@ -24,6 +24,7 @@ from contextcast.functions.columns import (
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.metrics import approx_quantiles, r2_expr, regression_metrics, rmse_expr
+from contextcast.plans import sql_parts as S
 from contextcast.sources.tables import read_table
 
 KEY = "block_id"
@@ -381,7 +382,6 @@ def per_task_lift(spark: SparkSession, tables: str, n: int = 100, seed=42, h: fl
 
 # ---- reference SQL (DuckDB) restating each job's rule -------------------------------
 
-from contextcast.plans import sql_parts as S  # noqa: E402
 
 _SPLIT = S.split_ctes()
 _CTX = S.context_cte()

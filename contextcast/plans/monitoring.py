@@ -10,6 +10,7 @@ from contextcast.functions.columns import FEATURES, TARGET
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.registry import latest_versions, version_contexts
+from contextcast.plans import sql_parts as S
 from contextcast.plans.evaluation import global_model, split_blocks, test_rows
 from contextcast.sources.tables import read_table
 
@@ -67,7 +68,6 @@ def feature_drift_by_month(spark: SparkSession, tables: str, model: str = MODEL)
 
 # ---- reference SQL (DuckDB) restating each job's rule -------------------------------
 
-from contextcast.plans import sql_parts as S  # noqa: E402
 
 PREDICTION_CALIBRATION_SQL = f"""WITH {S.split_ctes()}, {S.context_cte()},
 test_q AS (SELECT block_id AS _qkey, * FROM split WHERE split = 'test'), {S.kernel_ctes('ctx', 'test_q')},

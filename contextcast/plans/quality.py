@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from contextcast.functions.columns import FEATURES, TARGET, invalid_reason, normalize_name
 from contextcast.operators import blocks as B
 from contextcast.operators.registry import resolve_version
+from contextcast.plans import sql_parts as S
 from contextcast.session import run_folder
 from contextcast.sources.store import SnapshotTable
 from contextcast.sources.tables import labeled_scan as scan_files
@@ -165,7 +166,6 @@ def label_latency_report(spark: SparkSession, tables: str, cutoff_hours: float =
 
 # ---- reference SQL (DuckDB) restating each job's rule -------------------------------
 
-from contextcast.plans import sql_parts as S  # noqa: E402
 
 _ALL_COLS = ("block_id, district, MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, "
              "MedHouseVal, observed_at, ingested_at")

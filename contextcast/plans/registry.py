@@ -22,6 +22,7 @@ from contextcast.operators.registry import (
     signature_json,
 )
 from contextcast.operators.sizing import broadcast_if_small
+from contextcast.plans import sql_parts as S
 from contextcast.session import run_folder
 from contextcast.sources.store import ModelStore, load_version
 from contextcast.sources.tables import read_table
@@ -205,7 +206,6 @@ def district_contexts(spark: SparkSession, tables: str, n: int = 100, seed=42,
 
 # ---- reference SQL (DuckDB) restating each job's rule -------------------------------
 
-from contextcast.plans import sql_parts as S  # noqa: E402
 
 _VERSIONS = """versions AS (SELECT DISTINCT ON (model, CAST(version AS INTEGER))
                         model, CAST(version AS INTEGER) AS version, created_at, status, signature, params

@@ -21,6 +21,7 @@ from contextcast.operators.sql_function import (
 )
 from contextcast.plans import registry as R
 from contextcast.plans import scoring as S
+from contextcast.plans.scoring import RANGE_CHECK_SQL
 from contextcast.plans.serving import answer_tool_calls
 from contextcast.session import run_folder
 from contextcast.sources.store import ModelStore, SnapshotTable, read_or_empty
@@ -199,7 +200,6 @@ def scheduled_job_chain(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) restating the range-case part of the checks ----------------------
 
-from contextcast.plans.scoring import RANGE_CHECK_SQL  # noqa: E402
 
 END_TO_END_SMOKE_CHECKS_SQL = f"""WITH ranged AS ({RANGE_CHECK_SQL}),
 checks AS (

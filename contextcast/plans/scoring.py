@@ -20,6 +20,7 @@ from contextcast.operators import kernel as K
 from contextcast.operators.metrics import approx_quantiles
 from contextcast.operators.registry import latest_versions, pinned_model
 from contextcast.operators.sizing import broadcast_if_small
+from contextcast.plans import sql_parts as S
 from contextcast.session import run_folder
 from contextcast.sources.store import SnapshotTable
 from contextcast.sources.tables import read_table
@@ -351,7 +352,6 @@ def batch_model_udf(spark: SparkSession, tables: str, model: str = MODEL) -> Dat
 
 # ---- reference SQL (DuckDB) restating each job's rule -------------------------------
 
-from contextcast.plans import sql_parts as S  # noqa: E402
 
 _LATEST = S.latest_version_cte()
 _VCTX = """vctx AS (SELECT c.* FROM version_contexts c JOIN lv ON c.model = 'house_value_icl'

@@ -12,6 +12,8 @@ an executor mid-write (a failed write leaves no committed files).
 * ``SnapshotTable`` gives a table atomic replacement: each write creates a new
   snapshot folder and then appends one row to the table's snapshot log;
   readers take the newest logged snapshot. A crashed write is never visible.
+* ``MergeOnReadTable`` takes keyed upserts as appended deltas (O(batch) each)
+  and merges them when read, compacting every few deltas into a new base.
 """
 
 from __future__ import annotations
@@ -219,3 +221,77 @@ class SnapshotTable:
         log = [(snapshot, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(log, self.LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return snapshot
+
+
+class MergeOnReadTable:
+    """A keyed table upserted by appending deltas and merged when read.
+
+    Each ``apply`` writes one delta folder and then logs it under its epoch, so
+    an upsert costs O(batch) and a replayed epoch is skipped. ``read`` merges
+    the newest base with the deltas logged after it by ``merge`` (for the
+    curated block table: the greatest row per key, which makes order and
+    batching irrelevant). ``compact`` folds the deltas into a new base once
+    there are more than ``max_deltas``; unlogged folders left by a crash are
+    never read.
+    """
+
+    LOG_SCHEMA = T.StructType([
+        T.StructField("kind", T.StringType()),
+        T.StructField("epoch", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ])
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merge,
+                 max_deltas: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.merge = merge
+        self.max_deltas = max_deltas
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def _log(self):
+        return read_or_empty(self.spark, self.log_path, self.LOG_SCHEMA).collect()
+
+    def _append_log(self, kind: str, epoch: int, path: str) -> None:
+        row = [(kind, int(epoch), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, self.LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+
+    def _live(self, log):
+        bases = [r for r in log if r["kind"] == "base"]
+        base = max(bases, key=lambda r: r["epoch"]) if bases else None
+        floor = base["epoch"] if base else -1
+        deltas = sorted((r for r in log if r["kind"] == "delta" and r["epoch"] > floor),
+                        key=lambda r: r["epoch"])
+        return base, deltas
+
+    def apply(self, rows: DataFrame, epoch: int) -> bool:
+        """Append ``rows`` as the delta of ``epoch``; False when already applied."""
+        if any(r["kind"] == "delta" and r["epoch"] == epoch for r in self._log()):
+            return False
+        path = f"{self.root}/delta-{int(epoch):010d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("errorifexists").parquet(path)
+        self._append_log("delta", epoch, path)
+        return True
+
+    def read(self) -> DataFrame:
+        base, deltas = self._live(self._log())
+        paths = ([base["path"]] if base else []) + [d["path"] for d in deltas]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def compact(self, force: bool = False) -> bool:
+        """Fold the deltas into a new base when there are more than ``max_deltas``."""
+        base, deltas = self._live(self._log())
+        if not deltas or (len(deltas) <= self.max_deltas and not force):
+            return False
+        path = f"{self.root}/base-{int(deltas[-1]['epoch']):010d}-{uuid.uuid4().hex[:8]}"
+        self.read().write.mode("errorifexists").parquet(path)
+        self._append_log("base", deltas[-1]["epoch"], path)
+        return True

@@ -111,3 +111,21 @@ def test_latest_version_compares_integers(spark, sf0001):
     assert out["house_value_icl"] == 12
     with pytest.raises(RegistryError):
         registry.latest_version(spark, sf0001, name="no_such_model")
+
+
+def test_merge_on_read_table_skips_replays_and_compacts(spark, sf0001, scratch):
+    from contextcast.operators import blocks as B
+    from contextcast.sources.store import MergeOnReadTable
+
+    loads = quality.normalize_loads(read_table(spark, sf0001, "housing_blocks")).select(
+        *quality.CURATED_SCHEMA.fieldNames())
+    def merge(rows):
+        return B.latest_per_key(rows, ["block_id"], ["ingested_at", "MedHouseVal"])
+    table = MergeOnReadTable(spark, f"{scratch}/m", quality.CURATED_SCHEMA, merge, max_deltas=2)
+    part = F.pmod(F.hash("block_id", "ingested_at"), F.lit(4))
+    for epoch, b in enumerate([3, 1, 0, 2]):
+        assert table.apply(loads.where(part == b), epoch)
+        table.compact()
+    assert not table.apply(loads.where(part == 0), 2)   # a replayed epoch changes nothing
+    want = sorted(map(repr, quality.curate_labeled_blocks(spark, sf0001, f"{scratch}/w").collect()))
+    assert sorted(map(repr, table.read().collect())) == want
