@@ -71,4 +71,4 @@ def normalize_name(col) -> Column:
 
 def version_number(col) -> Column:
     """A registry version written as decimal text, as an integer ('10' > '9')."""
-    return _c(col).cast("string").cast("int")
+    return F.trim(_c(col).cast("string")).try_cast("int")

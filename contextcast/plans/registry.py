@@ -75,7 +75,7 @@ def version_signature_features(spark: SparkSession, tables: str) -> DataFrame:
     with_feats = versions.withColumn("features", feats).withColumn(
         "n_features", F.size("features").cast("int"))
     same_list = F.array_join("features", ",") == F.col("params")["features"]
-    same_n = F.col("n_features") == F.col("params")["n_features"].cast("int")
+    same_n = F.col("n_features") == F.col("params")["n_features"].try_cast("int")
     consistent = F.coalesce(same_list & same_n, F.lit(False))
     return with_feats.select("model", "version", "status", "features", "n_features",
                              consistent.alias("consistent"))

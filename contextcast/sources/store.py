@@ -164,8 +164,8 @@ def load_version(versions: DataFrame, contexts: DataFrame, model: str, version:
     vrow = (distinct_versions(versions)
             .where((F.col("model") == F.lit(model)) & (F.col("version") == F.lit(version)))
             .select("model", "version",
-                    F.col("params")["n_estimators"].cast("int").alias("n_estimators"),
-                    F.col("params")["seed"].cast("int").alias("seed")))
+                    F.col("params")["n_estimators"].try_cast("int").alias("n_estimators"),
+                    F.col("params")["seed"].try_cast("int").alias("seed")))
     ctx = contexts.where((F.col("model") == F.lit(model)) & (F.col("version") == F.lit(version)))
     out = ctx.join(F.broadcast(vrow), ["model", "version"], "inner")
     if out.limit(1).count() == 0:

@@ -172,3 +172,40 @@ def test_predictor_beats_a_constant_guess_on_held_out_blocks(spark, sf001):
     assert band["accuracy"] >= band["majority_share"] + 0.02
     lift = evaluation.per_task_lift(spark, sf001).collect()[0]
     assert lift["lift"] >= 0.05
+
+
+def test_smoke_checks_write_rows_then_fail_without_a_registered_model(spark, sf0001, scratch):
+    from contextcast.sources.store import SnapshotTable
+
+    tables = f"{scratch}/t"
+    for name in ["version_contexts", "range_cases"]:
+        read_table(spark, sf0001, name).write.parquet(f"{tables}/{name}.parquet")
+    read_table(spark, sf0001, "model_versions").where("model != 'house_value_icl'").write.parquet(
+        f"{tables}/model_versions.parquet")
+    out = SnapshotTable(spark, f"{scratch}/checks", release.CHECK_SCHEMA)
+    with pytest.raises(release.CheckFailed):
+        release.smoke_checks(spark, tables, out)
+    rows = {(r["check"], r["status"]) for r in out.read().where("case_id IS NULL").collect()}
+    assert ("model_registered", "FAIL") in rows
+    assert out.read().where("check = 'prediction_range' AND status = 'WARN'").count() == \
+        read_table(spark, sf0001, "range_cases").count()
+
+
+def test_registry_stream_rescores_once_per_new_version(spark, sf0001, scratch):
+    from contextcast import streaming
+
+    tables = f"{scratch}/t"
+    for name in ["housing_blocks", "version_contexts", "predictions"]:
+        read_table(spark, sf0001, name).write.parquet(f"{tables}/{name}.parquet")
+    versions = read_table(spark, sf0001, "model_versions")
+    versions.where("CAST(version AS INT) <= 9").write.parquet(f"{tables}/model_versions.parquet")
+    state = f"{scratch}/state"
+    first = {(r["model"], r["version"]) for r in streaming.stream_rescore_on_new_version(
+        spark, tables, state=state).collect()}
+    assert ("house_value_icl", 9) in first
+    again = streaming.stream_rescore_on_new_version(spark, tables, state=state).count()
+    assert again == len(first)  # nothing new: no new events
+    versions.where("CAST(version AS INT) > 9").write.mode("append").parquet(f"{tables}/model_versions.parquet")
+    later = {(r["model"], r["version"]) for r in streaming.stream_rescore_on_new_version(
+        spark, tables, state=state).collect()}
+    assert ("house_value_icl", 12) in later - first
