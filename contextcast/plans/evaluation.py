@@ -351,12 +351,11 @@ def value_band_accuracy(spark: SparkSession, tables: str, n: int = 100, seed=42,
     """Share of test blocks whose predicted value band is right, against the
     majority-band rate."""
     scored = predict_classification(spark, tables, n, seed, h)
-    band_counts = scored.groupBy("band").agg(F.count(F.lit(1)).alias("c"))
-    majority = band_counts.agg(F.max("c").alias("top"), F.sum("c").alias("total"))
-    acc = scored.agg(F.count(F.lit(1)).alias("n"),
-                     F.avg((F.col("predicted") == F.col("band")).cast("double")).alias("accuracy"))
-    return acc.crossJoin(majority).select(
-        "n", "accuracy", (F.col("top") / F.col("total")).alias("majority_share"))
+    per_band = [F.count_if(F.col("band") == b) for b, _, _ in BANDS]
+    out = scored.agg(F.count(F.lit(1)).alias("n"),
+                     F.avg((F.col("predicted") == F.col("band")).cast("double")).alias("accuracy"),
+                     F.greatest(*per_band).alias("_top"))
+    return out.select("n", "accuracy", (F.col("_top") / F.col("n")).alias("majority_share"))
 
 
 def per_task_lift(spark: SparkSession, tables: str, n: int = 100, seed=42, h: float = 0.5,

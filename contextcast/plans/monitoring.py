@@ -44,22 +44,22 @@ def feature_drift_by_month(spark: SparkSession, tables: str, model: str = MODEL)
     blocks against the latest saved context, as a shift in context standard
     deviations.
 
-    The context statistics are one small aggregate joined to every month (a
-    single row, broadcast); the monthly means are one aggregate over the
-    blocks.
+    The context statistics are one small aggregate (a few numbers, used as
+    literals); the monthly means are one aggregate over the blocks.
     """
     version = latest_versions(read_table(spark, tables, "model_versions"), model) \
         .select("version").collect()[0]["version"]
     ctx = version_contexts(read_table(spark, tables, "version_contexts"), model, version)
     stats = ctx.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
-                    *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(FEATURES)])
+                    *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]).collect()[0]
     current = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
     monthly = current.groupBy(F.trunc(F.to_date("observed_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"a{i}") for i, f in enumerate(FEATURES)])
-    joined = monthly.crossJoin(F.broadcast(stats))
-    rows = joined.select("month", "n", F.explode(F.array(*[
+    # The context's mean and deviation per feature are a few numbers: literals.
+    rows = monthly.select("month", "n", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"a{i}").alias("mean"),
-                 F.col(f"m{i}").alias("context_mean"), F.col(f"s{i}").alias("context_std"))
+                 F.lit(stats[f"m{i}"]).cast("double").alias("context_mean"),
+                 F.lit(stats[f"s{i}"]).cast("double").alias("context_std"))
         for i, f in enumerate(FEATURES)])).alias("r"))
     shift = F.try_divide(F.col("r.mean") - F.col("r.context_mean"), F.col("r.context_std"))
     return rows.select("month", F.col("r.feature").alias("feature"), "n", F.col("r.mean").alias("mean"),

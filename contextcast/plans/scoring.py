@@ -243,7 +243,7 @@ def stale_prediction_summary(spark: SparkSession, tables: str) -> DataFrame:
         "model", F.col("version").alias("latest"))
     all_blocks = B.current_blocks(read_table(spark, tables, "housing_blocks")).select(
         "block_id", all_valid(FEATURES).alias("scorable"))
-    n_scorable = all_blocks.agg(F.count_if("scorable").alias("n_scorable"))
+    n_scorable = all_blocks.agg(F.count_if("scorable").alias("n")).collect()[0]["n"]
     preds = read_table(spark, tables, "predictions").join(broadcast_if_small(latest), "model")
     on_v = (F.col("version") == F.col("latest")) & F.col("prediction").isNotNull()
     per_block = preds.groupBy("model", "block_id").agg(F.max(on_v).alias("is_current"))
@@ -252,7 +252,7 @@ def stale_prediction_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(F.col("scorable") & F.col("is_current")).alias("n_current"),
         F.count_if(F.col("scorable") & ~F.col("is_current")).alias("n_outdated"),
         F.count_if(F.col("scorable").isNull()).alias("n_orphan"))
-    out = latest.join(counts, "model", "left").crossJoin(n_scorable)
+    out = latest.join(counts, "model", "left").withColumn("n_scorable", F.lit(n_scorable))
     cur = F.coalesce("n_current", F.lit(0))
     old = F.coalesce("n_outdated", F.lit(0))
     return out.select(
