@@ -314,10 +314,12 @@ def k_fold_evaluation(spark: SparkSession, tables: str, k: int = 5, n: int = 100
         others = rows[rows["fold"] != f].sort_values(["_order", "_key"], kind="stable").head(n)
         models[f] = K.model_from_pandas(others.drop(columns=["fold", "_order"]), FEATURES, 1, h)
     scored = folded.withColumn("prediction", K.per_task_column(models, "fold", *FEATURES))
-    per_fold = regression_metrics(scored, TARGET, "prediction", by="fold")
-    pooled = regression_metrics(scored, TARGET, "prediction").select(
-        F.lit(None).cast("int").alias("fold"), "n", "rmse", "r2")
-    return per_fold.select("fold", "n", "rmse", "r2").unionByName(pooled)
+    # One pass: a rollup gives every fold and the pooled row (fold null) from
+    # the same scored rows, so the blocks are scored once.
+    pairs = scored.where(F.col(TARGET).isNotNull() & F.col("prediction").isNotNull())
+    out = pairs.rollup("fold").agg(F.count(F.lit(1)).alias("n"), rmse_expr(TARGET).alias("rmse"),
+                                   r2_expr(TARGET).alias("r2"))
+    return out.select(F.col("fold").cast("int").alias("fold"), "n", "rmse", "r2")
 
 
 def split_seed_stability(spark: SparkSession, tables: str, seeds=tuple(range(1, 11)), n: int = 100,
