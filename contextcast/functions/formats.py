@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from contextcast.functions.columns import FEATURES
 
-# A JSON string value that holds only a decimal number, e.g. "5.0" or "-2".
-DECIMAL_TEXT = r"^\s*-?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
-
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -46,15 +43,3 @@ def forecast_json(prediction) -> Column:
     (never ``{}``, which is what ``to_json`` would make of a null field)."""
     p = _c(prediction)
     return F.when(p.isNotNull(), F.to_json(F.struct(p.alias("forecast"))))
-
-
-def json_number(raw) -> Column:
-    """A JSON value's raw text read as a double when it is a JSON number or a
-    JSON string holding only a decimal number; otherwise null (JSON null,
-    NaN and other text)."""
-    r = F.trim(_c(raw))
-    is_number = r.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?$")
-    unquoted = F.regexp_extract(r, r'^"(.*)"$', 1)
-    is_quoted_number = r.startswith('"') & unquoted.rlike(DECIMAL_TEXT)
-    return (F.when(is_number, r.cast("double"))
-            .when(is_quoted_number, F.trim(unquoted).cast("double")))

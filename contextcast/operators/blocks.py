@@ -15,14 +15,12 @@ from contextcast.functions.columns import (
     FEATURES,
     TARGET,
     all_valid,
-    invalid_reason,
-    normalize_name,
     seeded_digest,
     seeded_uniform,
 )
 
 
-def latest_per_key(df: DataFrame, key, order_cols, desc_nulls_last=()) -> DataFrame:
+def latest_per_key(df: DataFrame, key, order_cols) -> DataFrame:
     """One row per key: the row greatest by ``order_cols``.
 
     Implemented as ``max(struct(order..., other columns...))`` per key. The
@@ -51,10 +49,6 @@ def current_blocks(blocks: DataFrame, key: str = "block_id") -> DataFrame:
     return latest_per_key(blocks, key, ["ingested_at", TARGET])
 
 
-def with_reason(df: DataFrame, features=FEATURES, name: str = "reason") -> DataFrame:
-    return df.withColumn(name, invalid_reason(features))
-
-
 def usable_blocks(current: DataFrame, features=FEATURES, target: str = TARGET) -> DataFrame:
     """Blocks whose features and label are all non-null, finite and not negative."""
     return current.where(all_valid(list(features) + [target]))
@@ -127,7 +121,3 @@ def eval_head(split_df: DataFrame, key: str = "block_id", n: int = 100, seed=42)
     # The window below sees at most n rows (after the bounded top-n).
     w = Window.orderBy("_digest", key)
     return top.withColumn("rank", F.row_number().over(w)).drop("_digest")
-
-
-def district_task(col="district") -> "F.Column":
-    return normalize_name(col)

@@ -359,15 +359,6 @@ def nearest_rows(model: KernelModel, df: DataFrame, key: str, k: int = 3,
     return df.select(key, *features).mapInPandas(explain, schema)
 
 
-def model_stats(model: KernelModel) -> list[tuple]:
-    """(pos, feature, n, mean, std) per feature, as fitted."""
-    return [(i, f, model.n, float(model.mean[i]), float(model.std[i]))
-            for i, f in enumerate(model.features)]
-
-
-
-# ---- per-task scoring for any number of tasks --------------------------------------------------
-
 def predict_by_task(queries: DataFrame, contexts: DataFrame, task: str, key: str = "block_id",
                     features=FEATURES, target: str = TARGET, h: float = 0.5, seed=42,
                     n_estimators: int = 1, out: str = "prediction",
