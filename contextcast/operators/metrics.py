@@ -38,6 +38,16 @@ def regression_metrics(df: DataFrame, label="MedHouseVal", prediction="predictio
     return pairs.agg(*aggs)
 
 
+def rmse(df: DataFrame, label="MedHouseVal", prediction="prediction", by=None) -> DataFrame:
+    """Root mean squared error (with the pair count) per group."""
+    return regression_metrics(df, label, prediction, by).drop("r2")
+
+
+def r2(df: DataFrame, label="MedHouseVal", prediction="prediction", by=None) -> DataFrame:
+    """Coefficient of determination 1 - SSE/SST (with the pair count) per group."""
+    return regression_metrics(df, label, prediction, by).drop("rmse")
+
+
 def approx_quantiles(df: DataFrame, value: str, by, quantiles, names, accuracy: int = 10_000,
                      n_name: str = "n") -> DataFrame:
     """Exact count and approximate quantiles per group (Greenwald-Khanna sketches).

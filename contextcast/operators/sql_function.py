@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contextcast.operators import kernel as K
+from contextcast.sources.inline import inline_values
 
 # Parameter comments for the house-value features.
 FEATURE_COMMENTS = {
@@ -59,6 +60,5 @@ def describe_function(spark: SparkSession, name: str) -> str:
 
 def call_on_values(spark: SparkSession, name: str, rows, features) -> DataFrame:
     """Call the function on literal ``VALUES`` rows."""
-    values = ",\n  ".join("(" + ", ".join(repr(float(v)) for v in r) + ")" for r in rows)
     cols = ", ".join(features)
-    return spark.sql(f"SELECT {cols}, {name}({cols}) AS forecast FROM VALUES\n  {values}\nAS t({cols})")
+    return inline_values(spark, rows, features, select=f"{cols}, {name}({cols}) AS forecast")

@@ -18,6 +18,7 @@ from contextcast.functions.formats import fixed_decimals, forecast_json, request
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.metrics import approx_quantiles
+from contextcast.operators.metrics import r2 as r2_metric
 from contextcast.operators.registry import latest_versions, pinned_model
 from contextcast.operators.sizing import broadcast_if_small
 from contextcast.plans import sql_parts as S
@@ -218,6 +219,17 @@ def rmse(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def r2(spark: SparkSession, tables: str) -> DataFrame:
+    """R^2 (1 - SSE/SST) of stored predictions against current labels, per model
+    and version; the pairs are those of ``rmse``. Null when the labels of a
+    group are constant."""
+    latest = _latest_predictions(read_table(spark, tables, "predictions"),
+                                 ["block_id", "model", "version"])
+    pairs = latest.join(_current_labels(spark, tables), "block_id", "inner")
+    return r2_metric(pairs, "label", "prediction", by=["model", "version"]).select(
+        "model", "version", "n", "r2")
+
+
 def compact(spark: SparkSession, blocks: DataFrame, table: SnapshotTable) -> DataFrame:
     """Replace ``table`` with one row per (block_id, model) for existing blocks:
     greatest version, then latest scored_at, then greatest prediction."""
@@ -450,3 +462,11 @@ SELECT block_id, model, version, prediction, scored_at FROM (
   FROM predictions p JOIN present USING (block_id)) WHERE _rn = 1"""
 
 RESPONSE_JSON_ROWS_SQL = """SELECT block_id, model, version, prediction IS NULL AS null_response FROM predictions"""
+
+R2_SQL = f"""WITH {S.CURRENT}, {_LATEST_PRED},
+pairs AS (SELECT p.model, p.version, c.MedHouseVal AS y, p.prediction AS p
+          FROM latest_pred p JOIN current_blocks c ON c.block_id = p.block_id
+          WHERE p.prediction IS NOT NULL AND c.MedHouseVal IS NOT NULL)
+SELECT model, version, count(*) AS n,
+       1 - avg(power(y - p, 2)) / nullif(var_pop(y), 0) AS r2
+FROM pairs GROUP BY model, version"""

@@ -37,6 +37,7 @@ MORE = {
     "nearest_context_rows": (scoring.nearest_context_rows, scoring.NEAREST_CONTEXT_ROWS_SQL, ["case_id", "rank"]),
     "align_predictions": (scoring.align_predictions, scoring.ALIGN_PREDICTIONS_SQL, ["block_id", "version"]),
     "rmse": (scoring.rmse, scoring.RMSE_SQL, ["model", "version"]),
+    "r2": (scoring.r2, scoring.R2_SQL, ["model", "version"]),
     "rescore_stale": (scoring.rescore_stale, scoring.RESCORE_STALE_SQL, ["block_id"]),
     "row_reconciliation": (scoring.row_reconciliation, scoring.ROW_RECONCILIATION_SQL, None),
     "stale_prediction_summary": (scoring.stale_prediction_summary, scoring.STALE_PREDICTION_SUMMARY_SQL, ["model"]),
