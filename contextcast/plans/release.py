@@ -145,7 +145,7 @@ def run_chain(spark: SparkSession, tables: str, state: str, stop_after: int | No
     if "evaluate_and_register" not in done and store.versions().limit(1).count() == 0:
         store.import_registry(read_table(spark, tables, "model_versions"),
                               read_table(spark, tables, "version_contexts"))
-    preds = SnapshotTable(spark, f"{state}/predictions", S.PREDICTIONS_SCHEMA)
+    preds = SnapshotTable(spark, f"{state}/predictions", S.PREDICTIONS_SCHEMA, partition_by="model")
 
     def step_eval():
         out = R.evaluate_and_register(spark, read_table(spark, tables, "housing_blocks"), store)

@@ -78,7 +78,8 @@ def batch_score_all_blocks(spark: SparkSession, tables: str, model: str = MODEL,
     """Every block, labeled or not, scored by one pinned version; unscorable blocks
     keep their row with a reason. Writes the predictions table and reads it back."""
     m = registry_model(spark, tables, model, version)
-    table = SnapshotTable(spark, out or run_folder(spark, "scored-blocks"), SCORED_SCHEMA)
+    table = SnapshotTable(spark, out or run_folder(spark, "scored-blocks"), SCORED_SCHEMA,
+                          partition_by="model")
     done = batch_score(spark, read_table(spark, tables, "housing_blocks"), m, table)
     return done.select("block_id", "model", "version", "prediction", "reason")
 
@@ -121,7 +122,8 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
 
 
 def seeded_predictions(spark: SparkSession, tables: str, root: str | None = None) -> SnapshotTable:
-    table = SnapshotTable(spark, root or run_folder(spark, "predictions"), PREDICTIONS_SCHEMA)
+    table = SnapshotTable(spark, root or run_folder(spark, "predictions"), PREDICTIONS_SCHEMA,
+                          partition_by="model")
     if not table.exists():
         table.replace(read_table(spark, tables, "predictions"))
     return table

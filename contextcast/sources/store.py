@@ -175,7 +175,8 @@ def load_version(versions: DataFrame, contexts: DataFrame, model: str, version:
 
 
 class SnapshotTable:
-    """A table replaced atomically: snapshot folders plus an append-only log."""
+    """A table replaced atomically: snapshot folders plus an append-only log,
+    optionally partitioned by one column."""
 
     LOG_SCHEMA = T.StructType([
         T.StructField("snapshot", T.LongType()),
@@ -183,10 +184,12 @@ class SnapshotTable:
         T.StructField("written_at", T.TimestampType()),
     ])
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     @property
     def log_path(self) -> str:
@@ -204,7 +207,9 @@ class SnapshotTable:
         latest = self._latest()
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest["path"])
+        # Partition columns come back last from a partitioned folder: keep schema order.
+        return self.spark.read.schema(self.schema).parquet(latest["path"]).select(
+            *self.schema.fieldNames())
 
     def create_if_absent(self) -> "SnapshotTable":
         if not self.exists():
@@ -216,8 +221,11 @@ class SnapshotTable:
         latest = self._latest()
         snapshot = 1 if latest is None else int(latest["snapshot"]) + 1
         path = f"{self.root}/snapshot-{snapshot:06d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(path)
+        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write
+        if self.partition_by:
+            # Readers filtering on the partition column read only its folders.
+            writer = writer.partitionBy(self.partition_by)
+        writer.mode("errorifexists").parquet(path)
         log = [(snapshot, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(log, self.LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return snapshot
