@@ -19,8 +19,11 @@ smallest by ``md5('<seed>:member:<e>:<key>')`` (all rows when ``E`` is 1).
 Execution: the context is bounded (``max_rows``, checked before it is
 collected) and shipped to the executors with the scoring function. Query rows
 are scored where they lie, in Arrow batches, with NumPy: a block of query rows
-against the whole context is one distance matrix and one matrix product, so
-scoring adds no shuffle and no per-row Python.
+against the whole context is one distance matrix and one fixed-order weighted
+sum per ensemble member, so scoring adds no shuffle and no per-row Python, and
+a row's prediction does not depend on the batch it arrives in. Contexts of
+many tasks beyond the bound are scored by a salted cogroup instead
+(``predict_by_task``).
 """
 
 from __future__ import annotations
