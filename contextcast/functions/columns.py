@@ -72,3 +72,12 @@ def normalize_name(col) -> Column:
 def version_number(col) -> Column:
     """A registry version written as decimal text, as an integer ('10' > '9')."""
     return F.trim(_c(col).cast("string")).try_cast("int")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone
+    (days since the epoch from the instant's microseconds)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

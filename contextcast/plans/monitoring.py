@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextcast.functions.columns import FEATURES, TARGET
+from contextcast.functions.columns import FEATURES, TARGET, utc_date
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.registry import latest_versions, version_contexts
@@ -53,7 +53,7 @@ def feature_drift_by_month(spark: SparkSession, tables: str, model: str = MODEL)
     stats = ctx.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
                     *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]).collect()[0]
     current = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
-    monthly = current.groupBy(F.trunc(F.to_date("observed_at"), "month").alias("month")).agg(
+    monthly = current.groupBy(F.trunc(utc_date("observed_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"a{i}") for i, f in enumerate(FEATURES)])
     # The context's mean and deviation per feature are a few numbers: literals.
     rows = monthly.select("month", "n", F.explode(F.array(*[

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contextcast.functions.columns import FEATURES, TARGET, invalid_reason, normalize_name
+from contextcast.functions.columns import FEATURES, TARGET, invalid_reason, normalize_name, utc_date
 from contextcast.operators import blocks as B
 from contextcast.operators.registry import resolve_version
 from contextcast.plans import sql_parts as S
@@ -157,7 +157,7 @@ def label_latency_report(spark: SparkSession, tables: str, cutoff_hours: float =
     maximum and mean load lag in hours. Every row counts, repeats included."""
     rows = read_table(spark, tables, "housing_blocks")
     lag = (F.unix_micros("ingested_at") - F.unix_micros("observed_at")) / F.lit(3_600_000_000.0)
-    lagged = rows.select(F.to_date("observed_at").alias("day"), lag.alias("lag"))
+    lagged = rows.select(utc_date("observed_at").alias("day"), lag.alias("lag"))
     return lagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("lag") > cutoff_hours).alias("n_late"),

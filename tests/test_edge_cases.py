@@ -52,3 +52,17 @@ def test_invalid_context_rows_are_left_out(spark):
     rows = [(1, 1.0, 1.0), (2, None, 2.0), (3, float("nan"), 3.0), (4, -1.0, 4.0), (5, 2.0, None)]
     ctx = spark.createDataFrame(rows, "block_id long, a double, y double")
     assert K.fit(ctx, ["a"], "y").n == 1
+
+
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from contextcast.plans import quality
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, quality.label_latency_report(spark, sf0001).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = sorted(map(tuple, quality.label_latency_report(spark, sf0001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == tokyo
