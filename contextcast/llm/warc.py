@@ -121,6 +121,8 @@ def normalise(source: str, target: str, spark: SparkSession, archive_bytes: int
             if held >= 4 << 20:
                 yield pd.DataFrame(out, columns=["name", "at", "data"])
                 out, held = [], 0
+        if not at and not number:  # no records: an archive without any
+            out = [(f"{part:05d}-0000.warc.gz", 0, EMPTY_MEMBER[:-1]), (f"{part:05d}-0000.index", 0, b"")]
         yield pd.DataFrame(out, columns=["name", "at", "data"])
 
     lines = spark.read.option("lineSep", "\n").text(source).select(F.col("value").cast("binary").alias("value"))
@@ -164,7 +166,7 @@ def read_records(folder: str, spark: SparkSession) -> DataFrame:
     index = spark.read.option("lineSep", "\0").option("pathGlobFilter", "*.txt").text(f"{folder}/name=*.index")
     entry = F.from_json("value", "record string, offset long, length long")
     stem = lambda path: F.regexp_extract(path, r"name=([0-9-]+)\.", 1)
-    spots = index.select(stem(F.input_file_name()).alias("archive"), entry.alias("e")).groupBy("archive").agg(
+    spots = index.select(stem(F.input_file_name()).alias("archive"), entry.alias("e")).where("e.length is not null").groupBy("archive").agg(
         F.sort_array(F.collect_list(F.struct("e.offset", "e.length"))).alias("spots"))
     archives = spark.read.format("binaryFile").load(f"{folder}/name=*.warc.gz").select(
         stem(F.col("path")).alias("archive"), "content")
