@@ -50,10 +50,12 @@ def signature_inputs(col) -> "F.Column":
     return F.transform(parsed["inputs"], lambda x: x["name"])
 
 
-def signature_json(features, output_type: str = "double") -> str:
-    """Signature JSON for a list of double features."""
-    return json.dumps({"inputs": [{"name": f, "type": "double"} for f in features],
-                       "outputs": [{"type": output_type, "tensor-spec": None}]})
+
+def inferred_signature(rows: DataFrame, features, target: str = TARGET) -> str:
+    """Signature JSON with the types that the features and the target have in ``rows``."""
+    kind = lambda c: rows.schema[c].dataType.simpleString()
+    return json.dumps({"inputs": [{"name": f, "type": kind(f)} for f in features],
+                       "outputs": [{"type": kind(target), "tensor-spec": None}]})
 
 
 def resolve_version(versions: DataFrame, model: str, version: int | None = None) -> dict:
@@ -80,8 +82,10 @@ def version_contexts(contexts: DataFrame, model: str, version: int) -> DataFrame
 
 
 def pinned_model(versions: DataFrame, contexts: DataFrame, model: str = "house_value_icl",
-                 version: int | None = None, h: float = 0.5) -> K.KernelModel:
-    """The kernel model of a registered version (default: the latest).
+                 version: int | None = None, h: float = 0.5,
+                 max_rows: int = K.MAX_CONTEXT_ROWS) -> K.KernelModel:
+    """The kernel model of a registered version (default: the latest), of at most
+    ``max_rows`` context rows.
 
     Features come from the version's ``features`` parameter, ensemble size and
     seed from ``n_estimators`` and ``seed``. A version without saved context
@@ -93,7 +97,7 @@ def pinned_model(versions: DataFrame, contexts: DataFrame, model: str = "house_v
     n_est = int(params.get("n_estimators") or 1)
     seed = params.get("seed") or "42"
     ctx = version_contexts(contexts, model, row["version"])
-    rows = K.collect_context(ctx, features, TARGET, "block_id", n_est, seed)
+    rows = K.collect_context(ctx, features, TARGET, "block_id", n_est, seed, max_rows=max_rows)
     if len(rows) == 0:
         raise RegistryError(f"{model} version {row['version']} has no saved context")
     m = K.model_from_pandas(rows, features, n_est, h)
@@ -102,9 +106,10 @@ def pinned_model(versions: DataFrame, contexts: DataFrame, model: str = "house_v
 
 
 def pinned_models(versions: DataFrame, contexts: DataFrame, h: float = 0.5,
-                  skip_task_models: bool = True) -> tuple[dict, dict]:
+                  skip_task_models: bool = True, max_rows: int = K.MAX_CONTEXT_ROWS) -> tuple[dict, dict]:
     """Latest version of every registered model, and the kernel model of each
-    latest version, all contexts collected in one bounded job.
+    latest version, all contexts collected in one job. The bound on context rows
+    holds for each model by itself.
 
     Returns ``({model: version}, {model: KernelModel})``. Models served per
     task (a ``task_column`` parameter) and versions without a saved context
@@ -129,9 +134,10 @@ def pinned_models(versions: DataFrame, contexts: DataFrame, h: float = 0.5,
                           key=lambda f: (FEATURES + [f]).index(f))
     cols = [F.col("model"), F.col("block_id").alias("_key"), F.col(TARGET).cast("double").alias("_y"),
             digests.alias("_members")] + [F.col(f).cast("double").alias(f) for f in all_features]
-    rows = with_members.select(*cols).limit(K.MAX_CONTEXT_ROWS + 1).toPandas()
-    if len(rows) > K.MAX_CONTEXT_ROWS:
-        raise K.ContextError(f"contexts have more than {K.MAX_CONTEXT_ROWS} rows")
+    large = [r["model"] for r in chosen.groupBy("model").count().where(F.col("count") > max_rows).collect()]
+    if large:
+        raise K.ContextError(f"the contexts of {', '.join(large)} have more than {max_rows} rows")
+    rows = with_members.select(*cols).toPandas()
     models = {}
     for name, part in rows.groupby("model", sort=False):
         version, params = plan[name]

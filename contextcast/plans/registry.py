@@ -17,13 +17,13 @@ from contextcast.operators.metrics import r2_expr, rmse_expr
 from contextcast.operators.registry import (
     RegistryError,
     distinct_versions,
+    inferred_signature,
     latest_versions,
     signature_inputs,
-    signature_json,
 )
 from contextcast.operators.sizing import broadcast_if_small
 from contextcast.plans import sql_parts as S
-from contextcast.session import run_folder
+from contextcast.session import run_folder, written_once
 from contextcast.sources.store import ModelStore, load_version
 from contextcast.sources.tables import read_table
 
@@ -85,11 +85,13 @@ def stale_context_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Saved context rows whose block was restated, lost its label or vanished."""
     ctx = read_table(spark, tables, "version_contexts").select(
         "model", "version", "block_id", F.col(TARGET).alias("saved_value"))
-    current = B.current_blocks(read_table(spark, tables, "housing_blocks")).select(
+    # Only the loads of saved blocks matter. Contexts are small but their number grows
+    # with versions: their ids are broadcast only when proven few.
+    loads = read_table(spark, tables, "housing_blocks").join(
+        broadcast_if_small(ctx.select("block_id").distinct()), "block_id", "left_semi")
+    current = B.current_blocks(loads, "block_id", [TARGET]).select(
         "block_id", F.col(TARGET).alias("current_value"), F.lit(True).alias("_present"))
-    # Contexts are small but their number grows with versions: broadcast only
-    # when the row count is proven small, else let the planner shuffle.
-    joined = broadcast_if_small(ctx).join(current, "block_id", "left")
+    joined = ctx.join(current, "block_id", "left")
     reason = (F.when(F.col("_present").isNull(), "block_absent")
               .when(F.col("current_value").isNull(), "unlabeled")
               .when(F.col("current_value") != F.col("saved_value"), "restated"))
@@ -124,7 +126,7 @@ def model_save(spark: SparkSession, tables: str, model: str = MODEL, n: int = 10
     store = store or seeded_store(spark, tables)
     split = B.labeled_split(read_table(spark, tables, "housing_blocks"), "block_id", test_size, seed)
     context = B.context_sample(split, "block_id", n, seed).select("block_id", *FEATURES, TARGET)
-    version = store.save(model, context, _default_params(n, seed), signature_json(FEATURES))
+    version = store.save(model, context, _default_params(n, seed), inferred_signature(context, FEATURES))
     saved = store.load(model, version)
     return saved.select("model", "version", "block_id", *FEATURES, TARGET)
 
@@ -139,11 +141,11 @@ def evaluate_and_register(spark: SparkSession, blocks: DataFrame, store: ModelSt
     parameters is appended; the saved version is reloaded and must reproduce
     the first ``verify_rows`` evaluation predictions.
     """
-    split = B.labeled_split(blocks, "block_id", test_size, seed)
+    split = written_once(B.labeled_split(blocks, "block_id", test_size, seed), "split-blocks")
     ctx_rows = K.collect_context(B.context_sample(split, "block_id", n, seed), FEATURES, TARGET,
                                  "block_id", 1, seed)
     fitted = K.model_from_pandas(ctx_rows, FEATURES, 1, h)
-    head = B.eval_head(split, "block_id", n_eval, seed)
+    head = written_once(B.eval_head(split, "block_id", n_eval, seed), "evaluation-rows")
     scored = K.predict(fitted, head)
     stats = scored.agg(F.count(F.lit(1)).alias("n_eval"), rmse_expr(TARGET).alias("rmse"),
                        r2_expr(TARGET).alias("r2")).collect()[0]
@@ -154,7 +156,7 @@ def evaluate_and_register(spark: SparkSession, blocks: DataFrame, store: ModelSt
         .rename(columns={"_key": "block_id", "_y": TARGET,
                          **{f"_x{i}": f for i, f in enumerate(FEATURES)}}))
     params = _default_params(fitted.n if n > fitted.n else n, seed)
-    version = store.save(model, saved_ctx, params, signature_json(FEATURES))
+    version = store.save(model, saved_ctx, params, inferred_signature(saved_ctx, FEATURES))
     metrics = {"rmse": stats["rmse"], "r2": stats["r2"]}
     run_params = {k: params[k] for k in ("context_samples", "n_features", "n_estimators", "seed", "model_type")}
     run_id = store.append_run("in_context_eval", model, version, metrics, run_params)
@@ -194,12 +196,12 @@ def district_contexts(spark: SparkSession, tables: str, n: int = 100, seed=42,
                       test_size: float = 0.2, store: ModelStore | None = None) -> DataFrame:
     """Save one context per district as the next version of the per-district model."""
     store = store or seeded_store(spark, tables)
-    split = B.labeled_split(read_table(spark, tables, "housing_blocks"), "block_id", test_size, seed)
+    split = B.labeled_split(read_table(spark, tables, "housing_blocks"), "block_id", test_size, seed, also=["district"])
     split = split.withColumn("task", normalize_name("district"))
     ctx = B.context_sample(split, "block_id", n, seed, by="task").select(
         "task", "block_id", *FEATURES, TARGET)
     params = dict(_default_params(n, seed), task_column="district")
-    version = store.save(DISTRICT_MODEL, ctx, params, signature_json(FEATURES), task_col="task")
+    version = store.save(DISTRICT_MODEL, ctx, params, inferred_signature(ctx, FEATURES), task_col="task")
     saved = store.load(DISTRICT_MODEL, version)
     return saved.select("model", "version", "task", "block_id", *FEATURES, TARGET)
 

@@ -6,9 +6,10 @@ an executor mid-write (a failed write leaves no committed files).
 
 * ``ModelStore`` keeps versioned contexts. A version's context rows are written
   first (partitioned by model and version, so loading one version prunes all
-  others); its version row is appended last. A reader that sees a version row
-  therefore always finds its context. Versions are immutable integers from 1
-  and each model has one writer.
+  others); its version row is appended last. Both carry the id of their save, and
+  only context rows whose save finished are read, so a save that was interrupted
+  and repeated leaves no rows behind. Versions are immutable integers from 1 and
+  each model has one writer.
 * ``SnapshotTable`` gives a table atomic replacement: each write creates a new
   snapshot folder and then appends one row to the table's snapshot log;
   readers take the newest logged snapshot. A crashed write is never visible.
@@ -35,6 +36,8 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("signature", T.StringType()),
     T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("input_example", T.StringType()),
+    T.StructField("save_id", T.StringType()),
 ])
 
 CONTEXT_SCHEMA = T.StructType([
@@ -51,6 +54,9 @@ CONTEXT_SCHEMA = T.StructType([
 ])
 
 
+SAVE_ID = T.StructField("save_id", T.StringType())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder with a schema; an absent folder reads as empty."""
     try:
@@ -85,7 +91,10 @@ class ModelStore:
         return read_or_empty(self.spark, self.versions_path, VERSION_SCHEMA)
 
     def contexts(self) -> DataFrame:
-        return read_or_empty(self.spark, self.contexts_path, CONTEXT_SCHEMA)
+        """Context rows of finished saves."""
+        rows = read_or_empty(self.spark, self.contexts_path, T.StructType([*CONTEXT_SCHEMA.fields, SAVE_ID]))
+        keys = ["model", "version", "save_id"]
+        return rows.join(self.versions().select(*keys), keys, "left_semi").select(*CONTEXT_SCHEMA.fieldNames())
 
     def runs(self) -> DataFrame:
         return read_or_empty(self.spark, self.runs_path, RUN_SCHEMA)
@@ -109,9 +118,12 @@ class ModelStore:
     # ---- writing ------------------------------------------------------------
     def import_registry(self, versions: DataFrame, contexts: DataFrame) -> "ModelStore":
         """Seed the store from exported registry tables (copies collapse)."""
-        contexts.select(*[F.col(f.name).cast(f.dataType) for f in CONTEXT_SCHEMA.fields]) \
+        save_id = F.lit(uuid.uuid4().hex).alias("save_id")
+        contexts.select(*[F.col(f.name).cast(f.dataType) for f in CONTEXT_SCHEMA.fields], save_id) \
             .write.mode("append").partitionBy("model", "version").parquet(self.contexts_path)
-        distinct_versions(versions).select(*[F.col(f.name).cast(f.dataType) for f in VERSION_SCHEMA.fields]) \
+        distinct_versions(versions).select(
+            *[F.col(f.name).cast(f.dataType) for f in VERSION_SCHEMA.fields[:-2]],
+            F.lit(None).cast("string").alias("input_example"), save_id) \
             .write.mode("append").parquet(self.versions_path)
         return self
 
@@ -121,8 +133,14 @@ class ModelStore:
 
         Context rows are committed before the version row, so the version is
         never visible without its context. An existing version is never
-        overwritten.
+        overwritten, and an empty context is refused. The version row keeps the
+        first three context rows, without the label, as an input example.
         """
+        inputs = [f.name for f in CONTEXT_SCHEMA.fields[4:-1] if f.name in context.columns]
+        example = context.orderBy("block_id").select(F.to_json(F.struct(*inputs)).alias("row")).limit(3).collect()
+        if not example:
+            raise RegistryError(f"the context of {model!r} has no rows")
+        save_id = uuid.uuid4().hex
         version = self.next_version(model)
         cols = []
         for f in CONTEXT_SCHEMA.fields:
@@ -137,10 +155,11 @@ class ModelStore:
                 cols.append(F.col(f.name).cast(f.dataType))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        context.select(*cols).write.mode("append").partitionBy("model", "version") \
+        context.select(*cols, F.lit(save_id).alias("save_id")).write.mode("append").partitionBy("model", "version") \
             .parquet(self.contexts_path)
         row = [(model, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status,
-                signature, {str(k): str(v) for k, v in params.items()})]
+                signature, {str(k): str(v) for k, v in params.items()},
+                "[" + ", ".join(r["row"] for r in example) + "]", save_id)]
         self.spark.createDataFrame(row, VERSION_SCHEMA).write.mode("append").parquet(self.versions_path)
         return version
 
