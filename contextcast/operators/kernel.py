@@ -308,19 +308,31 @@ def probability_column(model: KernelModel, *cols) -> Column:
 def per_task_column(models: dict, task, *cols) -> Column:
     """Prediction from the context of each row's own task; null for an unknown task.
 
-    ``models`` maps task -> KernelModel and is bounded by the caller.
+    ``models`` maps task -> KernelModel; each context is bounded. When ``cols`` are
+    names, a model reads its own features among them, in its own order; otherwise
+    all models read all columns.
     """
+    def places(model: KernelModel) -> list[int] | None:
+        if not all(isinstance(c, str) for c in cols):
+            return list(range(len(cols)))
+        return [cols.index(f) for f in model.features] if set(model.features) <= set(cols) else None
+
+    reads = {name: places(model) for name, model in models.items()}
 
     def score(tasks: pd.Series, *series: pd.Series) -> pd.Series:
-        Q, ok = valid_matrix(series)
-        out = np.full(Q.shape[0], np.nan)
-        t = tasks.to_numpy(dtype=object)
-        known = np.array([x in models for x in t], dtype=bool) if len(t) else np.zeros(0, bool)
-        ok = ok & known
-        for name in set(t[ok].tolist()):
-            rows = ok & (t == name)
-            out[rows] = models[name].predict(Q[rows])
-        return _masked(out, ok)
+        out, scored = np.full(len(tasks), np.nan), np.zeros(len(tasks), dtype=bool)
+        codes, names = pd.factorize(tasks)
+        order = np.argsort(codes, kind="stable")
+        bounds = np.searchsorted(codes[order], np.arange(len(names) + 1))
+        for name, lo, hi in zip(names, bounds, bounds[1:]):
+            if reads.get(name) is None:
+                continue
+            rows = order[lo:hi]
+            Q, ok = valid_matrix([series[i].iloc[rows] for i in reads[name]])
+            if ok.any():
+                out[rows[ok]] = models[name].predict(Q[ok])
+                scored[rows[ok]] = True
+        return _masked(out, scored)
 
     ship_package()
     udf = F.pandas_udf(score, T.DoubleType())
