@@ -17,11 +17,11 @@ from contextcast.sources.inline import inline_values
 
 # Parameter comments for the house-value features.
 FEATURE_COMMENTS = {
-    "MedInc": "Median income in block group (in tens of thousands)",
-    "HouseAge": "Median house age in block group (in years)",
-    "AveRooms": "Average number of rooms per household",
-    "AveOccup": "Average number of household members",
-    "Population": "Number of people in the block group",
+    "MedInc": "income of the middle household, 1.0 = 10,000 a year",
+    "HouseAge": "age of the middle house in years, 52 = 52 or older",
+    "AveRooms": "rooms divided by households",
+    "AveOccup": "people divided by households",
+    "Population": "people living in the block",
 }
 
 
@@ -37,9 +37,8 @@ def register_forecast_function(spark: SparkSession, model: K.KernelModel,
     bad = " OR ".join(f"{f} IS NULL OR isnan({f}) OR {f} IN (double('inf'), double('-inf')) OR {f} < 0"
                       for f in feats)
     args = ", ".join(feats)
-    description = (f"Predicts median house value from {', '.join(feats)} with "
-                   f"{model.meta.get('model', 'the model')} version {version}. "
-                   "Returns JSON with forecast value.")
+    description = (f"Value of a block in hundreds of thousands by {model.meta.get('model', 'the model')} "
+                   f"version {version}, as JSON text; null when an argument is not usable.")
     spark.sql(f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
   {params}

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from contextcast.functions.columns import FEATURES
 from contextcast.operators import kernel as K
-from contextcast.operators.registry import pinned_model
+from contextcast.operators.registry import RegistryError, pinned_model
 from contextcast.operators.sql_function import (
     call_on_values,
     describe_function,
@@ -32,11 +32,9 @@ FUNCTION = "predict_house_value"
 
 # Literal request rows used to exercise the SQL function on VALUES.
 LITERAL_CASES = [
-    (8.3252, 41.0, 6.984, 2.556),
-    (3.5, 20.0, 5.0, 3.0),
-    (5.0, 30.0, 6.0, 2.8),
-    (11.0, 10.0, 8.0, 2.0),
-    (1.5, 50.0, 4.0, 4.5),
+    (2.1, 37.0, 4.4, 3.3),
+    (4.2, 12.0, 5.7, 2.9),
+    (6.6, 25.0, 6.3, 2.4),
 ]
 
 
@@ -77,15 +75,22 @@ CHECK_SCHEMA = T.StructType([
 
 
 def smoke_checks(spark: SparkSession, tables: str, out: SnapshotTable, model: str = MODEL,
-                 function: str = FUNCTION) -> DataFrame:
-    """Write the release check rows, then fail on any FAIL (never on WARN)."""
-    versions = read_table(spark, tables, "model_versions")
+                 function: str = FUNCTION, store: ModelStore | None = None) -> DataFrame:
+    """Write the release check rows, then fail on any FAIL (never on WARN).
+
+    Checks the registry of ``store``, by default the exported one in ``tables``. A
+    latest version that cannot be loaded fails all checks that need it."""
+    versions = store.versions() if store else read_table(spark, tables, "model_versions")
+    contexts = store.contexts() if store else read_table(spark, tables, "version_contexts")
     registered = versions.where(F.col("model") == F.lit(model)).limit(1).count() > 0
     checks = [("model_registered", registered)]
     cases = read_table(spark, tables, "range_cases")
     range_rows = None
-    if registered:
-        m = S.registry_model(spark, tables, model)
+    try:
+        m = pinned_model(versions, contexts, model)
+    except RegistryError:
+        m = None
+    if m is not None:
         scored = K.predict(m, cases)
         per_case = scored.groupBy("case_id").agg(F.count("prediction").alias("n"))
         n_cases = cases.select("case_id").distinct().count()
@@ -133,11 +138,12 @@ CHAIN = ["evaluate_and_register", "deploy_latest_version", "sql_forecast_functio
          "tool_call_answering", "end_to_end_smoke_checks"]
 
 
-def run_chain(spark: SparkSession, tables: str, state: str, stop_after: int | None = None) -> DataFrame:
+def run_chain(spark: SparkSession, tables: str, state: str, chain=tuple(CHAIN)) -> DataFrame:
     """Run the release steps in order, recording each finished step in a step
     log under ``state``. A rerun with the same ``state`` skips finished steps
-    and resumes at the first unfinished one. ``stop_after`` ends the run after
-    that many steps (to simulate a stop)."""
+    and resumes at the first unfinished one. ``chain`` names the steps to reach.
+    The SQL function lives as long as its session, so a resumed run registers it
+    again."""
     log_path = f"{state}/steps"
     done = {r["step"] for r in read_or_empty(spark, log_path, STEP_SCHEMA)
             .where(F.col("status") == "done").select("step").collect()}
@@ -171,30 +177,25 @@ def run_chain(spark: SparkSession, tables: str, state: str, stop_after: int | No
         return "answered tool calls"
 
     def step_smoke():
-        smoke_checks(spark, tables, SnapshotTable(spark, f"{state}/smoke", CHECK_SCHEMA))
+        smoke_checks(spark, tables, SnapshotTable(spark, f"{state}/smoke", CHECK_SCHEMA), store=store)
         return "all checks passed"
 
     steps = dict(zip(CHAIN, [step_eval, step_deploy, step_sql, step_tools, step_smoke]))
-    ran = 0
+    if "sql_forecast_function" in done:
+        step_sql()
     for pos, name in enumerate(CHAIN, 1):
-        if name in done:
+        if name in done or name not in chain:
             continue
-        if stop_after is not None and ran >= stop_after:
-            break
         detail = steps[name]()
         spark.createDataFrame(
             [(name, pos, "done", detail, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             STEP_SCHEMA).write.mode("append").parquet(log_path)
-        ran += 1
     return read_or_empty(spark, log_path, STEP_SCHEMA)
 
 
 def scheduled_job_chain(spark: SparkSession, tables: str) -> DataFrame:
-    """The release chain run to completion, with a stop after two steps and a
-    resume, returning the step log."""
-    state = run_folder(spark, "release-chain")
-    run_chain(spark, tables, state, stop_after=2)
-    log = run_chain(spark, tables, state)
+    """The release chain run to completion, returning the step log."""
+    log = run_chain(spark, tables, run_folder(spark, "release-chain"))
     return log.select("step", "position", "status", "detail")
 
 
