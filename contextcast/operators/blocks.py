@@ -43,10 +43,20 @@ def latest_per_key(df: DataFrame, key, order_cols) -> DataFrame:
     return picked.select(*out).select(*df.columns)
 
 
-def current_blocks(blocks: DataFrame, key: str = "block_id") -> DataFrame:
+def current_blocks(blocks: DataFrame, key: str = "block_id", columns=None) -> DataFrame:
     """Per block: the row with the latest ``ingested_at``; ties go to the greatest
-    ``MedHouseVal`` with nulls last. Exact reloads collapse to one row."""
-    return latest_per_key(blocks, key, ["ingested_at", TARGET])
+    ``MedHouseVal`` with nulls last. Exact reloads collapse to one row.
+
+    ``columns`` names what the caller needs beside the key. Rows that are still tied
+    are told apart by their first differing column, so the columns up to the last one
+    needed are read and shuffled, and no others."""
+    if columns is None:
+        return latest_per_key(blocks, key, ["ingested_at", TARGET])
+    order = {key, "ingested_at", TARGET}
+    last = max([blocks.columns.index(c) for c in columns if c not in order], default=-1)
+    needed = [c for i, c in enumerate(blocks.columns) if i <= last or c in order]
+    latest = latest_per_key(blocks.select(*needed), key, ["ingested_at", TARGET])
+    return latest.select(key, *[c for c in latest.columns if c in set(columns) - {key}])
 
 
 def usable_blocks(current: DataFrame, features=FEATURES, target: str = TARGET) -> DataFrame:
@@ -71,10 +81,11 @@ def assign_split(df: DataFrame, key: str = "block_id", test_size: float = 0.2,
 
 
 def labeled_split(blocks: DataFrame, key: str = "block_id", test_size: float = 0.2,
-                  seed=42, features=FEATURES, target: str = TARGET) -> DataFrame:
-    """Current usable blocks of a raw block table with their train/test split."""
-    return assign_split(usable_blocks(current_blocks(blocks, key), features, target),
-                        key, test_size, seed)
+                  seed=42, features=FEATURES, target: str = TARGET, also=()) -> DataFrame:
+    """Current usable blocks of a raw block table with their train/test split:
+    the key, the features, the target and the columns named in ``also``."""
+    current = current_blocks(blocks, key, [*features, target, *also])
+    return assign_split(usable_blocks(current, features, target), key, test_size, seed)
 
 
 def smallest_by_digest(df: DataFrame, key: str = "block_id", n: int = 100, seed=42,

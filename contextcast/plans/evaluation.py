@@ -25,6 +25,7 @@ from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.metrics import approx_quantiles, r2_expr, regression_metrics, rmse_expr
 from contextcast.plans import sql_parts as S
+from contextcast.session import written_once
 from contextcast.sources.tables import read_table
 
 KEY = "block_id"
@@ -33,9 +34,12 @@ BANDS = [("low", None, 1.5), ("mid", 1.5, 3.0), ("high", 3.0, None)]
 
 # ---- shared steps -------------------------------------------------------------
 
-def split_blocks(spark: SparkSession, tables: str, seed=42, test_size: float = 0.2) -> DataFrame:
-    """Current usable blocks with their train/test split."""
-    return B.labeled_split(read_table(spark, tables, "housing_blocks"), KEY, test_size, seed)
+def split_blocks(spark: SparkSession, tables: str, seed=42, test_size: float = 0.2, also=(),
+                 passes: int = 2) -> DataFrame:
+    """Current usable blocks with their train/test split, written once when a job
+    passes over them more than once (to draw a context, then to score)."""
+    split = B.labeled_split(read_table(spark, tables, "housing_blocks"), KEY, test_size, seed, also=also)
+    return written_once(split, "split-blocks") if passes > 1 else split
 
 
 def test_rows(split: DataFrame) -> DataFrame:
@@ -58,27 +62,31 @@ def value_band(col) -> "F.Column":
 
 def train_test_split(spark: SparkSession, tables: str, test_size: float = 0.2, seed=42) -> DataFrame:
     """Every usable block assigned to 'train' or 'test' (about ``test_size`` test)."""
-    return split_blocks(spark, tables, seed, test_size).select(KEY, "split")
+    return split_blocks(spark, tables, seed, test_size, passes=1).select(KEY, "split")
 
 
 def context_sample(spark: SparkSession, tables: str, n: int = 100, seed=42,
                    by: str | None = None) -> DataFrame:
-    """The ``n`` train blocks smallest by seeded digest (per normalized group if ``by``)."""
-    split = split_blocks(spark, tables, seed)
+    """The ``n`` train blocks smallest by seeded digest (per normalized group if ``by``).
+
+    Without any train block the job fails."""
+    split = split_blocks(spark, tables, seed, also=[by] if by else [], passes=1)
     group = normalize_name(by) if by else None
-    sample = B.context_sample(split, KEY, n, seed, group)
-    return sample.select(KEY, *FEATURES, TARGET)
+    sample = written_once(B.context_sample(split, KEY, n, seed, group).select(KEY, *FEATURES, TARGET), "context")
+    if sample.isEmpty():
+        raise K.ContextError("there is no usable train block to draw a context from")
+    return sample
 
 
 def eval_head(spark: SparkSession, tables: str, n: int = 100, seed=42) -> DataFrame:
     """The first ``n`` test blocks in seeded order, ranked 1..n."""
-    head = B.eval_head(split_blocks(spark, tables, seed), KEY, n, seed)
+    head = B.eval_head(split_blocks(spark, tables, seed, passes=1), KEY, n, seed)
     return head.select(F.col("rank").cast("int"), KEY, *FEATURES, TARGET)
 
 
 def context_fit(spark: SparkSession, tables: str, n: int = 100, seed=42) -> DataFrame:
     """Per feature of the fitted context: size, mean and population deviation."""
-    ctx = B.context_sample(split_blocks(spark, tables, seed), KEY, n, seed)
+    ctx = B.context_sample(split_blocks(spark, tables, seed, passes=1), KEY, n, seed)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(FEATURES):
         aggs += [F.avg(f).alias(f"m{i}"), F.stddev_pop(f).alias(f"s{i}"),
@@ -153,7 +161,7 @@ def predict_per_task(spark: SparkSession, tables: str, n: int = 100, seed=42,
     with the scoring function and query rows are not shuffled; beyond it the
     scoring runs as a salted cogroup (see ``kernel.predict_by_task``).
     """
-    split = split_blocks(spark, tables, seed).withColumn("task", normalize_name("district"))
+    split = split_blocks(spark, tables, seed, also=["district"]).withColumn("task", normalize_name("district"))
     ctx = B.context_sample(split, KEY, n, seed, by="task")
     scored = K.predict_by_task(test_rows(split), ctx, "task", KEY, FEATURES, TARGET, h, seed,
                                max_rows=max_rows)
@@ -179,7 +187,7 @@ def holdout_metrics_full_split(spark: SparkSession, tables: str, n: int = 100, s
 def metrics_by_district(spark: SparkSession, tables: str, n: int = 100, seed=42,
                         h: float = 0.5) -> DataFrame:
     """Held-out RMSE, R^2 and bias of the global-context predictor per district."""
-    split = split_blocks(spark, tables, seed)
+    split = split_blocks(spark, tables, seed, also=["district"])
     model = global_model(split, n, seed, h)
     scored = K.predict(model, test_rows(split)).withColumn("district", normalize_name("district"))
     err = F.col(TARGET) - F.col("prediction")
@@ -203,7 +211,7 @@ def sampled_holdout_metrics(spark: SparkSession, tables: str, share: float = 0.1
 def error_quantiles_approx(spark: SparkSession, tables: str, n: int = 100, seed=42,
                            h: float = 0.5) -> DataFrame:
     """Approximate median and 90th percentile of absolute held-out error per district."""
-    split = split_blocks(spark, tables, seed)
+    split = split_blocks(spark, tables, seed, also=["district"])
     model = global_model(split, n, seed, h)
     scored = K.predict(model, test_rows(split)).select(
         normalize_name("district").alias("district"),
@@ -302,13 +310,15 @@ def k_fold_evaluation(spark: SparkSession, tables: str, k: int = 5, n: int = 100
     within the union of each other fold's own ``n`` smallest, so one per-fold
     top-n (k * n rows) yields every context.
     """
-    blocks = B.usable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
+    blocks = written_once(B.usable_blocks(B.current_blocks(
+        read_table(spark, tables, "housing_blocks"), KEY, [*FEATURES, TARGET])), "usable-blocks")
     fold = (F.conv(F.substring(seeded_digest(seed, "fold", F.col(KEY)), 1, 8), 16, 10)
             .cast("bigint") % F.lit(k)).cast("int")
     folded = blocks.withColumn("fold", fold)
     tops = B.smallest_by_digest(folded, KEY, n, seed, "context", by="fold").withColumn(
         "_order", seeded_digest(seed, "context", F.col(KEY)))
-    rows = K.collect_context(tops, FEATURES, TARGET, KEY, seed=seed, extra=["fold", "_order"])
+    rows = K.collect_context(tops, FEATURES, TARGET, KEY, seed=seed, extra=["fold", "_order"],
+                             max_rows=k * K.MAX_CONTEXT_ROWS)
     models = {}
     for f in range(k):
         others = rows[rows["fold"] != f].sort_values(["_order", "_key"], kind="stable").head(n)
@@ -330,17 +340,16 @@ def split_seed_stability(spark: SparkSession, tables: str, seeds=tuple(range(1,
     seed's context is a per-seed top-n, and every seed's test rows are scored
     by that seed's model.
     """
-    blocks = B.usable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
+    blocks = written_once(B.usable_blocks(B.current_blocks(
+        read_table(spark, tables, "housing_blocks"), KEY, [*FEATURES, TARGET])), "usable-blocks")
     seed_col = F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
     paired = blocks.select("*", seed_col)
     paired = paired.withColumn(
         "split", F.when(unit_interval(seeded_digest(F.col("seed"), "split", F.col(KEY))) < F.lit(test_size),
                         "test").otherwise("train"))
-    train = paired.where(F.col("split") == "train").withColumn(
-        "_digest", seeded_digest(F.col("seed"), "context", F.col(KEY)))
-    w = Window.partitionBy("seed").orderBy("_digest", KEY)
-    ctx = train.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    rows = K.collect_context(ctx, FEATURES, TARGET, KEY, extra=["seed"])
+    ctx = B.smallest_by_digest(paired.where(F.col("split") == "train"), KEY, n, F.col("seed"), "context", by="seed")
+    rows = K.collect_context(ctx, FEATURES, TARGET, KEY, extra=["seed"],
+                             max_rows=len(seeds) * K.MAX_CONTEXT_ROWS)
     models = _per_task_models(rows, "seed", FEATURES, h)
     scored = paired.where(F.col("split") == "test").withColumn(
         "prediction", K.per_task_column(models, "seed", *FEATURES))
@@ -364,7 +373,7 @@ def per_task_lift(spark: SparkSession, tables: str, n: int = 100, seed=42, h: fl
                   min_train: int = 100) -> DataFrame:
     """RMSE of per-district contexts against one shared context of the same size,
     over test blocks of districts with at least ``min_train`` train blocks."""
-    split = split_blocks(spark, tables, seed).withColumn("task", normalize_name("district"))
+    split = split_blocks(spark, tables, seed, also=["district"]).withColumn("task", normalize_name("district"))
     counts = (split.where((F.col("split") == "train") & F.col("task").isNotNull())
               .groupBy("task").agg(F.count(F.lit(1)).alias("n_train"))
               .where(F.col("n_train") >= min_train))

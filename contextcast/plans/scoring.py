@@ -64,7 +64,7 @@ def score_blocks(model: K.KernelModel, rows: DataFrame) -> DataFrame:
 def batch_score(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
                 table: SnapshotTable) -> DataFrame:
     """Score every current block with ``model`` and replace ``table`` with the result."""
-    current = B.current_blocks(blocks)
+    current = B.current_blocks(blocks, "block_id", model.features)
     scored = score_blocks(model, current).select(
         "block_id", F.lit(model.meta["model"]).alias("model"),
         F.lit(model.meta["version"]).cast("int").alias("version"), "prediction",
@@ -100,7 +100,7 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
     keep = B.latest_per_key(
         mine.where((F.col("version") == F.lit(version)) & F.col("prediction").isNotNull()),
         ["block_id"], ["scored_at", "prediction"])
-    scorable = B.scorable_blocks(B.current_blocks(blocks), model.features)
+    scorable = B.scorable_blocks(B.current_blocks(blocks, "block_id", model.features), model.features)
     todo = scorable.join(keep.select("block_id"), "block_id", "left_anti")
     fresh = K.predict(model, todo).select(
         "block_id", F.lit(name).alias("model"), F.lit(version).cast("int").alias("version"),
@@ -160,7 +160,7 @@ def rescore_stale(spark: SparkSession, tables: str, model: str = MODEL) -> DataF
     """Blocks whose prediction must be made ('missing') or redone ('outdated')
     for the model's latest version."""
     version = _model_version(spark, tables, model)
-    scorable = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
+    scorable = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", FEATURES))
     status = _block_status(spark, tables, model, version)
     joined = scorable.select("block_id").join(status, "block_id", "left")
     reason = F.when(F.col("n_rows").isNull(), "missing").otherwise("outdated")
@@ -172,7 +172,7 @@ def row_reconciliation(spark: SparkSession, tables: str, model: str = MODEL) ->
     """Inputs against predictions of the latest version: every scorable block
     should have exactly one prediction and no prediction should be orphaned."""
     version = _model_version(spark, tables, model)
-    inputs = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks"))) \
+    inputs = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", FEATURES)) \
         .select("block_id", F.lit(True).alias("_input"))
     outs = (read_table(spark, tables, "predictions")
             .where((F.col("model") == F.lit(model)) & (F.col("version") == F.lit(version)))
@@ -197,7 +197,7 @@ def _latest_predictions(preds: DataFrame, keys) -> DataFrame:
 
 
 def _current_labels(spark: SparkSession, tables: str) -> DataFrame:
-    return B.current_blocks(read_table(spark, tables, "housing_blocks")).select(
+    return B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", [TARGET]).select(
         "block_id", F.col(TARGET).alias("label"), F.lit(True).alias("matched"))
 
 
@@ -255,7 +255,7 @@ def stale_prediction_summary(spark: SparkSession, tables: str) -> DataFrame:
     latest version, and orphaned predictions."""
     latest = latest_versions(read_table(spark, tables, "model_versions")).select(
         "model", F.col("version").alias("latest"))
-    all_blocks = B.current_blocks(read_table(spark, tables, "housing_blocks")).select(
+    all_blocks = B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", FEATURES).select(
         "block_id", all_valid(FEATURES).alias("scorable"))
     n_scorable = all_blocks.agg(F.count_if("scorable").alias("n")).collect()[0]["n"]
     preds = read_table(spark, tables, "predictions").join(broadcast_if_small(latest), "model")

@@ -38,7 +38,7 @@ def test_error_quantiles_within_rank_error(spark, sf001):
     got = evaluation.error_quantiles_approx(spark, sf001).collect()
     df = duck(sf001, evaluation.KERNEL_REGRESSION_SCORING_SQL)
     per = {}
-    split = evaluation.split_blocks(spark, sf001).select(
+    split = evaluation.split_blocks(spark, sf001, also=["district"]).select(
         "block_id", F.regexp_replace(F.lower(F.trim("district")), " ", "_").alias("district")).toPandas()
     merged = df.merge(split, on="block_id")
     merged["err"] = (merged.prediction - merged.MedHouseVal).abs()
@@ -138,12 +138,17 @@ def test_sql_function_is_case_insensitive_and_values_equal_table_rows(spark, sf0
 
 def test_release_chain_resumes_after_a_stop(spark, sf0001, scratch):
     state = f"{scratch}/chain"
-    first = release.run_chain(spark, sf0001, state, stop_after=2)
+    first = release.run_chain(spark, sf0001, state, release.CHAIN[:2])
     assert [r["step"] for r in first.orderBy("position").collect()] == release.CHAIN[:2]
     done = release.run_chain(spark, sf0001, state)
     steps = [r["step"] for r in done.orderBy("position").collect()]
     assert steps == release.CHAIN
     assert done.count() == len(release.CHAIN)
+    # The function serves the version that the chain registered.
+    new = int(done.where("position = 1").first()["detail"].split(" v")[1].split()[0])
+    exported = read_table(spark, sf0001, "model_versions").where("model = 'house_value_icl'").collect()
+    assert new == max(int(r["version"]) for r in exported) + 1
+    assert f"version {new}," in release.describe_function(spark, release.FUNCTION)
 
 
 def test_nearest_rows_scoring_is_close_to_the_full_context(spark, sf001):
