@@ -33,6 +33,8 @@ LABELLED_ROWS = 20_000
 TOXIC_WORDS, ORDINARY_WORDS = 100, 1000
 #: Distinct words whose savings a worker remembers before it starts anew.
 REMEMBERED = 400_000
+#: Ordinary texts in which the ordinary dictionary's words are looked for before they are counted in all.
+FIRST_TEXTS = 500
 #: Savings, as a share of the window, that calibration chooses from.
 CUTOFFS = np.arange(0.3, 0.7, 0.05)
 
@@ -40,8 +42,8 @@ CUTOFFS = np.arange(0.3, 0.7, 0.05)
 SPELLED = [bytes([b, b * 167 + 13 & 255]) for b in range(256)]
 
 
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def lowered(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass").lower()
 
 
 def spelled(word: bytes) -> bytes:
@@ -71,31 +73,31 @@ class CompressionClassifier:
                 trained.precompute_compress(compression_params=settings)
             self.packers.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings))
 
-    def window_savings(self, words: list[bytes]) -> list[float]:
+    def _saved(self, word: bytes) -> float:
+        toxic, ordinary = self.packers
+        window = spelled(word)
+        short = len(toxic.compress(window))
+        # A window that the toxic dictionary does not shorten is never a hit.
+        return 0.0 if short >= len(window) else (len(ordinary.compress(window)) - short) / len(window)
+
+    def window_savings(self, text: bytes) -> np.ndarray:
         """For each word, how much shorter the toxic dictionary makes it than the ordinary one."""
         if self.packers is None:
             self._open()
-        toxic, ordinary = self.packers
-        out = []
+        if len(self.savings) > REMEMBERED:
+            self.savings.clear()
+        words, known = text.split(), self.savings
         for word in words:
-            saved = self.savings.get(word)
-            if saved is None:
-                window = spelled(word)
-                short = len(toxic.compress(window))
-                # Without a gain on the plain window there is none on the ordinary dictionary's.
-                saved = 0.0 if short >= len(window) else (len(ordinary.compress(window)) - short) / len(window)
-                if len(self.savings) >= REMEMBERED:
-                    self.savings.clear()
-                self.savings[word] = saved
-            out.append(saved)
-        return out
-
-    def features(self, savings: list[float], cutoff: float) -> list[float]:
-        hits = sum(s >= cutoff for s in savings)
+            if word not in known:
+                known[word] = self._saved(word)
+        return np.fromiter(map(known.__getitem__, words), np.float32, len(words))
+
+    def features(self, savings: np.ndarray, cutoff: float) -> list[float]:
+        hits = int((savings >= cutoff).sum())
         return [math.log1p(hits), math.log1p(100 * hits / (len(savings) + 10))]
 
     def score(self, text: str | None) -> float:
-        x = (np.array(self.features(self.window_savings(split_words(text)), self.cutoff)) - self.centre) / self.scale
+        x = (np.array(self.features(self.window_savings(lowered(text)), self.cutoff)) - self.centre) / self.scale
         return float(1 / (1 + np.exp(-(self.weights[0] + x @ self.weights[1:]))))
 
 
@@ -118,22 +120,25 @@ def train(labelled: list[tuple[str | None, int]]) -> CompressionClassifier:
     texts of both kinds every text gets the share of toxic ones as its score, 0
     if there are no labels.
     """
-    texts = [(split_words(t), y) for t, y in labelled]
+    texts = [(lowered(t), y) for t, y in labelled]
     teach, check = [x for i, x in enumerate(texts) if i % 3], texts[::3]
-    counts = [Counter(w for words, y in teach if y == label for w in set(words)) for label in (0, 1)]
-    n = [max(1, sum(y == label for _, y in teach)) for label in (0, 1)]
-    lift = {w: (c + 0.5) / (n[1] + 1) / ((counts[0][w] + 0.5) / (n[0] + 1)) for w, c in counts[1].items()}
-    least = max(3, n[1] // 100)
-    telling = sorted((w for w, c in counts[1].items() if c >= least and lift[w] >= 6 and len(w) > 3),
-                     key=lambda w: (counts[1][w] * math.log(lift[w]), w))
-    common = sorted((w for w, c in counts[0].items() if lift.get(w, 0) < 1.5), key=lambda w: (counts[0][w], w))
+    toxic, ordinary = ([t for t, y in teach if y == label] for label in (1, 0))
+    # Most words of a corpus are rare. Only those that can enter a dictionary are counted in all texts.
+    least = max(3, len(toxic) // 100)
+    said = {w: c for w, c in Counter(w for t in toxic for w in set(t.split())).items() if c >= least}
+    early = Counter(w for t in ordinary[:FIRST_TEXTS] for w in set(t.split()))
+    watched = set(said) | {w for w, c in early.items() if c > 1}
+    usual = Counter(w for t in ordinary for w in watched.intersection(t.split()))
+    lift = {w: (c + 0.5) / (len(toxic) + 1) / ((usual[w] + 0.5) / (len(ordinary) + 1)) for w, c in said.items()}
+    telling = sorted((w for w in said if lift[w] >= 6 and len(w) > 3), key=lambda w: (said[w] * math.log(lift[w]), w))
+    common = sorted((w for w in usual if lift.get(w, 0) < 1.5), key=lambda w: (usual[w], w))
     model = CompressionClassifier(telling[-TOXIC_WORDS:], common[-ORDINARY_WORDS:])
     y = np.array([label for _, label in check], float)
     if not len(y) or y.min() == y.max():
         share = (sum(label for _, label in texts) + 1e-3) / (len(texts) + 1)
         model.weights = np.array([math.log(share / (1 - share)) if share < 1 else 30.0, 0, 0])
         return model
-    savings, best = [model.window_savings(words) for words, _ in check], math.inf
+    savings, best = [model.window_savings(text) for text, _ in check], math.inf
     for cutoff in CUTOFFS:
         x = np.array([model.features(s, cutoff) for s in savings])
         centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
