@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextcast.llm.common import read
+from contextcast.llm.common import read, stored
+from contextcast.operators.sizing import broadcast_if_small
 from contextcast.session import run_folder, ship_package
 
 #: An archive is closed once it holds so many bytes.
@@ -55,7 +56,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         payload.alias("payload"), base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     shared = rows.where(F.col("bytes") >= revisit_bytes).groupBy("digest").agg(
         F.max("id").alias("stored"), F.count("*").alias("times")).where("times > 1 and stored is not null").drop("times")
-    rows = rows.join(shared, "digest", "left")
+    # Few payloads repeat in most crawls. Then the pages stay where they are.
+    rows = rows.join(broadcast_if_small(stored(shared, "shared_payloads")), "digest", "left")
     revisit = F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("id"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("payload")))
