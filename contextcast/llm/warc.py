@@ -100,6 +100,20 @@ def records(lines: Iterator[bytes]) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
+def members(archive: bytes) -> Iterator[bytes]:
+    """The inflated gzip members of ``archive``, one after another."""
+    data, at = memoryview(archive), 0
+    while at < len(data):
+        stream, parts = zlib.decompressobj(31), []
+        while not stream.eof:
+            piece = data[at:at + 4096]
+            if not len(piece):
+                raise ValueError("the archive ends inside a member")
+            parts.append(stream.decompress(piece))
+            at += len(piece) - len(stream.unused_data)
+        yield b"".join(parts)
+
+
 def normalise(source: str, target: str, spark: SparkSession, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Rewrite the archives in ``source`` with a gzip member per record and an index per archive.
 
@@ -133,7 +147,7 @@ def normalise(source: str, target: str, spark: SparkSession, archive_bytes: int
 
 
 def read_records(folder: str, spark: SparkSession) -> DataFrame:
-    """Every record of the normalised archives in ``folder``, each inflated at its indexed offset.
+    """Every record of the normalised archives in ``folder``, member by member.
 
     Gives ``record_id``, ``refers_to``, ``record_type``, ``url``, ``payload``,
     ``payload_bytes`` and ``payload_digest``; for a revisit the payload is null and
@@ -146,10 +160,9 @@ def read_records(folder: str, spark: SparkSession) -> DataFrame:
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for content, spots in zip(frame["content"], frame["spots"]):
-                data, out, held = memoryview(content), [], 0
-                for spot in spots:
-                    record = zlib.decompressobj(31).decompress(data[spot["offset"]:spot["offset"] + spot["length"]])
+            for content in frame["content"]:
+                out, held = [], 0
+                for record in filter(None, members(content)):
                     fields, block = headers(record)
                     digest, size = fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["payload-length"])
                     payload = None
@@ -165,14 +178,8 @@ def read_records(folder: str, spark: SparkSession) -> DataFrame:
                         out, held = [], 0
                 yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
-    index = spark.read.option("lineSep", "\0").option("pathGlobFilter", "*.txt").text(f"{folder}/name=*.index")
-    entry = F.from_json("value", "record string, offset long, length long")
-    stem = lambda path: F.regexp_extract(path, r"name=([0-9-]+)\.", 1)
-    spots = index.select(stem(F.input_file_name()).alias("archive"), entry.alias("e")).where("e.length is not null").groupBy("archive").agg(
-        F.sort_array(F.collect_list(F.struct("e.offset", "e.length"))).alias("spots"))
-    archives = spark.read.format("binaryFile").load(f"{folder}/name=*.warc.gz").select(
-        stem(F.col("path")).alias("archive"), "content")
-    return archives.join(spots, "archive").select("content", "spots").mapInPandas(unpack, schema)
+    archives = spark.read.format("binaryFile").load(f"{folder}/name=*.warc.gz")
+    return archives.select("content").mapInPandas(unpack, schema)
 
 
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
