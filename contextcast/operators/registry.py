@@ -50,7 +50,6 @@ def signature_inputs(col) -> "F.Column":
     return F.transform(parsed["inputs"], lambda x: x["name"])
 
 
-
 def inferred_signature(rows: DataFrame, features, target: str = TARGET) -> str:
     """Signature JSON with the types that the features and the target have in ``rows``."""
     kind = lambda c: rows.schema[c].dataType.simpleString()
