@@ -14,7 +14,7 @@ from contextcast.plans import sql_parts as S
 from contextcast.session import run_folder
 from contextcast.sources.store import SnapshotTable
 from contextcast.sources.tables import labeled_scan as scan_files
-from contextcast.sources.tables import read_table, schema_of, table_path
+from contextcast.sources.tables import check_columns_of_files, read_table, schema_of, table_path
 
 CURATED_SCHEMA = T.StructType(
     schema_of("housing_blocks").fields
@@ -89,10 +89,12 @@ def signature_check(spark: SparkSession, tables: str, model: str = "house_value_
         F.from_json("s", "struct<inputs: array<struct<name: string, type: string>>>")["inputs"]
         .alias("inputs")).collect()[0]["inputs"]
     inputs = [r["name"] for r in parsed]
-    # The stored schema, not the declared one: a column the files lack must
-    # fail the job instead of reading as nulls.
-    stored = spark.read.parquet(table_path(tables, "housing_blocks"))
-    return conform_to_signature(stored, inputs)
+    # The stored schema, not the declared one: a column that the files, or only some
+    # of them, lack must fail the job instead of reading as nulls.
+    path = table_path(tables, "housing_blocks")
+    checked = conform_to_signature(spark.read.parquet(path), inputs)
+    check_columns_of_files(spark, path, inputs)
+    return checked
 
 
 # ---- curation -------------------------------------------------------------------------------

@@ -7,6 +7,10 @@ filters and column pruning into the scan.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,8 +76,9 @@ def check_stored_schema(spark: SparkSession, path: str, expected: T.StructType)
     """Fail when any file under ``path`` disagrees with ``expected``.
 
     ``mergeSchema`` makes Spark read every file footer (in a distributed job
-    when there are many files), so a single odd file is caught; a missing,
-    extra or retyped column raises instead of being read as nulls or guessed.
+    when there are many files) and finds an extra or retyped column in any of
+    them. It hides a column that only some files lack, so those are looked for
+    file by file.
     """
     stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     want = {f.name: f.dataType for f in expected.fields}
@@ -89,6 +94,35 @@ def check_stored_schema(spark: SparkSession, path: str, expected: T.StructType)
             problems.append(f"unexpected column {col}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    check_columns_of_files(spark, path, list(want))
+
+
+def footer_columns(file: str) -> list[str]:
+    """Column names in the footer of one Parquet file, given by the path that Spark shows."""
+    if file.startswith("file:"):
+        return pyarrow.parquet.read_schema("/" + file.removeprefix("file:").lstrip("/")).names
+    store, inner = pyarrow.fs.FileSystem.from_uri(quote(file, safe=":/@"))
+    return pyarrow.parquet.read_schema(inner, filesystem=store).names
+
+
+def check_columns_of_files(spark: SparkSession, path: str, columns) -> None:
+    """Fail when a Parquet file under ``path`` lacks one of ``columns``, in any letter case.
+
+    The executors read the footers, and only the first few findings come back. The
+    store must be one that Arrow can open: local or shared folders, HDFS, S3, GCS, Azure.
+    """
+    wanted = {c.lower(): c for c in columns}
+
+    def lacking(batches):
+        for batch in batches:
+            have = batch["path"].map(lambda file: {c.lower() for c in footer_columns(file)})
+            batch["absent"] = [", ".join(c for low, c in wanted.items() if low not in names) for names in have]
+            yield batch[batch["absent"] != ""]
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    found = files.mapInPandas(lacking, "path string, absent string").limit(5).collect()
+    if found:
+        raise SchemaMismatch("; ".join(f"{r['path']}: missing column {r['absent']}" for r in found))
 
 
 def labeled_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

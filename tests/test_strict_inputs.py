@@ -13,10 +13,10 @@ from contextcast.functions.parsing import argument_object, payload_records, resp
 from contextcast.operators import kernel as K
 from contextcast.operators.blocks import current_blocks
 from contextcast.operators.registry import RegistryError, inferred_signature, pinned_models
-from contextcast.plans import evaluation
+from contextcast.plans import evaluation, quality
 from contextcast.sources.inline import inline_values
 from contextcast.sources.store import ModelStore
-from contextcast.sources.tables import read_table
+from contextcast.sources.tables import SchemaMismatch, read_table
 from contextcast.streaming.jobs import score_requests_batch
 
 
@@ -101,3 +101,15 @@ def test_unused_columns_are_not_read(spark, sf0001):
     assert "observed_at" not in scanned(evaluation.train_test_split(spark, sf0001))
     blocks = read_table(spark, sf0001, "housing_blocks")
     assert "MedInc" not in scanned(current_blocks(blocks, "block_id", ["MedHouseVal"]))
+
+
+def test_one_file_without_a_column_fails(spark, sf0001, scratch):
+    blocks = read_table(spark, sf0001, "housing_blocks")
+    path = f"{scratch}/housing_blocks.parquet"
+    read_table(spark, sf0001, "model_versions").write.parquet(f"{scratch}/model_versions.parquet")
+    blocks.repartition(3).write.parquet(path)
+    assert quality.labeled_scan(spark, scratch).count() == quality.signature_check(spark, scratch).count() == blocks.count()
+    blocks.drop("Population").limit(5).write.mode("append").parquet(path)
+    for job in (quality.labeled_scan, quality.signature_check):
+        with pytest.raises((SchemaMismatch, quality.MissingColumn), match="Population"):
+            job(spark, scratch)
