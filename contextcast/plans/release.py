@@ -151,7 +151,6 @@ def run_chain(spark: SparkSession, tables: str, state: str, chain=tuple(CHAIN))
     if "evaluate_and_register" not in done and store.versions().limit(1).count() == 0:
         store.import_registry(read_table(spark, tables, "model_versions"),
                               read_table(spark, tables, "version_contexts"))
-    preds = SnapshotTable(spark, f"{state}/predictions", S.PREDICTIONS_SCHEMA, partition_by="model")
 
     def step_eval():
         out = R.evaluate_and_register(spark, read_table(spark, tables, "housing_blocks"), store)
@@ -161,8 +160,7 @@ def run_chain(spark: SparkSession, tables: str, state: str, chain=tuple(CHAIN))
         return pinned_model(store.versions(), store.contexts(), MODEL)
 
     def step_deploy():
-        if not preds.exists():
-            preds.replace(read_table(spark, tables, "predictions"))
+        preds = S.seeded_predictions(spark, tables, f"{state}/predictions")
         n = S.deploy_latest(spark, read_table(spark, tables, "housing_blocks"), latest_model(), preds)
         return f"scored {n} blocks"
 

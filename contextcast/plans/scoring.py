@@ -24,7 +24,7 @@ from contextcast.operators.sizing import broadcast_if_small
 from contextcast.plans import sql_parts as S
 from contextcast.session import run_folder
 from contextcast.sources.store import SnapshotTable
-from contextcast.sources.tables import read_table
+from contextcast.sources.tables import read_table, table_path
 
 MODEL = "house_value_icl"
 
@@ -89,7 +89,7 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
     """Bring ``table``'s rows of the model to ``model``'s version.
 
     Blocks already holding a non-null prediction on the version keep it (their
-    latest-scored row on it); every other scorable block is scored now. Rows of
+    latest-scored row on it); every other scorable block is scored now. Files of
     other models are untouched. Returns the number of blocks scored, so a
     second run returns 0.
     """
@@ -107,7 +107,6 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
         "prediction", F.lit(_now()).alias("scored_at"))
     kept = keep.join(scorable.select("block_id"), "block_id", "left_semi").select(
         *[f.name for f in PREDICTIONS_SCHEMA.fields])
-    others = existing.where(F.col("model") != F.lit(name))
     staged_path = f"{table.root}/_staged-{version}-{_now().strftime('%Y%m%d%H%M%S%f')}"
     # The new rows are written once (cutting lineage back to the old snapshot),
     # counted, and then published as the table's next snapshot.
@@ -117,15 +116,16 @@ def deploy_latest(spark: SparkSession, blocks: DataFrame, model: K.KernelModel,
     if n_scored == 0 and mine.count() == kept.count():
         # Every stored row of the model is a kept current row: nothing to publish.
         return 0
-    table.replace(others.unionByName(kept).unionByName(staged))
+    table.replace(kept.unionByName(staged), part=name)
     return n_scored
 
 
 def seeded_predictions(spark: SparkSession, tables: str, root: str | None = None) -> SnapshotTable:
+    """The predictions table at ``root``, at first the stored ``predictions`` where they lie."""
     table = SnapshotTable(spark, root or run_folder(spark, "predictions"), PREDICTIONS_SCHEMA,
                           partition_by="model")
     if not table.exists():
-        table.replace(read_table(spark, tables, "predictions"))
+        table.adopt(table_path(tables, "predictions"))
     return table
 
 

@@ -10,9 +10,10 @@ an executor mid-write (a failed write leaves no committed files).
   only context rows whose save finished are read, so a save that was interrupted
   and repeated leaves no rows behind. Versions are immutable integers from 1 and
   each model has one writer.
-* ``SnapshotTable`` gives a table atomic replacement: each write creates a new
-  snapshot folder and then appends one row to the table's snapshot log;
-  readers take the newest logged snapshot. A crashed write is never visible.
+* ``SnapshotTable`` gives a table, or one part of it, atomic replacement: each
+  write creates a new snapshot folder and then appends one row to the table's
+  snapshot log; readers take the newest logged snapshot and the parts replaced
+  since. A crashed write is never visible.
 * ``MergeOnReadTable`` takes keyed upserts as appended deltas (O(batch) each)
   and merges them when read, compacting every few deltas into a new base.
 """
@@ -194,13 +195,14 @@ def load_version(versions: DataFrame, contexts: DataFrame, model: str, version:
 
 
 class SnapshotTable:
-    """A table replaced atomically: snapshot folders plus an append-only log,
-    optionally partitioned by one column."""
+    """A table replaced atomically, whole or by the rows of one value of
+    ``partition_by``: snapshot folders plus an append-only log."""
 
     LOG_SCHEMA = T.StructType([
         T.StructField("snapshot", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("part", T.StringType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
@@ -214,39 +216,59 @@ class SnapshotTable:
     def log_path(self) -> str:
         return f"{self.root}/_snapshots"
 
-    def _latest(self):
-        rows = (read_or_empty(self.spark, self.log_path, self.LOG_SCHEMA)
-                .orderBy(F.col("snapshot").desc()).limit(1).collect())
-        return rows[0] if rows else None
+    def _live(self) -> tuple:
+        """The newest whole snapshot, and per replaced part its newest snapshot since."""
+        log = read_or_empty(self.spark, self.log_path, self.LOG_SCHEMA)
+        newest = log.groupBy("part").agg(F.max_by("path", "snapshot").alias("path"),
+                                         F.max("snapshot").alias("snapshot")).collect()
+        whole = next((r for r in newest if r["part"] is None), None)
+        return whole, [r for r in newest if r["part"] is not None and r["snapshot"] > whole["snapshot"]]
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._live()[0] is not None
 
     def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+        whole, parts = self._live()
+        if whole is None:
             return self.spark.createDataFrame([], self.schema)
-        # Partition columns come back last from a partitioned folder: keep schema order.
-        return self.spark.read.schema(self.schema).parquet(latest["path"]).select(
-            *self.schema.fieldNames())
+
+        def rows(path):
+            # Partition columns come back last from a partitioned folder: keep schema order.
+            return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+
+        out = rows(whole["path"])
+        if parts:
+            out = out.where(~F.coalesce(F.col(self.partition_by).isin([p["part"] for p in parts]), F.lit(False)))
+        for p in parts:
+            out = out.unionByName(rows(p["path"]))
+        return out
 
     def create_if_absent(self) -> "SnapshotTable":
         if not self.exists():
             self.replace(self.spark.createDataFrame([], self.schema))
         return self
 
-    def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the new content; visible only once fully committed."""
-        latest = self._latest()
-        snapshot = 1 if latest is None else int(latest["snapshot"]) + 1
-        path = f"{self.root}/snapshot-{snapshot:06d}-{uuid.uuid4().hex[:8]}"
+    def adopt(self, path: str) -> int:
+        """Take the Parquet files at ``path`` as the table's content, where they are.
+        They are read, never changed."""
+        return self._log(path)
+
+    def replace(self, df: DataFrame, part: str | None = None) -> int:
+        """Write ``df`` as the new content, or as the new rows of ``part`` (a value of
+        ``partition_by``, which all of ``df`` has); visible only once fully committed."""
+        path = f"{self.root}/snapshot-{uuid.uuid4().hex}"
         writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write
-        if self.partition_by:
+        if self.partition_by and part is None:
             # Readers filtering on the partition column read only its folders.
             writer = writer.partitionBy(self.partition_by)
         writer.mode("errorifexists").parquet(path)
-        log = [(snapshot, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(log, self.LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        return self._log(path, part)
+
+    def _log(self, path: str, part: str | None = None) -> int:
+        whole, parts = self._live()
+        snapshot = 1 + max([r["snapshot"] for r in [whole, *parts] if r], default=0)
+        log = [(snapshot, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), part)]
+        self.spark.createDataFrame(log, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return snapshot
 
 

@@ -57,6 +57,13 @@ def test_deploy_second_run_scores_nothing(spark, sf0001, scratch):
     assert (preds >= lo - 1e-9).all() and (preds <= hi + 1e-9).all()
 
 
+def test_deployment_leaves_files_of_other_models(spark, sf0001, scratch):
+    table = scoring.seeded_predictions(spark, sf0001, f"{scratch}/preds")
+    scoring.deploy_latest(spark, read_table(spark, sf0001, "housing_blocks"), scoring.registry_model(spark, sf0001), table)
+    written = spark.read.parquet(f"{scratch}/preds/snapshot-*").select("model").distinct().collect()
+    assert [r["model"] for r in written] == ["house_value_icl"]
+
+
 def test_rescore_stale_is_empty_after_deploy(spark, sf0001, scratch):
     stale = scoring.rescore_stale(spark, sf0001).count()
     assert stale > 0
