@@ -38,28 +38,38 @@ class NearestIndex:
         active = self.model.std > 0
         return (X[:, active] - self.model.mean[active]) / self.model.std[active]
 
-    def predict(self, Q: np.ndarray, block: int = 512) -> np.ndarray:
-        Zc = self._standardize(self.model.X)
-        out = np.empty(Q.shape[0])
-        scale = 1.0 / (2.0 * self.model.h ** 2)
-        for start in range(0, Q.shape[0], block):
-            Zq = self._standardize(Q[start:start + block])
-            to_centroids = ((Zq[:, None, :] - self.centroids[None, :, :]) ** 2).sum(axis=2)
-            probes = np.argsort(to_centroids, axis=1, kind="stable")[:, :self.n_probe]
-            cand = [np.concatenate([self.lists[c] for c in row]) for row in probes]
-            width = max(len(c) for c in cand)
-            idx = np.full((len(cand), width), -1, dtype=np.int64)
-            for i, c in enumerate(cand):
-                idx[i, :len(c)] = c
-            diff = Zq[:, None, :] - Zc[np.maximum(idx, 0)]
-            D = np.where(idx >= 0, (diff * diff).sum(axis=2), np.inf)
-            k = min(self.k, width)
-            top = np.argpartition(D, k - 1, axis=1)[:, :k] if k < width else np.argsort(D, axis=1)
-            Dk = np.take_along_axis(D, top, axis=1)
-            W = np.where(np.isfinite(Dk), np.exp(-(Dk - Dk.min(axis=1, keepdims=True)) * scale), 0.0)
-            y = self.model.y[np.take_along_axis(idx, top, axis=1).clip(min=0)]
-            out[start:start + block] = (W * y).sum(axis=1) / W.sum(axis=1)
-        return out
+    def predict(self, Q: np.ndarray) -> np.ndarray:
+        """Kernel-weighted mean over each query's nearest indexed rows. Lists are
+        visited one at a time, with all queries that probe them."""
+        Zq, Zc = self._standardize(Q), self._standardize(self.model.X)
+        near = nearest_centroids(Zq, self.centroids, self.n_probe)
+        best = np.full((len(Q), self.k), np.inf)
+        target = np.zeros((len(Q), self.k))
+        for c, members in enumerate(self.lists):
+            asking = np.flatnonzero((near == c).any(axis=1))
+            if not len(asking) or not len(members):
+                continue
+            D = np.hstack([best[asking], squared_distances(Zq[asking], Zc[members])])
+            y = np.hstack([target[asking], np.broadcast_to(self.model.y[members], (len(asking), len(members)))])
+            top = np.argpartition(D, self.k - 1, axis=1)[:, :self.k]
+            best[asking] = np.take_along_axis(D, top, axis=1)
+            target[asking] = np.take_along_axis(y, top, axis=1)
+        W = np.exp((best.min(axis=1, keepdims=True) - best) / (2.0 * self.model.h ** 2))
+        return (W * target).sum(axis=1) / W.sum(axis=1)
+
+
+def squared_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of ``A`` to all rows of ``B``, feature by feature."""
+    D = np.zeros((len(A), len(B)))
+    for a, b in zip(A.T, B.T):
+        D += (a[:, None] - b[None, :]) ** 2
+    return D
+
+
+def nearest_centroids(Z: np.ndarray, centroids: np.ndarray, n: int, block: int = 4096) -> np.ndarray:
+    """The ``n`` nearest centroids of each row, ``block`` rows at a time."""
+    return np.vstack([np.argsort(squared_distances(Z[i:i + block], centroids), axis=1, kind="stable")[:, :n]
+                      for i in range(0, max(len(Z), 1), block)])
 
 
 def build_index(model: KernelModel, k: int = 32, n_probe: int = 4, n_lists: int | None = None,
@@ -73,12 +83,12 @@ def build_index(model: KernelModel, k: int = 32, n_probe: int = 4, n_lists: int
     start = np.linspace(0, n - 1, n_lists).round().astype(int)
     centroids = Z[start].copy()
     for _ in range(rounds):
-        assign = ((Z[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        assign = nearest_centroids(Z, centroids, 1)[:, 0]
         for c in range(n_lists):
             members = Z[assign == c]
             if len(members):
                 centroids[c] = members.mean(axis=0)
-    assign = ((Z[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assign = nearest_centroids(Z, centroids, 1)[:, 0]
     lists = [np.nonzero(assign == c)[0] for c in range(n_lists)]
     return NearestIndex(model, centroids, lists, int(k), int(min(n_probe, n_lists)))
 

@@ -23,17 +23,14 @@ MODEL = "house_value_icl"
 def nearest_context_scoring_approx(spark: SparkSession, tables: str, model: str = MODEL,
                                    k: int = 32, n_probe: int = 4) -> DataFrame:
     """Every current block scored by the latest version from only its nearest
-    context rows, found through an inverted-file index (see
-    ``operators.nearest``), with the full-context prediction beside it so the
-    approximation can be checked."""
+    context rows, found through an inverted-file index (see ``operators.nearest``).
+    Null for blocks with an unusable feature."""
     m = registry_model(spark, tables, model)
     whole = K.KernelModel(m.features, m.ids, m.X, m.y, m.mean, m.std,
                           np.ones((1, m.n), dtype=bool), m.h, meta=m.meta)
     index = build_index(whole, k=k, n_probe=n_probe)
-    current = B.current_blocks(read_table(spark, tables, "housing_blocks"))
-    return current.select(
-        "block_id", nearest_predict_column(index, *m.features).alias("prediction"),
-        K.predict_column(whole, *m.features).alias("prediction_full"))
+    current = B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", m.features)
+    return current.select("block_id", nearest_predict_column(index, *m.features).alias("prediction"))
 
 
 def scoring_throughput_benchmark(spark: SparkSession, tables: str,

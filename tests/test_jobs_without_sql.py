@@ -152,8 +152,9 @@ def test_release_chain_resumes_after_a_stop(spark, sf0001, scratch):
 
 
 def test_nearest_rows_scoring_is_close_to_the_full_context(spark, sf001):
-    out = approx.nearest_context_scoring_approx(spark, sf001).toPandas().dropna()
-    diff = (out.prediction - out.prediction_full).abs()
+    full = scoring.batch_score_all_blocks(spark, sf001).select("block_id", F.col("prediction").alias("full"))
+    out = approx.nearest_context_scoring_approx(spark, sf001).join(full, "block_id").toPandas().dropna()
+    diff = (out.prediction - out.full).abs()
     assert len(out) > 1000 and diff.mean() < 0.05
 
 
