@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contextcast.functions.columns import FEATURES
+from contextcast.functions.columns import FEATURES, TARGET, normalize_name
+from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.registry import RegistryError, pinned_model
 from contextcast.operators.sql_function import (
     call_on_values,
     describe_function,
+    publish_forecast_function,
     register_forecast_function,
 )
 from contextcast.plans import registry as R
 from contextcast.plans import scoring as S
-from contextcast.plans.scoring import RANGE_CHECK_SQL
+from contextcast.plans import sql_parts as SQ
+from contextcast.plans.scoring import BATCH_SCORE_ALL_BLOCKS_SQL, RANGE_CHECK_SQL
 from contextcast.plans.serving import answer_tool_calls
 from contextcast.session import run_folder
 from contextcast.sources.store import ModelStore, SnapshotTable, read_or_empty
@@ -67,6 +70,25 @@ def sql_forecast_function(spark: SparkSession, tables: str, model: str = MODEL,
     return forecast_cases(spark, read_table(spark, tables, "range_cases"), function)
 
 
+def catalog_forecast_function(spark: SparkSession, tables: str, model: str = MODEL,
+                              function: str = "forecasts.house_value") -> DataFrame:
+    """Publish the latest version as a lasting SQL function, then value the unlabeled
+    blocks of each district with it from another session, which registers nothing."""
+    m = S.registry_model(spark, tables, model)
+    publish_forecast_function(spark, m, function)
+    later = spark.newSession()
+    described = describe_function(later, function)
+    if not all(f in described for f in m.features):
+        raise CheckFailed(f"the description of {function} does not name its parameters")
+    loads = read_table(later, tables, "housing_blocks").withColumn("district", normalize_name("district"))
+    current = B.current_blocks(loads, columns=["district", *m.features, TARGET])
+    unlabeled = B.scorable_blocks(current, m.features).where(F.col(TARGET).isNull())
+    answer = F.from_json(F.expr(f"{function}({', '.join(m.features)})"), "forecast double")["forecast"]
+    return unlabeled.select("district", answer.alias("value")).groupBy("district").agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
 CHECK_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()),
     T.StructField("case_id", T.LongType()),
@@ -212,3 +234,9 @@ checks AS (
 SELECT "check", CAST(NULL AS BIGINT) AS case_id, status FROM checks
 UNION ALL
 SELECT 'prediction_range', case_id, status FROM ranged"""
+
+CATALOG_FORECAST_FUNCTION_SQL = f"""WITH scored AS ({BATCH_SCORE_ALL_BLOCKS_SQL}), {SQ.CURRENT}
+SELECT {SQ.district()} AS district, count(*) AS n_blocks, avg(prediction) AS mean_value,
+       min(prediction) AS min_value, max(prediction) AS max_value
+FROM current_blocks JOIN scored USING (block_id)
+WHERE scored.reason IS NULL AND MedHouseVal IS NULL GROUP BY ALL"""

@@ -156,3 +156,12 @@ def test_monitoring_jobs_match_reference_sql(spark, sf001, name, keys):
     got = getattr(monitoring, name)(spark, sf001).toPandas()
     want = duck(sf001, getattr(monitoring, name.upper() + "_SQL"))
     assert_frames_match(got, want, keys=keys)
+
+
+def test_published_function_matches_reference_sql(spark, sf001):
+    from contextcast.plans import release
+
+    got = release.catalog_forecast_function(spark, sf001).toPandas()
+    assert_frames_match(got, duck(sf001, release.CATALOG_FORECAST_FUNCTION_SQL), keys=["district"])
+    again = spark.newSession().sql("SELECT forecasts.house_value(2.1, 37, 4.4, 3.3) a, forecasts.house_value(-1, 1, 1, 1) b")
+    assert again.first()["a"].startswith('{"forecast":') and again.first()["b"] is None
