@@ -128,6 +128,7 @@ SERVING = {
     "response_reconciliation": (serving.response_reconciliation, serving.RESPONSE_RECONCILIATION_SQL, ["request_id"]),
     "request_feature_coverage": (serving.request_feature_coverage, serving.REQUEST_FEATURE_COVERAGE_SQL, ["feature"]),
     "question_answering": (serving.question_answering, serving.QUESTION_ANSWERING_SQL, ["question_id"]),
+    "invocation_audit": (serving.invocation_audit, serving.INVOCATION_AUDIT_SQL, ["channel", "id", "pos"]),
 }
 
 
