@@ -14,6 +14,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from contextcast.session import ship_package
+
 _TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
     "string": T.StringType(), "timestamp": T.TimestampType(), "date": T.DateType(),
@@ -119,6 +121,7 @@ def check_columns_of_files(spark: SparkSession, path: str, columns) -> None:
             batch["absent"] = [", ".join(c for low, c in wanted.items() if low not in names) for names in have]
             yield batch[batch["absent"] != ""]
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("path")
     found = files.mapInPandas(lacking, "path string, absent string").limit(5).collect()
     if found:
