@@ -10,21 +10,27 @@ its weights; their mean, weighted by tokens, starts the next round. Only word
 counts and one set of weights per partition are moved.
 
 The output layer has two steps, a class and a token within the class, so a
-prediction costs the square root of the vocabulary.
+prediction costs the square root of the number of tokens.
+
+The most frequent words have tokens of their own. The network predicts any other
+word's ending from its neighbours, and the word given its ending follows from the
+corpus: from its count if it occurs often, else from its spelling, byte by byte.
+The list of counted words grows with the corpus, and the probabilities of all
+words, seen or not, sum to one.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextcast.llm.common import read, with_columns
+from contextcast.llm.common import read, stored, with_columns
 from contextcast.session import ship_package
 
 #: Classes and tokens per class. The last classes hold rare words, by their ending.
@@ -35,17 +41,116 @@ ROUNDS, HIDDEN_SHARE = 2, 8
 #: Tokens evaluated at once.
 CHUNK = 1 << 15
 PAD = TOKENS
+#: Stands for the padding in a list of words.
+BLANK = b" "
+#: From so many occurrences on, a word's count says more than its spelling.
+LISTED = 100
 
 
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def rare_token(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The token of rare words by their last two bytes; a word of one byte has a blank before it."""
+    return TOKENS - RARE + ((before.astype(np.int64) << 8 | last) * 2654435761 >> 16) % RARE
+
+
+def byte_triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of ``words`` with the two after it as one number, where each word starts, and its token.
+
+    A word is read from its end to the blank before it; blanks follow its last byte.
+    """
+    x = np.frombuffer(b" " + b"  ".join(words) + b"   ", np.uint8).astype(np.int32)
+    blank = x == 32
+    read = ~(blank[:-2] & blank[1:-1])
+    ends = np.flatnonzero(~blank[:-1] & blank[1:])
+    starts = np.flatnonzero(blank[:-2][read])
+    return (x[:-2] << 16 | x[1:-1] << 8 | x[2:])[read], starts, rare_token(x[ends - 1], x[ends])
+
+
+class Spelling:
+    """Probabilities of words by their bytes, each given the two bytes after it.
+
+    ``triples`` and ``times`` say how often each triple of bytes occurred. Shorter
+    contexts fill in for rare ones, so every word has a probability above zero.
+    """
+
+    def __init__(self, triples: np.ndarray, times: np.ndarray) -> None:
+        seen = np.unique(np.r_[32, triples >> 16, triples >> 8 & 255, triples & 255]).astype(np.int64)
+        n = len(seen) + 1  # the last symbol stands for all bytes that did not occur
+        self.symbol = np.full(256, n - 1)
+        self.symbol[seen] = np.arange(n - 1)
+        self.share = np.where(self.symbol == n - 1, -np.log(max(257 - n, 1)), 0).astype(np.float32)
+        counts = np.zeros((n, n, n), np.float32)
+        counts[tuple(self.symbol[triples >> k & 255] for k in (16, 8, 0))] = times
+        chance = np.full((n, 1, 1), 1 / n, np.float32)
+        for table in (counts.sum(axis=(1, 2), keepdims=True), counts.sum(axis=2, keepdims=True), counts):
+            kinds = np.maximum((table > 0).sum(axis=0), 1).astype(np.float32)
+            chance = (table + kinds * chance) / (table.sum(axis=0) + kinds)
+        blank = self.symbol[32]
+        chance[blank, blank, blank] = 0  # no word is empty
+        chance[:, blank, blank] /= chance[:, blank, blank].sum()
+        with np.errstate(divide="ignore"):
+            self.log_chance = np.log(chance)
+
+    def _of(self, triples: np.ndarray) -> np.ndarray:
+        first = triples >> 16
+        return self.log_chance[self.symbol[first], self.symbol[triples >> 8 & 255], self.symbol[triples & 255]] + self.share[first]
+
+    def log_probability(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of ``words`` and their log-probabilities among all words."""
+        triples, starts, tokens = byte_triples(words)
+        return tokens, np.add.reduceat(self._of(triples), starts)
+
+    def token_mass(self) -> np.ndarray:
+        """The probability of all words of each rare token together."""
+        before, last = (v.ravel() for v in np.indices((256, 256)))
+        before, last = before[last != 32], last[last != 32]
+        chance = np.exp(self._of(last << 16 | 32 << 8 | 32) + self._of(before << 16 | last << 8 | 32))
+        return np.bincount(rare_token(before, last), chance, TOKENS)[-RARE:]
+
+
 class Vocabulary(dict):
-    """Token numbers of frequent words; other words share a token with words that end alike."""
+    """Numbers of the listed words, the most frequent first.
 
-    def __missing__(self, word: bytes) -> int:
-        return TOKENS - RARE + zlib.crc32(word[-2:]) % RARE
+    The first have tokens of their own. The others share a token with words that
+    end alike; within it, a listed word has the probability of its count and any
+    other word that of its spelling. ``times`` are the counts of the listed words.
+    """
+
+    def __init__(self, numbers: dict[bytes, int], times: np.ndarray | None = None, triples: np.ndarray | None = None,
+                 spelled: np.ndarray | None = None) -> None:
+        super().__init__(numbers)
+        n, own = len(numbers), TOKENS - RARE
+        times = np.ones(n) if times is None else times
+        triples, spelled = (np.zeros(0, np.int64), np.zeros(0)) if triples is None else (triples, spelled)
+        self.spelling = Spelling(triples, spelled)
+        final = (triples & 255 == 32) & (triples >> 8 & 255 != 32)
+        others = np.bincount(rare_token(triples[final] >> 16, triples[final] >> 8 & 255), spelled[final], TOKENS)[-RARE:]
+        free, total = self.spelling.token_mass(), others + 1
+        self.tokens, self.within = np.r_[np.arange(n), PAD], np.zeros(n + 1, np.float32)
+        if n:
+            tokens, chance = self.spelling.log_probability(list(numbers))
+            free -= np.bincount(tokens, np.exp(chance), TOKENS)[-RARE:]
+            shared = tokens[own:]
+            total += np.bincount(shared, times[own:], TOKENS)[-RARE:]
+            self.tokens[own:n] = shared
+            self.within[own:n] = np.log(times[own:] / total[shared - own])
+        #: What the spelling's log-probability lacks to that among the unlisted words of each shared token.
+        self.unlisted = np.log((others + 1) / total / np.maximum(free, 1e-12))
+        self.counts = np.r_[times[:own], np.zeros(max(own - n, 0)), total - 1]
+        self[BLANK] = n
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of ``words`` and the log-probability of each word within its token."""
+        number = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
+        tokens, within = self.tokens[number], self.within[number]
+        other = np.flatnonzero(number < 0)
+        if len(other):
+            tokens[other], chance = self.spelling.log_probability([words[i] for i in other.tolist()])
+            within[other] = chance + self.unlisted[tokens[other] - TOKENS + RARE]
+        return tokens, within
 
 
 def shapes() -> dict[str, tuple[int, ...]]:
@@ -58,9 +163,14 @@ def unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {k: v.reshape(s) for (k, s), v in zip(shapes().items(), np.split(flat, np.cumsum(sizes)[:-1]))}
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(rows: np.ndarray, bias: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Probabilities of the outputs ``rows`` (down) for each hidden state in ``h`` (across)."""
+    x = rows @ h.T
+    x += bias[:, None]
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 class Network:
@@ -84,79 +194,96 @@ class Network:
     def hidden(self, around: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.w["tokens"][around[:, k]] * self.w["places"][k] for k in range(2 * REACH)))
 
-    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(target // PER_CLASS, kind="stable")
-        ends = np.cumsum(np.bincount(target // PER_CLASS, minlength=CLASSES))
-        for c, (lo, hi) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
-            if hi > lo:
-                yield c, order[lo:hi]
+    def _by_class(self, kind: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """The places of each class in the sorted ``kind``, and its tokens."""
+        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(ends)):
+            yield slice(ends[c], ends[c + 1]), slice(c * PER_CLASS, (c + 1) * PER_CLASS)
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Of each ``target`` token, given the tokens ``around`` it."""
-        h = self.hidden(around)
-        out = _log_softmax(h @ self.w["classes"].T + self.w["class_bias"])[np.arange(len(target)), target // PER_CLASS]
-        for c, rows in self._by_class(target):
-            block = slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            inner = _log_softmax(h[rows] @ self.w["members"][block].T + self.w["member_bias"][block])
-            out[rows] += inner[np.arange(len(rows)), target[rows] % PER_CLASS]
+        order, place, w = np.argsort(target, kind="stable"), np.arange(len(target)), self.w
+        kind, member = np.divmod(target[order], PER_CLASS)
+        h = self.hidden(around[order])
+        chance = _softmax(w["classes"], w["class_bias"], h)[kind, place]
+        inner = np.empty_like(chance)
+        for rows, block in self._by_class(kind):
+            inner[rows] = _softmax(w["members"][block], w["member_bias"][block], h[rows])[member[rows], place[:rows.stop - rows.start]]
+        out = np.empty_like(chance)
+        tiny = np.finfo(np.float32).tiny
+        out[order] = np.log(np.maximum(chance, tiny)) + np.log(np.maximum(inner, tiny))
         return out
 
-    def learn(self, around: np.ndarray, target: np.ndarray, past: np.ndarray, rate: float = 0.1) -> None:
-        """One step of adaptive gradient descent; ``past`` holds the squared gradients so far."""
-        h, n = self.hidden(around), len(target)
-        grad = np.zeros_like(self.flat)
-        g = unpacked(grad)
-        p = np.exp(_log_softmax(h @ self.w["classes"].T + self.w["class_bias"]))
-        p[np.arange(n), target // PER_CLASS] -= 1
-        g["classes"][:], g["class_bias"][:] = p.T @ h, p.sum(axis=0)
-        back = p @ self.w["classes"]
-        for c, rows in self._by_class(target):
-            block = slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            p = np.exp(_log_softmax(h[rows] @ self.w["members"][block].T + self.w["member_bias"][block]))
-            p[np.arange(len(rows)), target[rows] % PER_CLASS] -= 1
-            g["members"][block], g["member_bias"][block] = p.T @ h[rows], p.sum(axis=0)
-            back[rows] += p @ self.w["members"][block]
-        back *= 1 - h * h
-        for k in range(2 * REACH):
-            g["places"][k] = (back * self.w["tokens"][around[:, k]]).sum(axis=0)
-            part = back * self.w["places"][k]
-            for j in range(WIDTH):
-                g["tokens"][:, j] += np.bincount(around[:, k], part[:, j], TOKENS + 1)
-        grad /= n
+    def learn(self, tokens: np.ndarray, wanted: np.ndarray, past: np.ndarray, rate: float = 0.1) -> None:
+        """One step of adaptive gradient descent; ``past`` holds the squared gradients so far.
+
+        ``tokens`` is a stretch of text with REACH more tokens on either side, and
+        ``wanted`` marks those of the stretch that are to be predicted.
+        """
+        m, w, grad = len(wanted), self.w, np.zeros_like(self.flat)
+        g, inputs = unpacked(grad), w["tokens"][tokens]
+        sides = [slice(k, k + m) for k in range(2 * REACH + 1) if k != REACH]
+        order = np.flatnonzero(wanted)
+        order = order[np.argsort(tokens[order + REACH], kind="stable")]
+        kind, member = np.divmod(tokens[order + REACH], PER_CLASS)
+        h, row = np.tanh(sum(inputs[side] * place for side, place in zip(sides, w["places"])))[order], np.arange(len(order))
+        p = _softmax(w["classes"], w["class_bias"], h)
+        p[kind, row] -= 1
+        g["classes"][:], g["class_bias"][:] = p @ h, p.sum(axis=1)
+        back = p.T @ w["classes"]
+        for rows, block in self._by_class(kind):
+            p = _softmax(w["members"][block], w["member_bias"][block], h[rows])
+            p[member[rows], row[:rows.stop - rows.start]] -= 1
+            g["members"][block], g["member_bias"][block] = p @ h[rows], p.sum(axis=1)
+            back[rows] += p.T @ w["members"][block]
+        spread, out = np.zeros((m, WIDTH), np.float32), np.zeros_like(inputs)
+        spread[order] = back * (1 - h * h)
+        for k, side in enumerate(sides):
+            g["places"][k] = np.einsum("ij,ij->j", spread, inputs[side])
+            out[side] += spread * w["places"][k]
+        for j, column in enumerate(out.T.astype(float)):
+            g["tokens"][:, j] = np.bincount(tokens, column, TOKENS + 1)
+        grad /= max(len(order), 1)
         past += grad * grad
         self.flat -= rate * grad / np.sqrt(past + 1e-8)
 
 
-def token_chunks(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Padded token numbers of several texts, at most about CHUNK at once, and the text of each token.
+def token_chunks(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens of several texts, about CHUNK at once, each word's log-probability within its token, and its text.
 
-    A text longer than a chunk goes on in the next one, with its neighbours at the seam.
+    A text longer than a chunk goes on in the next one, with its neighbours at
+    the seam. These and the padding belong to no text (-1).
     """
-    gap = np.full(REACH, PAD)
-    held, owner, size = [gap], [np.full(REACH, -1)], 0
+    gap = [BLANK] * REACH
+    held, parts = [], []
+
+    def numbered() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        number, size = np.array(parts).T
+        owner, ends = np.repeat(number, size), np.cumsum(size)
+        for k in range(REACH):
+            owner[ends - 1 - k] = owner[ends - size + k] = -1
+        return *vocabulary.look_up(held), owner
+
     for number, text in enumerate(texts):
         words = split_words(text)
-        numbers = np.r_[gap, np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)), gap]
+        padded = gap + words + gap
         for at in range(0, len(words), CHUNK):
-            part = numbers[at:at + CHUNK + 2 * REACH]
-            mine = np.full(len(part), number)
-            mine[:REACH] = mine[-REACH:] = -1
-            held.append(part)
-            owner.append(mine)
-            size += len(part)
-            if size >= CHUNK:
-                yield np.concatenate(held), np.concatenate(owner)
-                held, owner, size = [], [], 0
-    if size:
-        yield np.concatenate(held), np.concatenate(owner)
+            part = padded[at:at + CHUNK + 2 * REACH]
+            held += part
+            parts.append((number, len(part)))
+            if len(held) >= CHUNK:
+                yield numbered()
+                held, parts = [], []
+    if held:
+        yield numbered()
 
 
 def neighbours(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
     return tokens[at[:, None] + np.r_[-REACH:0, 1:REACH + 1]]
 
 
-def count_words(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The frequent words of the corpus and how often each token occurs."""
+def count_words(texts: DataFrame) -> Vocabulary:
+    """Count the words of all texts: the frequent ones each, the others by their bytes."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             counts: Counter = Counter()
@@ -164,33 +291,45 @@ def count_words(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
                 counts.update(split_words(text))
             yield pd.DataFrame({"word": list(counts.keys()), "times": list(counts.values())})
 
-    words = texts.mapInPandas(counted, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    top = words.orderBy(F.desc("times"), "word").limit(TOKENS - RARE).collect()
-    total = words.agg(F.sum("times")).first()[0] or 0
-    counts = np.zeros(TOKENS)
-    counts[:len(top)] = [r["times"] for r in top]
-    counts[-RARE:] = (total - counts.sum()) / RARE
-    return Vocabulary((bytes(r["word"]), i) for i, r in enumerate(top)), counts
+    words = stored(texts.mapInPandas(counted, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times")), "words")
+    top = words.where(F.col("times") >= LISTED).toPandas()
+    if len(top) < TOKENS - RARE:
+        top = words.orderBy(F.desc("times"), "word").limit(TOKENS - RARE).toPandas()
+    top = top.assign(word=top["word"].map(bytes)).sort_values(["times", "word"], ascending=[False, True])
+    listed = words.sparkSession.sparkContext.broadcast(set(top["word"]))
+
+    def spelled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rare = [(bytes(w), n) for w, n in zip(frame["word"], frame["times"]) if bytes(w) not in listed.value]
+            if rare:
+                triples, starts, _ = byte_triples([w for w, _ in rare])
+                times = np.repeat([n for _, n in rare], np.diff(np.r_[starts, len(triples)]))
+                kinds, place = np.unique(triples, return_inverse=True)
+                yield pd.DataFrame({"triple": kinds, "times": np.bincount(place, times).astype(np.int64)})
+
+    triples = words.mapInPandas(spelled, "triple int, times long").groupBy("triple").agg(F.sum("times").alias("times")).toPandas()
+    return Vocabulary({w: i for i, w in enumerate(top["word"])}, top["times"].to_numpy(float),
+                      triples["triple"].to_numpy(np.int64), triples["times"].to_numpy(float))
 
 
 def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[Vocabulary, Network]:
     """Learn the vocabulary and the weights from all texts of ``docs``."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text"))
-    vocabulary, counts = count_words(texts)
-    net = Network.fresh(counts)
+    vocabulary = count_words(texts)
+    net = Network.fresh(vocabulary.counts)
     for turn in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast((vocabulary, net.flat))
 
         def learned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known, flat = start.value
             own, past, seen = Network(flat.copy()), np.zeros_like(flat), 0
-            for tokens, owner in token_chunks((t for frame in frames for t in frame["text"]), known):
-                at = np.flatnonzero(owner >= 0)
-                at = at[(at * 2654435761 + turn * 97 >> 7) % HIDDEN_SHARE == 0]  # the hidden tokens of this round
-                if len(at):
-                    own.learn(neighbours(tokens, at), tokens[at], past)
-                    seen += len(at)
+            for tokens, _, owner in token_chunks((t for frame in frames for t in frame["text"]), known):
+                at = np.arange(REACH, len(tokens) - REACH)
+                wanted = (owner[at] >= 0) & ((at * 2654435761 + turn * 97 >> 7) % HIDDEN_SHARE == 0)  # the hidden tokens of this round
+                if wanted.any():
+                    own.learn(tokens, wanted, past)
+                    seen += int(wanted.sum())
             if seen:
                 yield pd.DataFrame({"place": np.arange(len(flat)), "weight": own.flat.astype(float), "seen": seen})
 
@@ -204,9 +343,9 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tupl
 def score_texts(texts: list[str | None], vocabulary: Vocabulary, net: Network) -> tuple[np.ndarray, np.ndarray]:
     """Number of tokens and summed log-probability of each text."""
     count, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    for tokens, owner in token_chunks(iter(texts), vocabulary):
+    for tokens, within, owner in token_chunks(iter(texts), vocabulary):
         at = np.flatnonzero(owner >= 0)
-        scores = net.log_probability(neighbours(tokens, at), tokens[at])
+        scores = net.log_probability(neighbours(tokens, at), tokens[at]) + within[at]
         count += np.bincount(owner[at], minlength=len(texts))
         total += np.bincount(owner[at], scores, len(texts))
     return count, total

@@ -1,5 +1,6 @@
 """Pseudo-likelihood: a proper distribution that learns word order."""
 
+import itertools
 import random
 
 import numpy as np
@@ -36,3 +37,23 @@ def test_a_text_may_span_chunks(monkeypatch):
     monkeypatch.setattr(fluency, "CHUNK", 7)
     parts = fluency.score_texts(texts, known, net)
     assert whole[0].tolist() == parts[0].tolist() == [150, 0, 1, 66] and np.allclose(whole[1], parts[1], rtol=1e-4)
+
+
+def test_every_word_has_its_own_probability(spark):
+    # Made-up prose; the last two texts end in words that occur nowhere, one spelled like the others.
+    draw = random.Random(8)
+    parts = "ba de fi go lu men tra ver".split()
+    rows = [" ".join("".join(draw.choices(parts, k=4)) + "ion" for _ in range(300)) for _ in range(20)]
+    ends = ["badefigolumentraverion", "bxqzfjgwlkmhntrvveriion"]
+    got = fluency.score_fluency(spark.createDataFrame([(t,) for t in rows + ends], "text string"), rounds=1)
+    score = {r["text"]: r["token_score"] for r in got.collect()}
+    assert score[ends[0]] > score[ends[1]] + 10
+
+
+def test_word_probabilities_sum_to_one():
+    triples, starts, _ = fluency.byte_triples([b"ab", b"ba", b"a", b"abba"])
+    known = fluency.Vocabulary({b"ab": 0}, np.array([5.0]), triples, np.ones(len(triples)))
+    assert len(starts) == 4 and known.spelling.token_mass().sum() == pytest.approx(1, abs=1e-4)
+    words = [b"".join(w) for n in range(1, 13) for w in itertools.product([b"a", b"b"], repeat=n)]
+    chance = np.exp(known.spelling.log_probability(words)[1]).sum()
+    assert 0.5 < chance < 1
