@@ -5,7 +5,7 @@ document's score is the sum of these conditional log-probabilities over all its
 tokens, also given per token.
 
 Training covers the whole corpus. In each round every partition starts from the
-current weights, hides a part of its tokens, learns to predict them, and returns
+current weights, learns to predict each of its tokens in small steps, and returns
 its weights; their mean, weighted by tokens, starts the next round. Only word
 counts and one set of weights per partition are moved.
 
@@ -37,9 +37,9 @@ from contextcast.session import ship_package
 CLASSES, PER_CLASS, RARE = 32, 32, 64
 TOKENS = CLASSES * PER_CLASS
 WIDTH, REACH = 24, 2
-ROUNDS, HIDDEN_SHARE = 2, 8
-#: Tokens evaluated at once.
-CHUNK = 1 << 15
+ROUNDS = 2
+#: Tokens evaluated at once, and tokens per training step.
+CHUNK, STEP = 1 << 15, 1 << 12
 PAD = TOKENS
 #: Stands for the padding in a list of words.
 BLANK = b" "
@@ -325,10 +325,9 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tupl
             known, flat = start.value
             own, past, seen = Network(flat.copy()), np.zeros_like(flat), 0
             for tokens, _, owner in token_chunks((t for frame in frames for t in frame["text"]), known):
-                at = np.arange(REACH, len(tokens) - REACH)
-                wanted = (owner[at] >= 0) & ((at * 2654435761 + turn * 97 >> 7) % HIDDEN_SHARE == 0)  # the hidden tokens of this round
-                if wanted.any():
-                    own.learn(tokens, wanted, past)
+                for at in range(REACH, len(tokens) - REACH, STEP):
+                    wanted = owner[at:min(at + STEP, len(tokens) - REACH)] >= 0
+                    own.learn(tokens[at - REACH:at + len(wanted) + REACH], wanted, past)
                     seen += int(wanted.sum())
             if seen:
                 yield pd.DataFrame({"place": np.arange(len(flat)), "weight": own.flat.astype(float), "seen": seen})

@@ -57,3 +57,11 @@ def test_word_probabilities_sum_to_one():
     words = [b"".join(w) for n in range(1, 13) for w in itertools.product([b"a", b"b"], repeat=n)]
     chance = np.exp(known.spelling.log_probability(words)[1]).sum()
     assert 0.5 < chance < 1
+
+
+def test_a_small_corpus_is_learned_beyond_word_frequencies(spark):
+    cycle = "one two three four five six seven eight nine ten".split()
+    rows = [(" ".join((cycle * 41)[i % 10:][:400]),) for i in range(40)]
+    vocabulary, net = fluency.train(spark.createDataFrame(rows, "text string").coalesce(1))
+    count, total = fluency.score_texts([" ".join(cycle * 7)], vocabulary, net)
+    assert total[0] / count[0] > np.log(1 / 10) + 1.5
