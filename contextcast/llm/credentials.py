@@ -2,7 +2,8 @@
 
 Three kinds follow fixed forms: an assignment to a password-like name, a cloud
 access key and a long hexadecimal run. The fourth kind, ``random``, needs no
-name beside it. Every other token of 20 or more encoding characters is tested:
+name beside it. Every other token of 20 or more encoding characters is tested,
+unless it is a plain number or all lower-case letters, which keys are not:
 
 * the encoding (decimal, hexadecimal, base32 or base64) is inferred from its characters,
 * a chi-squared test compares the counts of its symbols with a uniform alphabet,
@@ -11,9 +12,15 @@ name beside it. Every other token of 20 or more encoding characters is tested:
 
 The three deviations are combined into one distance from a random key. Ordinary
 text moves away from uniform in proportion to its length, so the distance is
-held against what ordinary text of that length would show. The resulting margin
-is a normal score under "this is ordinary text", and the Benjamini-Hochberg rule
-over all tokens of the corpus sets the margin above which a token is reported.
+held against what ordinary text of that length would show. Only tokens nearer to
+a random key than to ordinary text can be reported.
+
+How sure that is grows with every symbol: the evidence compares the probability
+of the token as a random key with that as words, paths and identifiers. Ordinary
+text reaches b bits of evidence with a probability of 2^-b at most, whatever the
+length, so a few keys stand out among very many ordinary tokens. The
+Benjamini-Hochberg rule over all tested tokens of the corpus sets the evidence
+from which a token is reported.
 
 Everything runs as Spark SQL expressions.
 """
@@ -40,8 +47,15 @@ ALPHABETS = {"hex": (DIGITS, "abcdef"), "base32": (UPPER, "234567"),
              "base64": (UPPER + DIGITS + "+/", LOWER)}
 #: Chance that two symbols of ordinary text in an encoding's alphabet are equal.
 COINCIDENCE = {"hex": 0.12, "base32": 0.065, "base64": 0.065}
-#: Margins are counted in steps of a tenth up to this many standard deviations.
-TOP_MARGIN = 60.0
+#: How often each sort of symbol follows another in ordinary long tokens, and how often each letter occurs
+#: there, in percent; rounded from the paths and identifiers of Python's standard library. Tokens start as after a mark.
+SORTS = {"upper": UPPER, "digit": DIGITS, "mark": "+/", "lower": LOWER}
+FOLLOWS = {"upper": (0.50, 0.04, 0.06, 0.40), "digit": (0.04, 0.66, 0.16, 0.14),
+           "mark": (0.12, 0.08, 0.04, 0.76), "lower": (0.03, 0.015, 0.105, 0.85)}
+LETTERS = dict(zip(LOWER, (8, 1.6, 3.6, 3.8, 12, 1.8, 2, 3, 7.5, 0.4, 0.8, 4.5, 2.8, 7, 7, 2.6, 0.3, 7, 7, 8, 3.3, 1.2,
+                           1.3, 0.5, 1.5, 0.4)))
+#: Evidence is counted in whole bits up to this many.
+TOP_BITS = 400
 
 
 def _located(text: Column, pattern: str, kind: int) -> Column:
@@ -90,12 +104,43 @@ def known_spans(text: Column) -> Column:
 
 
 def token_spans(text: Column, min_token: int = MIN_TOKEN) -> Column:
-    """Long encoding-like tokens that hold a digit or both cases, with their test margin."""
+    """Long encoding-like tokens that may be keys, with the evidence for it in bits.
+
+    Plain numbers and tokens without a digit or capital are left out.
+    """
     pattern = "[A-Za-z0-9+/_-]{%d,}={0,2}" % min_token
     located = _when_present(text, "[A-Za-z0-9+/_-]{%d}" % min_token, _located(text, pattern, 3))
-    return F.transform(located, lambda s: F.struct(
+    possible = F.filter(located, lambda s: s["hit"].rlike("[A-Z]|[0-9].*[a-z]|[a-z].*[0-9]"))
+    return F.transform(possible, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-        margin(s["hit"]).alias("margin")))
+        F.when(margin(s["hit"]) > 0, evidence(s["hit"])).otherwise(F.lit(0.0)).alias("evidence")))
+
+
+def _body(token: Column) -> Column:
+    return F.translate(F.regexp_replace(token, "=+$", ""), "-_", "+/")
+
+
+def evidence(token: Column) -> Column:
+    """How many bits more likely ``token`` is as a random key than as ordinary text."""
+    symbols = "".join(SORTS.values())
+    sizes, total = [len(v) for v in SORTS.values()], sum(LETTERS.values())
+    own = [math.log2(LETTERS[c.lower()] / total if c.isalpha() else 0.1 if c.isdigit() else 0.5) for c in symbols]
+    sort_of = [i for i, size in enumerate(sizes) for _ in range(size)]
+    costs = F.array(*[F.lit(-math.log2(row[k]) - o) for row in FOLLOWS.values() for k, o in zip(sort_of, own)])
+    sorts = F.array(*[F.lit(k) for k in sort_of])
+
+    def measured(body: Column) -> Column:
+        start = F.struct(F.lit(list(SORTS).index("mark")).alias("sort"), F.lit(0.0).alias("bits"))
+
+        def step(a: Column, c: Column) -> Column:
+            at = F.instr(F.lit(symbols), c) - 1
+            return F.struct(F.get(sorts, at).alias("sort"), (a["bits"] + F.get(costs, a["sort"] * len(symbols) + at)).alias("bits"))
+
+        per_symbol = F.when(F.lower(body).rlike("^[0-9a-f]+$"), 4).when(body.rlike("^[A-Z2-7]+$"), 5).otherwise(6)
+        ordinary = F.aggregate(F.array_remove(F.split(body, ""), ""), start, step, lambda a: a["bits"])
+        return ordinary - per_symbol * F.length(body) - math.log2(len(ALPHABETS))
+
+    return let(_body(token), measured)
 
 
 def margin(token: Column) -> Column:
@@ -103,7 +148,7 @@ def margin(token: Column) -> Column:
 
     Null for plain numbers, which are identifiers or amounts rather than keys.
     """
-    body = F.translate(F.regexp_replace(token, "=+$", ""), "-_", "+/")
+    body = _body(token)
     lower = F.lower(body)
     tests = {"hex": (lower, lower.rlike("^[0-9a-f]+$")), "base32": (body, body.rlike("^[A-Z2-7]+$"))}
     out = _battery(body, "base64")
@@ -152,22 +197,21 @@ def _battery(token: Column, encoding: str) -> Column:
     return let(let(numbers, measured), scores)
 
 
-def margin_cutoff(texts: DataFrame, text_col: str = "text", false_discovery: float = 0.05,
+def evidence_cutoff(texts: DataFrame, text_col: str = "text", false_discovery: float = 0.05,
                   min_token: int = MIN_TOKEN) -> float:
-    """The smallest margin reported so that about ``false_discovery`` of the reports are ordinary text.
+    """The least evidence reported so that at most ``false_discovery`` of the reports are ordinary text.
 
-    All tokens of all texts are counted by margin; only these counts (600 at
-    most) reach the driver.
+    All tested tokens of all texts are counted by their evidence; only these
+    counts (400 at most) reach the driver.
     """
     tokens = texts.select(F.explode(token_spans(F.col(text_col), min_token)).alias("t"))
-    step = F.floor(F.least(F.greatest(F.coalesce(F.col("t.margin"), F.lit(0.0)), F.lit(0.0)),
-                           F.lit(TOP_MARGIN)) * 10)
+    step = F.floor(F.least(F.greatest(F.col("t.evidence"), F.lit(0.0)), F.lit(float(TOP_BITS))))
     counts = dict(tokens.groupBy(step.alias("step")).count().collect())
     tested, reported, cutoff = sum(counts.values()), 0, math.inf
     for at in sorted(counts, reverse=True):
         reported += counts[at]
-        if tested * math.erfc(at / 10 / math.sqrt(2)) / 2 <= false_discovery * reported:
-            cutoff = at / 10
+        if tested * 2.0 ** -at <= false_discovery * reported:
+            cutoff = at
     return cutoff
 
 
@@ -182,7 +226,7 @@ def secret_spans(text: Column, cutoff: float, min_token: int = MIN_TOKEN) -> Col
     def merged(known: Column) -> Column:
         if math.isinf(cutoff):
             return F.sort_array(known)
-        extra = F.filter(token_spans(text, min_token), lambda t: (t["margin"] >= cutoff) & ~F.exists(
+        extra = F.filter(token_spans(text, min_token), lambda t: (t["evidence"] >= cutoff) & ~F.exists(
             known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
         return F.sort_array(F.concat(known, F.transform(extra, plain)))
 
@@ -196,7 +240,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_discovery: float
     Null and empty texts have no spans. Repeated rows get equal spans. A column
     of ``docs`` named ``secrets`` is replaced.
     """
-    cutoff = margin_cutoff(docs, text_col, false_discovery, min_token)
+    cutoff = evidence_cutoff(docs, text_col, false_discovery, min_token)
     text = F.coalesce(F.col(text_col), F.lit(""))
     return with_columns(docs, {"secrets": secret_spans(text, cutoff, min_token)})
 

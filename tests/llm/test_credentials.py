@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def test_random_keys_stand_out_from_words(spark):
     assert numbers is None
 
 
+def test_few_keys_stand_out_from_very_many_paths(spark):
+    # Made-up keys and paths.
+    draw = random.Random(6)
+    symbols = string.ascii_letters + string.digits + "+/"
+    keys = ["".join(draw.choices(symbols, k=n)) for n in (32, 40) for _ in range(10)]
+    words = "news archive Products images summer travel city Guide review index market story".split()
+    paths = ["/".join([*draw.choices(words, k=4), str(draw.randint(2000, 2030)), draw.choice(words)]) for _ in range(40_000)]
+    text = [" ".join(paths[i::400]) for i in range(400)] + [f"see {k} here" for k in keys]
+    hit = [len(r["secrets"]) for r in find_secrets(spark.createDataFrame([(t,) for t in text], "text string").repartition(4, "text")
+                                                   ).orderBy(F.col("text").startswith("see ")).collect()]
+    assert sum(hit[:400]) == 0 and sum(hit[400:]) >= 18
+
+
 def test_redaction_and_odd_rows(spark, documents, no_documents):
     one = find_secrets(spark.createDataFrame([("é password=hunter22 and token=abcdef1.",)], "text string"))
     assert one.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "é [SECRET] and [SECRET]"
