@@ -1,9 +1,10 @@
-"""WARC archives: write pages, normalise whole-file gzip archives, read records by offset.
+"""WARC archives: write pages, normalise whole-file gzip archives, read records.
 
 Many crawls store an archive as a single gzip stream, which can only be read from
 its start. ``normalise`` inflates each such stream once, stores every record as a
-gzip member of its own and writes an index beside the archive, so that a record
-can be read by its offset.
+gzip member of its own and writes an index of their offsets beside the archive,
+for tools that fetch single records. ``read_records`` does not use the index: it
+reads all records of whole archives.
 
 Files are read and written by Spark's own sources, so archives can lie in any
 store that Spark reaches. Its text writer ends each row with a separator; a gzip
