@@ -6,19 +6,27 @@ every phrase lie whole in some chunk and tells from the chunk alone which positi
 the next one owns. The distinct chunks and how often each occurs form a dictionary.
 Phrases are counted inside its entries only, times the entry's frequency, so text that
 repeats across documents is read once.
+
+Most word pairs of a corpus are rare, and no phrase around a rare pair can be frequent.
+So pairs are first counted by their hash, and texts are also cut inside rare pairs. The
+frequent ones travel to the tasks as a bitmap of fixed size. Where two pairs share a
+bit, a rare one may stay joined; that costs time and changes no count.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from zlib import crc32
+from itertools import compress
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contextcast.llm.common import read, stored
+from contextcast.llm.repeats import mixed
 from contextcast.session import ship_package
 
 LONGEST = 3
@@ -28,41 +36,48 @@ TOP = 2000
 COVERED_PERCENT = 50
 #: One word in so many triggers a cut.
 CUT_EVERY = 6
-#: Entries that a task counts before it hands them on.
-HELD = 400_000
+#: Entries that a task counts before it hands them on, and hashes of pairs.
+HELD, HELD_PAIRS = 400_000, 4_000_000
+#: Bits of the map of frequent pairs: 16 MB.
+PAIR_BITS = 1 << 27
 #: Parts in which a language's phrases are ranked first.
 PARTS = 64
 UNKNOWN = "und"
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-_TO_NEWLINE = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
+_TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 
 
-class _Triggers(dict):
-    """Whether a word starts a chunk, remembered per word."""
+class _Hashes(dict):
+    """A 64-bit hash per word, remembered; 0 for a break."""
 
-    def __missing__(self, word: bytes) -> bool:
+    def __missing__(self, word: bytes) -> int:
         if len(self) > 1_000_000:
             self.clear()
-        value = self[word] = crc32(word) % CUT_EVERY == 0
+        value = self[word] = 0 if word == b"." else xxhash.xxh64_intdigest(word) | 1
         return value
 
 
-_triggers = _Triggers()
+_hashes = _Hashes()
+
 
+def tokens(text: bytes | None) -> list[bytes]:
+    """The words of ``text``, A-Z in lower case, with a full stop for each punctuation mark or line end."""
+    return (text or b"").lower().translate(_TO_BREAK).replace(b".", b" . ").split()
 
-def pieces(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words of every stretch between punctuation marks and line ends, A-Z in lower case."""
-    for piece in (text or b"").lower().translate(_TO_NEWLINE).split(b"\n"):
-        if words := piece.split():
-            yield words
+
+def pair_hashes(words: list[bytes], lang: str) -> np.ndarray:
+    """A hash for every two neighbours in a language; 0 across a break."""
+    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    seed = np.uint64(xxhash.xxh64_intdigest(lang))
+    return np.where((h[:-1] != 0) & (h[1:] != 0), mixed(h[:-1] ^ seed, h[1:]) | np.uint64(1), np.uint64(0))
 
 
 def chunks(words: list[bytes], longest: int = LONGEST) -> Iterator[bytes]:
     """``words`` as overlapping chunks; each but the last ends with the next one's first ``longest`` - 1 words."""
     overlap, start = longest - 1, 0
     for at in range(1, len(words) - overlap + 1):
-        if _triggers[words[at]]:
+        if (_hashes[words[at]] >> 1) % CUT_EVERY == 0:
             yield b" ".join(words[start:at + overlap])
             start = at
     yield b" ".join(words[start:])
@@ -71,11 +86,47 @@ def chunks(words: list[bytes], longest: int = LONGEST) -> Iterator[bytes]:
 def owned(words: list[bytes], longest: int = LONGEST) -> int:
     """At how many positions of a chunk phrases start that no other chunk counts."""
     overlap = longest - 1
-    return len(words) - overlap if len(words) > overlap > 0 and _triggers[words[-overlap]] else len(words)
+    cut = len(words) > overlap > 0 and (_hashes[words[-overlap]] >> 1) % CUT_EVERY == 0
+    return len(words) - overlap if cut else len(words)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the hashes of all word pairs that occur ``least`` times in rows (lang, value)."""
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pd.DataFrame:
+            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pd.DataFrame({"pair": keys.view(np.int64), "times": times})
+
+        for frame in frames:
+            for lang, text in zip(frame["lang"], frame["value"]):
+                pairs = pair_hashes(tokens(text), lang)
+                held.append(pairs[pairs != 0])
+                if len(held) > 1000 and sum(map(len, held)) > HELD_PAIRS:
+                    yield flush()
+        if held:
+            yield flush()
+
+    slot = F.shiftrightunsigned("pair", 1).bitwiseAND(PAIR_BITS - 1) + 1
+    found = texts.mapInPandas(rows, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    maps = found.where(F.col("times") >= least).select(slot.alias("slot")).groupBy(
+        F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    out = np.zeros((PAIR_BITS >> 15, 1 << 12), np.uint8)
+    for row in maps.toLocalIterator():
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def joined_words(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which neighbours may form a frequent pair."""
+    slot = (pairs >> np.uint64(1)) & np.uint64(PAIR_BITS - 1)
+    return (pairs != 0) & (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _counted(df: DataFrame, name: str, add) -> DataFrame:
-    """``lang``, ``name`` and ``times``, summed over what ``add(counter, value, times)`` counts for each row."""
+    """``lang``, ``name`` and ``times``, summed over what ``add(counter, lang, value, times)`` counts for each row."""
     schema = f"lang string, {name} binary, times long"
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,7 +139,7 @@ def _counted(df: DataFrame, name: str, add) -> DataFrame:
 
         for frame in frames:
             for lang, value, times in zip(frame["lang"], frame["value"], frame["times"]):
-                add(counts[lang], value, times)
+                add(counts[lang], lang, value, times)
                 if len(counts[lang]) > HELD:
                     yield from flush()
         yield from flush()
@@ -96,21 +147,34 @@ def _counted(df: DataFrame, name: str, add) -> DataFrame:
     return df.mapInPandas(rows, schema).groupBy("lang", name).agg(F.sum("times").alias("times"))
 
 
-def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``lang``, ``phrase`` (binary, space-joined) and ``times`` for all phrases of up to ``longest`` words.
+def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST,
+                  least: int = LEAST_COUNT) -> DataFrame:
+    """``lang``, ``phrase`` (binary, space-joined) and ``times`` for phrases of up to ``longest`` words.
 
-    The empty phrase counts the words of a language. Phrases don't cross
-    punctuation or line ends. A null text has none; a null language is ``und``.
+    All words are there, and all longer phrases that occur ``least`` times; of
+    rarer ones some may be missing. The empty phrase counts the words of a
+    language. Phrases don't cross punctuation or line ends. A null text has none;
+    a null language is ``und``.
     """
-    ship_package(docs.sparkSession)
-
-    def add_chunks(counter: Counter, text: bytes | None, times: int) -> None:
-        for words in pieces(text):
-            counter.update(chunks(words, longest))
-
-    def add_phrases(counter: Counter, chunk: bytes, times: int) -> None:
+    spark = docs.sparkSession
+    ship_package(spark)
+    texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(UNKNOWN)).alias("lang"),
+                        F.col(f"`{text_col}`").cast("binary").alias("value"), F.lit(1).cast("long").alias("times"))
+    frequent = spark.sparkContext.broadcast(frequent_pairs(texts.select("lang", "value"), least))
+
+    def add_chunks(counter: Counter, lang: str, text: bytes | None, times: int) -> None:
+        words = tokens(text)
+        if not words:
+            return
+        after = np.r_[joined_words(pair_hashes(words, lang), frequent.value), False]
+        before = np.r_[False, after[:-1]]
+        counter.update(compress(words, ~(before | after)))
+        for start, end in zip(np.flatnonzero(after & ~before).tolist(), np.flatnonzero(before & ~after).tolist()):
+            counter.update(chunks(words[start:end + 1], longest))
+
+    def add_phrases(counter: Counter, lang: str, chunk: bytes, times: int) -> None:
         words = chunk.split(b" ")
-        own = owned(words, longest)
+        own = owned(words, longest) if chunk != b"." else 0
         counter[b""] += times * own
         for word in words[:own]:
             counter[word] += times
@@ -118,8 +182,6 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             for phrase in map(b" ".join, zip(words[:own], *(words[k:] for k in range(1, size)))):
                 counter[phrase] += times
 
-    texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(UNKNOWN)).alias("lang"),
-                        F.col(f"`{text_col}`").cast("binary").alias("value"), F.lit(1).cast("long").alias("times"))
     dictionary = _counted(texts, "chunk", add_chunks)
     return _counted(dictionary.withColumnRenamed("chunk", "value"), "phrase", add_phrases)
 
@@ -137,7 +199,7 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     texts and an empty table add nothing, a null language is ``und``, and other
     columns don't matter. Long texts are read whole.
     """
-    counts = stored(count_phrases(docs, text_col, lang_col, longest).where(F.col("times") >= least).select(
+    counts = stored(count_phrases(docs, text_col, lang_col, longest, least).where(F.col("times") >= least).select(
         "lang", F.col("phrase").cast("string").alias("phrase"), "times"), "phrase_counts")
     # Every language keeps its number of words, however small: none of its phrases can be frequent otherwise.
     totals = counts.where("phrase = ''").select("lang", F.col("times").alias("n"))
