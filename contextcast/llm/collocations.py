@@ -37,7 +37,9 @@ COVERED_PERCENT = 50
 #: One word in so many triggers a cut.
 CUT_EVERY = 6
 #: Entries that a task counts before it hands them on, and hashes of pairs.
-HELD, HELD_PAIRS = 400_000, 4_000_000
+HELD, HELD_PAIRS = 800_000, 4_000_000
+#: Bytes of text between two looks at the number of entries.
+LOOK_EVERY = 1 << 20
 #: Bits of the map of frequent pairs: 16 MB.
 PAIR_BITS = 1 << 27
 #: Parts in which a language's phrases are ranked first.
@@ -137,11 +139,15 @@ def _counted(df: DataFrame, name: str, add) -> DataFrame:
                 yield pd.DataFrame({"lang": lang, name: list(counter), "times": list(counter.values())})
             counts.clear()
 
+        read_bytes = 0
         for frame in frames:
             for lang, value, times in zip(frame["lang"], frame["value"], frame["times"]):
                 add(counts[lang], lang, value, times)
-                if len(counts[lang]) > HELD:
-                    yield from flush()
+                read_bytes += len(value or b"")
+                if read_bytes > LOOK_EVERY:
+                    read_bytes = 0
+                    if sum(map(len, counts.values())) > HELD:
+                        yield from flush()
         yield from flush()
 
     return df.mapInPandas(rows, schema).groupBy("lang", name).agg(F.sum("times").alias("times"))
