@@ -136,7 +136,8 @@ def _counted(df: DataFrame, name: str, add) -> DataFrame:
 
         def flush() -> Iterator[pd.DataFrame]:
             for lang, counter in counts.items():
-                yield pd.DataFrame({"lang": lang, name: list(counter), "times": list(counter.values())})
+                if counter:
+                    yield pd.DataFrame({"lang": lang, name: list(counter), "times": list(counter.values())})
             counts.clear()
 
         read_bytes = 0

@@ -7,9 +7,9 @@ branches on one group's count after the other, and a depth-first search follows
 branch that the word's remaining surplus and deficit can pay for. Words reached this way
 are compared letter by letter.
 
-The first levels, counts of four coarse groups, deal the words into shards. A word looks
-for its neighbours in its own shard and in those one edit away, so each shard knows
-everything about its own words at the end.
+Words are dealt into shards by their halves. An edit leaves at least one half of a word as
+it is, so two words that are one edit apart share the shard of their first half or that of
+their last. Many small shards hang in one trie, side by side below its root.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contextcast.llm.common import stored
@@ -30,12 +30,14 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 #: A variant's form is at least so many times as frequent.
 FORM_FACTOR = 10
-COARSE, GROUPS = 4, 16
+GROUPS = 16
 #: Letters: A-Z, a-z and those of the Latin-1 range.
 LETTERS = "A-Za-zÀ-ÿ"
 WORD = re.compile(f"[{LETTERS}]+")
 #: Distinct words that a task counts before it hands them on.
-HELD = 500_000
+HELD = 300_000
+#: Rows that share a trie, unless one shard has more.
+TOGETHER = 50_000
 #: Open branches that are followed at once, and words below a branch that end the descent.
 BLOCK, FEW = 200_000, 2
 
@@ -58,7 +60,8 @@ def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = LE
                 if len(words) > HELD:
                     yield pd.DataFrame({"word": list(words), "n": list(words.values())})
                     words.clear()
-        yield pd.DataFrame({"word": list(words), "n": list(words.values())})
+        if words:
+            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
 
     texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text is not null")
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -80,60 +83,75 @@ def one_edit(a: str, b: str) -> bool:
 
 
 class LetterTrie:
-    """Words under the successive counts of their letter groups."""
-
-    def __init__(self, words: list[str]) -> None:
-        counts = letter_counts(words)
-        order = np.lexsort(counts.T[::-1])
-        self.words, self.counts = [words[i] for i in order], counts[order]
-        self.order = order
-        self.base = int(counts.max(initial=0)) + 3
+    """Words below their shard and the successive counts of their letter groups."""
+
+    def __init__(self, shards: np.ndarray, words: list[str]) -> None:
+        counts = np.column_stack([shards, letter_counts(words)])
+        self.order = np.lexsort(counts.T[::-1])
+        self.searched, self.counts = counts, counts[self.order]
+        self.base = counts.max(axis=0) + 3
         # A node is a run of sorted words with equal counts so far; it is found by its parent and its own count.
         new, node = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
         new[:1] = True
         self.keys, self.first = [], [np.array([0, len(words)])]
-        for column in self.counts.T:
+        for column, base in zip(self.counts.T, self.base):
             new[1:] |= np.diff(column) != 0
             first = np.flatnonzero(new)
-            self.keys.append(node[first] * self.base + column[first] + 1)
+            self.keys.append(node[first] * base + column[first] + 1)
             self.first.append(np.r_[first, len(words)])
             node = np.cumsum(new) - 1
 
-    def candidates(self, counts: np.ndarray, surplus: np.ndarray, deficit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of searched and of stored words whose counts differ by no more than the given surplus and deficit."""
-        every = np.arange(len(counts))
-        open_branches = [(0, every, np.zeros(len(counts), np.int64), surplus, deficit)]
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of two words whose counts differ by a surplus and a deficit of one at most, both ways round."""
+        every = np.arange(len(self.order))
+        open_branches = [(0, every, np.zeros(len(every), np.int64), np.ones(len(every), np.int64), np.ones(len(every), np.int64))]
         while open_branches:
-            level, query, node, more, less = open_branches.pop()
+            level, query, node, surplus, deficit = open_branches.pop()
             if len(query) > BLOCK:
                 half = len(query) // 2
-                open_branches += [(level, query[s], node[s], more[s], less[s]) for s in (slice(half), slice(half, None))]
+                open_branches += [(level, query[s], node[s], surplus[s], deficit[s]) for s in (slice(half), slice(half, None))]
                 continue
             start, size = self.first[level][node], self.first[level][node + 1] - self.first[level][node]
-            done = (size <= FEW) | (level == GROUPS)
+            done = (level > 0) & (size <= FEW) | (level == len(self.keys))
             if done.any():
                 size, which = size[done], np.repeat(query[done], size[done])
                 place = np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start[done], size)
-                change = self.counts[place] - counts[which]
-                near = (np.maximum(change, 0).sum(axis=1) <= 1) & (np.minimum(change, 0).sum(axis=1) >= -1)
-                yield which[near], place[near]
-            query, node, more, less = (x[~done] for x in (query, node, more, less))
+                change = self.counts[place, 1:] - self.searched[which, 1:]
+                near = (np.abs(change).sum(axis=1) <= 2) & (np.abs(change.sum(axis=1)) <= 1) & (self.order[place] != which)
+                yield which[near], self.order[place[near]]
+            query, node, surplus, deficit = (x[~done] for x in (query, node, surplus, deficit))
             if not len(query):
                 continue
             reached = []
-            for step, can in ((0, slice(None)), (1, more > 0), (-1, less > 0)):
-                key = node[can] * self.base + counts[query[can], level] + 1 + step
+            for step, can in ((0, slice(None)), (1, surplus > 0), (-1, deficit > 0))[:3 if level else 1]:
+                key = node[can] * self.base[level] + self.searched[query[can], level] + 1 + step
                 at = np.minimum(np.searchsorted(self.keys[level], key), len(self.keys[level]) - 1)
-                hit = (self.keys[level][at] == key) & (counts[query[can], level] + step < self.base - 1)
-                reached.append((query[can][hit], at[hit], more[can][hit] - (step > 0), less[can][hit] - (step < 0)))
+                hit = self.keys[level][at] == key
+                reached.append((query[can][hit], at[hit], surplus[can][hit] - (step > 0), deficit[can][hit] - (step < 0)))
             open_branches.append((level + 1, *map(np.concatenate, zip(*reached))))
 
 
-def _coarse(word: Column) -> Column:
-    """Letters per coarse group."""
-    letters = [chr(c) for c in range(0xFF, 0, -1) if WORD.match(chr(c))]
-    of = lambda k: "".join(c for c in letters if ord(c) % COARSE == k)
-    return F.array(*[F.length(word) - F.length(F.translate(word, of(k), "")) for k in range(COARSE)])
+def near_in_shards(frame: pd.DataFrame) -> pd.DataFrame:
+    """For rows (shard, side, short, word, n): how many words of the shard are one edit away, and the most frequent of them.
+
+    A shard holds words of ``short`` letters and of one more. Two of the longer kind
+    meet in another shard, and two that share both halves count for the first only.
+    """
+    words, times = frame["word"].tolist(), frame["n"].tolist()
+    short, last = frame["short"].to_numpy(), frame["side"].to_numpy() == 1
+    longer = np.fromiter(map(len, words), np.int64, len(words)) > short
+    half = (np.maximum(short - 1, 0) // 2).tolist()
+    near, best = np.zeros(len(words), np.int64), {}
+    for which, other in LetterTrie(pd.factorize(frame["shard"])[0], words).pairs():
+        meet = ~(longer[which] & longer[other])
+        for a, b in zip(which[meet].tolist(), other[meet].tolist()):
+            if one_edit(words[a], words[b]) and not (last[a] and words[a][:half[a]] == words[b][:half[a]]):
+                near[a] += 1
+                best[a] = min(best.get(a, (0, "")), (-times[b], words[b]))
+    found = np.flatnonzero(near).tolist()
+    return pd.DataFrame({"word": [words[i] for i in found], "near": near[found],
+                         "form": [best[i][1] for i in found], "form_n": [-best[i][0] for i in found]}).astype(
+                             {"word": object, "form": object})
 
 
 def near_words(words: DataFrame, factor: int = FORM_FACTOR) -> DataFrame:
@@ -141,61 +159,33 @@ def near_words(words: DataFrame, factor: int = FORM_FACTOR) -> DataFrame:
 
     ``n_near`` counts the words one edit away. The most frequent of them, the first
     in code-point order among equals, is the ``form`` if it occurs ``factor`` times
-    as often as the word.
+    as often as the word. A task holds the words of a shard, which have half their
+    letters in common.
     """
-    steps = [tuple((k == up) - (k == down) for k in range(COARSE)) for up in range(-1, COARSE) for down in range(-1, COARSE)
-             if up != down or up < 0]
-    moves = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-    shard = lambda counts: F.array_join(counts.cast("array<string>"), ",")
-    counted = words.select("word", "n", _coarse(F.col("word")).alias("counts"))
-    home = counted.select(shard(F.col("counts")).alias("shard"), F.lit(-1).alias("surplus"), F.lit(-1).alias("deficit"), "word", "n")
-    visits = counted.select("word", "n", "counts", F.explode(moves).alias("move")).select(
-        F.zip_with("counts", "move", lambda a, b: a + b).alias("there"), "word", "n", "move").where(F.array_min("there") >= 0)
-    within = F.forall("move", lambda m: m == 0)
-    used = lambda sign: F.when(within, 1).otherwise(F.exists("move", lambda m: m == sign).cast("int"))
-    visits = visits.select(shard(F.col("there")).alias("shard"), used(1).alias("surplus"), used(-1).alias("deficit"), "word", "n")
-    rows = home.unionByName(visits).repartition("shard").sortWithinPartitions("shard", "surplus")
+    half = F.shiftright(F.greatest(F.col("short") - 1, F.lit(0)), 1)
+    sides = words.select("word", "n", F.explode(F.array(F.length("word") - 1, F.length("word"))).alias("short")).select(
+        "word", "n", "short", F.posexplode(F.array(F.left("word", half), F.right("word", half))).alias("side", "part"))
+    rows = sides.select(F.concat_ws(" ", "short", "side", "part").alias("shard"), "side", "short", "word", "n").repartition(
+        "shard").sortWithinPartitions("shard")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, own, trie, near, best = None, [], None, None, {}
-
-        def finished() -> pd.DataFrame:
-            held = pd.concat(own)
-            count = near if trie else np.zeros(len(held), np.int64)
-            form = [best.get(i, (0, None)) for i in range(len(held))]
-            return pd.DataFrame({"word": held["word"], "n": held["n"], "n_near": count,
-                                 "form": [f[1] for f in form], "form_n": [-f[0] for f in form]})
-
+        held: list[pd.DataFrame] = []
         for frame in frames:
-            for name, part in frame.groupby("shard", sort=False):
-                if name != shard:
-                    if own:
-                        yield finished()
-                    shard, own, trie, best = name, [], None, {}
-                is_home = part["surplus"].to_numpy() < 0
-                if is_home.any():
-                    own.append(part[is_home])
-                looking = part[~is_home]
-                if not own or not len(looking):
-                    continue
-                if trie is None:
-                    trie = LetterTrie([w for o in own for w in o["word"]])
-                    near = np.zeros(len(trie.words), np.int64)
-                names, times = looking["word"].tolist(), looking["n"].tolist()
-                budget = [looking[c].to_numpy() for c in ("surplus", "deficit")]
-                for which, place in trie.candidates(letter_counts(names), *budget):
-                    for q, p in zip(which.tolist(), place.tolist()):
-                        if one_edit(names[q], trie.words[p]):
-                            at = int(trie.order[p])
-                            near[at] += 1
-                            best[at] = min(best.get(at, (0, "")), (-times[q], names[q]))
-        if own:
-            yield finished()
-
-    found = rows.mapInPandas(search, "word string, n long, n_near long, form string, form_n long")
-    enough = F.col("form_n") >= factor * F.col("n")
-    return found.select("word", "n", "n_near", F.when(enough, F.col("form")).alias("form"),
-                        F.when(enough, F.col("form_n")).alias("form_n"))
+            # The last shard may go on in the next batch.
+            open_from = int(np.searchsorted(frame["shard"].to_numpy() == frame["shard"].iloc[-1], True))
+            if sum(map(len, held)) + open_from >= TOGETHER and (open_from or held[-1]["shard"].iloc[-1] != frame["shard"].iloc[0]):
+                yield near_in_shards(pd.concat([*held, frame[:open_from]], ignore_index=True))
+                held, frame = [], frame[open_from:]
+            held.append(frame)
+        if held:
+            yield near_in_shards(pd.concat(held, ignore_index=True))
+
+    found = rows.mapInPandas(search, "word string, near long, form string, form_n long").groupBy("word").agg(
+        F.sum("near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("rank"), "form")).alias("best"))
+    enough = -F.col("best.rank") >= factor * F.col("n")
+    return words.join(found, "word", "left").select(
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(enough, F.col("best.form")).alias("form"),
+        F.when(enough, -F.col("best.rank")).alias("form_n"))
 
 
 def group_spellings(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS, least: int = LEAST_COUNT,
@@ -210,7 +200,8 @@ def group_spellings(docs: DataFrame, text_col: str = "text", least_letters: int
     don't matter.
     """
     ship_package(docs.sparkSession)
-    words = stored(near_words(count_words(docs, text_col, least_letters, least), factor), "near_words")
+    counted = stored(count_words(docs, text_col, least_letters, least), "word_counts")
+    words = stored(near_words(counted, factor), "near_words")
     links = words.where("form is not null").select("word", F.col("form").alias("root"))
     # Each form is much more frequent than its variant, so chains are short; every pass halves what is left of them.
     while True:

@@ -60,4 +60,5 @@ def test_chunks_own_every_position_once():
 
 def test_odd_rows(documents, no_documents):
     assert found(documents, least=2) == expected([(r[1], r[2]) for r in document_rows()], 2, 2000)
+    assert found(documents.where("text is null")) == []
     assert found(no_documents) == [] and count_phrases(no_documents).count() == 0
