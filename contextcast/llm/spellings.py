@@ -56,15 +56,14 @@ def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = LE
         words: Counter = Counter()
         for frame in frames:
             for text in frame["text"]:
-                words.update(w for w in WORD.findall(lower(text)) if len(w) >= least_letters)
+                words.update(w for w in WORD.findall(lower(text or "")) if len(w) >= least_letters)
                 if len(words) > HELD:
                     yield pd.DataFrame({"word": list(words), "n": list(words.values())})
                     words.clear()
         if words:
             yield pd.DataFrame({"word": list(words), "n": list(words.values())})
 
-    texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text is not null")
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return docs.select(F.col(f"`{text_col}`").alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
