@@ -35,11 +35,11 @@ GROUPS = 16
 LETTERS = "A-Za-zÀ-ÿ"
 WORD = re.compile(f"[{LETTERS}]+")
 #: Distinct words that a task counts before it hands them on.
-HELD = 300_000
+HELD = 200_000
 #: Rows that share a trie, unless one shard has more.
-TOGETHER = 50_000
+TOGETHER = 30_000
 #: Open branches that are followed at once, and words below a branch that end the descent.
-BLOCK, FEW = 200_000, 2
+BLOCK, FEW = 30_000, 2
 
 
 def lower(text: str) -> str:
