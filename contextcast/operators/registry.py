@@ -9,6 +9,7 @@ row count once.
 from __future__ import annotations
 
 import json
+from hashlib import md5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from contextcast.functions.columns import FEATURES, TARGET, version_number
 from contextcast.operators import kernel as K
 
 
+#: Context rows that the models of one job may have together.
+MAX_TOGETHER = 1_000_000
+
+
 class RegistryError(LookupError):
     """A model or version the job needs is not registered or has no context."""
 
@@ -104,51 +109,65 @@ def pinned_model(versions: DataFrame, contexts: DataFrame, model: str = "house_v
     return m
 
 
+def saved_models(versions: DataFrame, contexts: DataFrame, h: float = 0.5, by_task: bool = False,
+                 max_rows: int = K.MAX_CONTEXT_ROWS) -> dict[tuple, K.KernelModel]:
+    """The kernel models of all ``versions`` that have a saved context, keyed by
+    (model, version, task), with contexts collected in one job.
+
+    Each version keeps its own features, ensemble size and seed; context rows that
+    lack one of its features are left out. The task is null unless ``by_task`` is
+    set, where every task of a version gets a model of its own. One version may have
+    ``max_rows`` context rows and all together ``MAX_TOGETHER``; more are refused
+    before any are collected.
+    """
+    params = {(r["model"], r["version"]): dict(r["params"] or {})
+              for r in distinct_versions(versions).select("model", "version", "params").collect()}
+    if not params:
+        return {}
+    wanted = F.struct("model", "version").isin(*[
+        F.struct(F.lit(m).alias("model"), F.lit(v).alias("version")) for m, v in params])
+    chosen = contexts.where(wanted)
+    sizes = chosen.groupBy("model", "version").count().collect()
+    large = sorted({r["model"] for r in sizes if r["count"] > max_rows})
+    if large:
+        raise K.ContextError(f"the contexts of {', '.join(large)} have more than {max_rows} rows")
+    if sum(r["count"] for r in sizes) > MAX_TOGETHER:
+        raise K.ContextError(f"the contexts of {len(sizes)} versions have more than {MAX_TOGETHER} rows together")
+    used = list(dict.fromkeys(f for p in params.values() for f in model_features(p)))
+    rows = chosen.select("model", "version", F.col("task") if by_task else F.lit(None).alias("task"),
+                         F.col("block_id").alias("_key"), F.col(TARGET).cast("double").alias("_y"),
+                         *[F.col(f).cast("double").alias(f) for f in used]).toPandas()
+    models = {}
+    for (model, version, task), part in rows.groupby(["model", "version", "task"], sort=False, dropna=False):
+        settings = params[model, version]
+        features, members = model_features(settings), int(settings.get("n_estimators") or 1)
+        values = part[[*features, "_y"]].to_numpy(dtype=float, na_value=float("nan"))
+        part = part[((values >= 0) & (values < float("inf"))).all(axis=1)]
+        if part.empty:
+            continue
+        frame = part[["_key", "_y", *features]].rename(columns={f: f"_x{i}" for i, f in enumerate(features)})
+        seed = settings.get("seed") or "42"
+        frame["_members"] = [[md5(f"{seed}:member:{e}:{key}".encode()).hexdigest() for e in range(1, members + 1)]
+                             for key in frame["_key"]]
+        fitted = K.model_from_pandas(frame, features, members, h)
+        fitted.meta.update({"model": model, "version": int(version), "params": settings})
+        models[model, int(version), task if isinstance(task, str) else None] = fitted
+    return models
+
+
 def pinned_models(versions: DataFrame, contexts: DataFrame, h: float = 0.5,
                   skip_task_models: bool = True, max_rows: int = K.MAX_CONTEXT_ROWS) -> tuple[dict, dict]:
-    """Latest version of every registered model, and the kernel model of each
-    latest version, all contexts collected in one job. The bound on context rows
-    holds for each model by itself.
+    """Latest version of every registered model, and the kernel model of each.
 
     Returns ``({model: version}, {model: KernelModel})``. Models served per
     task (a ``task_column`` parameter) and versions without a saved context
     get no kernel model.
     """
-    latest = latest_versions(versions).collect()
-    numbers = {r["model"]: int(r["version"]) for r in latest}
-    wanted = [r for r in latest
-              if not (skip_task_models and (r["params"] or {}).get("task_column"))]
-    if not wanted:
-        return numbers, {}
-    plan = {r["model"]: (int(r["version"]), dict(r["params"] or {})) for r in wanted}
-    pairs = [F.struct(F.lit(m).alias("model"), F.lit(v).alias("version")) for m, (v, _) in plan.items()]
-    chosen = contexts.where(F.struct("model", "version").isin(*pairs))
-    seeds = F.create_map(*[x for m, (_, p) in plan.items() for x in (F.lit(m), F.lit(str(p.get("seed") or "42")))])
-    sizes = F.create_map(*[x for m, (_, p) in plan.items()
-                           for x in (F.lit(m), F.lit(int(p.get("n_estimators") or 1)))])
-    with_members = chosen.withColumn("_seed", seeds[F.col("model")]).withColumn("_e", sizes[F.col("model")])
-    digests = F.expr("transform(sequence(1, _e), e -> md5(concat(_seed, ':member:', "
-                     "cast(e AS string), ':', cast(block_id AS string))))")
-    all_features = sorted({f for _, p in plan.values() for f in model_features(p)},
-                          key=lambda f: (FEATURES + [f]).index(f))
-    cols = [F.col("model"), F.col("block_id").alias("_key"), F.col(TARGET).cast("double").alias("_y"),
-            digests.alias("_members")] + [F.col(f).cast("double").alias(f) for f in all_features]
-    large = [r["model"] for r in chosen.groupBy("model").count().where(F.col("count") > max_rows).collect()]
-    if large:
-        raise K.ContextError(f"the contexts of {', '.join(large)} have more than {max_rows} rows")
-    rows = with_members.select(*cols).toPandas()
-    models = {}
-    for name, part in rows.groupby("model", sort=False):
-        version, params = plan[name]
-        feats = model_features(params)
-        frame = part[["_key", "_y", "_members"]].copy()
-        for i, f in enumerate(feats):
-            frame[f"_x{i}"] = part[f].to_numpy()
-        m = K.model_from_pandas(frame.reset_index(drop=True), feats,
-                                int(params.get("n_estimators") or 1), h)
-        m.meta.update({"model": name, "version": version, "params": params})
-        models[name] = m
-    return numbers, models
+    latest = latest_versions(versions)
+    numbers = {r["model"]: int(r["version"]) for r in latest.select("model", "version").collect()}
+    if skip_task_models:
+        latest = latest.where(F.col("params")["task_column"].isNull())
+    return numbers, {m: k for (m, _, _), k in saved_models(latest, contexts, h, max_rows=max_rows).items()}
 
 
 RUN_SCHEMA = T.StructType([

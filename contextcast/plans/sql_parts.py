@@ -113,3 +113,43 @@ def latest_version_cte(model: str = "house_value_icl", name: str = "lv") -> str:
     """The greatest integer version of ``model`` with its parameters."""
     return f"""{name} AS (SELECT CAST(version AS INTEGER) AS version, params FROM model_versions
        WHERE model = '{model}' ORDER BY CAST(version AS INTEGER) DESC LIMIT 1)"""
+
+
+MODEL_INPUTS = [*FEATURES, "Population"]
+
+
+def _by_name(name: str, table: str = "") -> str:
+    return f"CASE {name} " + " ".join(f"WHEN '{f}' THEN {table}{f}" for f in MODEL_INPUTS) + " END"
+
+
+def version_kernel_ctes(queries: str, h: float = 0.5) -> str:
+    """CTEs ending in ``vk_p(_qkey, model, version, prediction)``: what each version
+    predicts for the rows of ``queries`` (_qkey, model, version, task, the model
+    inputs) from its own context, features, ensemble size and seed. Only rows with
+    all features of their version get a prediction."""
+    same = "v.model = q.model AND v.version = q.version AND v.task IS NOT DISTINCT FROM q.task"
+    group = "model, version, task"
+    return f"""vk_params AS (SELECT DISTINCT ON (model, CAST(version AS INTEGER)) model, CAST(version AS INTEGER) AS version,
+       CAST(params['n_estimators'] AS INTEGER) AS e, params['seed'] AS seed, string_split(params['features'], ',') AS feats
+  FROM model_versions ORDER BY model, CAST(version AS INTEGER)),
+vk_long AS (SELECT c.model, c.version, c.task, c.block_id, c.MedHouseVal AS y, p.e, p.seed, f.f, {_by_name('f.f', 'c.')} AS x
+  FROM version_contexts c JOIN vk_params p USING (model, version), unnest(p.feats) f(f)),
+vk_ok AS (SELECT * FROM vk_long QUALIFY count(*) FILTER (x IS NULL) OVER (PARTITION BY {group}, block_id) = 0),
+vk_stat AS (SELECT {group}, f, avg(x) AS m, stddev_pop(x) AS s, max(x) = min(x) AS c FROM vk_ok GROUP BY ALL),
+vk_cz AS (SELECT o.{group.replace(', ', ', o.')}, o.block_id, o.f, CASE WHEN s.c THEN 0 ELSE (o.x - s.m) / s.s END AS z
+  FROM vk_ok o JOIN vk_stat s ON o.model = s.model AND o.version = s.version AND o.task IS NOT DISTINCT FROM s.task AND o.f = s.f),
+vk_rows AS (SELECT DISTINCT {group}, block_id, y, e AS size, seed FROM vk_ok),
+vk_mem AS (SELECT * FROM (SELECT r.*, m.e FROM vk_rows r, unnest(range(1, size + 1)) m(e))
+  QUALIFY row_number() OVER (PARTITION BY {group}, e ORDER BY md5(seed || ':member:' || e || ':' || block_id), block_id)
+    <= CASE WHEN size = 1 THEN 1e9 ELSE (4 * count(*) OVER (PARTITION BY {group}, e) + 4) // 5 END),
+vk_q AS (SELECT q._qkey, v.{group.replace(', ', ', v.')}, v.f, {_by_name('v.f', 'q.')} AS x, v.m, v.s, v.c
+  FROM {queries} q JOIN vk_stat v ON {same}),
+vk_qz AS (SELECT _qkey, {group}, f, CASE WHEN c THEN 0 ELSE (x - m) / s END AS z FROM vk_q
+  QUALIFY count(*) FILTER (NOT {ok('x')}) OVER (PARTITION BY _qkey, {group}) = 0),
+vk_d AS (SELECT q._qkey, q.model, q.version, q.task, v.block_id, sum(power(q.z - v.z, 2)) AS d
+  FROM vk_qz q JOIN vk_cz v ON {same} AND v.f = q.f GROUP BY ALL),
+vk_w AS (SELECT q._qkey, q.model, q.version, v.e, v.y,
+                exp(-(q.d - min(q.d) OVER (PARTITION BY q._qkey, q.model, q.version, v.e)) / {2.0 * h * h}) AS w
+  FROM vk_d q JOIN vk_mem v ON {same} AND v.block_id = q.block_id),
+vk_p AS (SELECT _qkey, model, version, avg(p) AS prediction
+  FROM (SELECT _qkey, model, version, e, sum(w * y) / sum(w) AS p FROM vk_w GROUP BY ALL) GROUP BY _qkey, model, version)"""

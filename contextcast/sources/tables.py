@@ -48,6 +48,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "block_id bigint, model string, version int, prediction double, scored_at timestamp"),
     "score_requests": struct("request_id bigint, received_at timestamp, model string, payload string"),
     "response_log": struct("request_id bigint, pos int, response string, logged_at timestamp"),
+    "response_versions": struct("request_id bigint, pos int, model string, version int"),
     "range_cases": struct(
         "case_id bigint, MedInc double, HouseAge double, AveRooms double, "
         "AveOccup double, lo double, hi double"),

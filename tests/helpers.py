@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["housing_blocks", "model_versions", "version_contexts", "predictions", "score_requests",
-          "response_log", "range_cases", "tool_calls", "questions"]
+          "response_log", "response_versions", "range_cases", "tool_calls", "questions"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
