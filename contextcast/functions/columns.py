@@ -64,6 +64,12 @@ def all_valid(cols) -> Column:
     return invalid_reason(cols).isNull()
 
 
+def all_finite(cols) -> Column:
+    """True when every column is a finite number, of either sign."""
+    return F.forall(F.array(*[_c(c).cast("double") for c in cols]),
+                    lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+
+
 def normalize_name(col) -> Column:
     """Trimmed, lower-cased, inner spaces as '_' (null stays null)."""
     return F.regexp_replace(F.lower(F.trim(_c(col))), " ", "_")

@@ -13,13 +13,26 @@ def _c(col) -> Column:
 
 
 def fixed_decimals(col, places: int) -> Column:
-    """The value rounded half away from zero to exactly ``places`` decimals.
+    """The value to exactly ``places`` decimals, rounded by the exact value of the double.
 
-    The double goes through a decimal first, whose value is the double's
-    shortest round-trip spelling, so 1.0005 gives 1.001 at 3 places.
+    1.0005 is stored as 1.000499999… and gives 1.000; an exact tie goes to the even
+    digit, so 0.0625 gives 0.062. Null for a value that is not finite.
     """
-    d = _c(col).cast("decimal(38,18)")
-    return F.round(d, places).cast(f"decimal(38,{places})").cast("string")
+    x = _c(col).cast("double")
+    size, scale = F.abs(x), 10 ** places
+    # Twice the scaled value, less the odd number at the tie: exact, since each half of
+    # the double's digits times the scale fits a double.
+    head = size.cast("float").cast("double")
+    below = F.floor(size * scale)
+    over = (head * (2 * scale) - (2 * below + 1).cast("double")) + (size - head) * (2 * scale)
+    units = below + F.when((over > 0) | ((over == 0) & (below % 2 == 1)), 1).otherwise(0)
+    whole = F.floor(units / scale).cast("string")
+    text = F.concat(whole, F.lit("."), F.lpad((units % scale).cast("string"), places, "0")) if places else whole
+    # What larger doubles have after the point is short enough for an exact decimal.
+    exact = F.floor(size).cast("decimal(27,0)") + (size - F.floor(size)).cast("decimal(11,10)")
+    large = F.bround(exact, places).cast(f"decimal(38,{places})").cast("string")
+    text = F.when(size * scale < 2**52, text).when(size < float("inf"), large)
+    return F.when(x < 0, F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def shortest_decimal(col) -> Column:

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contextcast.functions.columns import FEATURES, TARGET, all_valid, seeded_digest
+from contextcast.functions.columns import FEATURES, TARGET, all_finite, all_valid, seeded_digest
 from contextcast.session import ship_package
 
 # Largest context collected into one model; beyond it a context is refused
@@ -73,6 +73,7 @@ class KernelModel:
     h: float = 0.5
     labels: np.ndarray | None = None
     meta: dict = field(default_factory=dict)
+    signed: bool = False
 
     @property
     def n(self) -> int:
@@ -181,11 +182,12 @@ class KernelModel:
         return idx, wts
 
 
-def valid_matrix(frames) -> tuple[np.ndarray, np.ndarray]:
-    """Stack feature Series into a matrix and flag rows that can be scored."""
+def valid_matrix(frames, signed: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Stack feature Series into a matrix and flag rows that can be scored: all values
+    are finite and, unless ``signed``, not negative."""
     Q = np.column_stack([pd.to_numeric(s, errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
                          for s in frames])
-    ok = np.isfinite(Q).all(axis=1) & (Q >= 0).all(axis=1)
+    ok = np.isfinite(Q).all(axis=1) & (signed | (Q >= 0).all(axis=1))
     return Q, ok
 
 
@@ -198,11 +200,11 @@ def _masked(values: np.ndarray, ok: np.ndarray) -> pd.Series:
 def collect_context(context: DataFrame, features=FEATURES, target: str = TARGET,
                     key: str = "block_id", n_estimators: int = 1, seed=42,
                     label_col: str | None = None, extra=(),
-                    max_rows: int = MAX_CONTEXT_ROWS) -> pd.DataFrame:
+                    max_rows: int = MAX_CONTEXT_ROWS, signed: bool = False) -> pd.DataFrame:
     """Collect a bounded context (at most ``max_rows`` rows, checked) as pandas.
 
     Rows with a null, NaN, infinite or negative feature (or target, for a
-    regression context) are left out. Ensemble membership digests are computed
+    regression context) are left out; ``signed`` allows negative ones. Ensemble membership digests are computed
     in Spark from each key. ``extra`` columns are carried along, e.g. a task or
     an ordering digest.
     """
@@ -216,7 +218,8 @@ def collect_context(context: DataFrame, features=FEATURES, target: str = TARGET,
                           for e in range(1, int(n_estimators) + 1)]).alias("_members"))
     cols += [F.col(c) for c in extra]
     checked = features + ([target] if label_col is None else [])
-    rows = context.where(all_valid(checked)).select(*cols).limit(max_rows + 1).toPandas()
+    usable = all_finite(checked) if signed else all_valid(checked)
+    rows = context.where(usable).select(*cols).limit(max_rows + 1).toPandas()
     if len(rows) > max_rows:
         raise ContextError(f"context has more than {max_rows} rows")
     return rows
@@ -224,15 +227,15 @@ def collect_context(context: DataFrame, features=FEATURES, target: str = TARGET,
 
 def fit(context: DataFrame, features=FEATURES, target: str = TARGET, key: str = "block_id",
         n_estimators: int = 1, seed=42, h: float = 0.5, label_col: str | None = None,
-        max_rows: int = MAX_CONTEXT_ROWS) -> KernelModel:
+        max_rows: int = MAX_CONTEXT_ROWS, signed: bool = False) -> KernelModel:
     """Fit a model from a context DataFrame (bounded, checked, then collected)."""
     rows = collect_context(context, features, target, key, n_estimators, seed, label_col,
-                           max_rows=max_rows)
-    return model_from_pandas(rows, features, n_estimators, h)
+                           max_rows=max_rows, signed=signed)
+    return model_from_pandas(rows, features, n_estimators, h, signed)
 
 
 def model_from_pandas(rows: pd.DataFrame, features, n_estimators: int = 1,
-                      h: float = 0.5) -> KernelModel:
+                      h: float = 0.5, signed: bool = False) -> KernelModel:
     """Build a model from collected context rows (see ``collect_context``)."""
     if len(rows) == 0:
         raise ContextError("context is empty")
@@ -254,7 +257,7 @@ def model_from_pandas(rows: pd.DataFrame, features, n_estimators: int = 1,
             mask = np.zeros(n, dtype=bool)
             mask[order[:k]] = True
             members[e] = mask
-    return KernelModel(list(features), ids, X, y, mean, std, members, float(h), labels)
+    return KernelModel(list(features), ids, X, y, mean, std, members, float(h), labels, signed=signed)
 
 
 # ---- Spark surface -----------------------------------------------------------
@@ -263,7 +266,7 @@ def predict_column_udf(model: KernelModel):
     """The vectorized scoring function of ``model`` as a pandas UDF."""
 
     def score(*series: pd.Series) -> pd.Series:
-        Q, ok = valid_matrix(series)
+        Q, ok = valid_matrix(series, model.signed)
         out = np.full(Q.shape[0], np.nan)
         if ok.any():
             out[ok] = model.predict(Q[ok])
@@ -276,7 +279,8 @@ def predict_column_udf(model: KernelModel):
 def predict_column(model: KernelModel, *cols) -> Column:
     """A column with the model's prediction for the given feature columns.
 
-    Null when any feature is null, NaN, infinite or negative.
+    Null when any feature is null, NaN, infinite or, for a model of unsigned values,
+    negative.
     """
     args = [F.col(c) if isinstance(c, str) else c for c in (cols or model.features)]
     return predict_column_udf(model)(*args)

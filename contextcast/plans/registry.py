@@ -7,10 +7,12 @@ from the exported registry tables, so every run starts from the same state.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextcast.functions.columns import FEATURES, TARGET, normalize_name
+from contextcast.functions.columns import FEATURES, TARGET, all_finite, normalize_name
 from contextcast.operators import blocks as B
 from contextcast.operators import kernel as K
 from contextcast.operators.metrics import r2_expr, rmse_expr
@@ -183,6 +185,47 @@ def evaluate_and_register_model(spark: SparkSession, tables: str, model: str = M
         "model string, version int, n_context bigint, n_test bigint, n_eval bigint, rmse double, r2 double")
 
 
+def onboard_labeled_table(spark: SparkSession, table: DataFrame, key: str, target: str, model: str,
+                          store: ModelStore | None = None, n: int = 100, n_examples: int = 3, seed=42,
+                          test_size: float = 0.2, h: float = 0.5) -> DataFrame:
+    """Turn any labeled table into an evaluated, registered model; one row tells how it did.
+
+    Every column but ``key`` (a whole number) and ``target`` is a feature, with the type
+    it has in the table; values may be negative, rows with a value that is null, NaN or
+    infinite are left out. ``n`` training rows are the context. Accuracy is measured on
+    all test rows. The context, the signature and the first ``n_examples`` test rows are
+    saved together, and the version is reloaded and must predict those rows as before.
+    """
+    store = store or ModelStore(spark, run_folder(spark, "model-store"))
+    features = [c for c in table.columns if c not in (key, target)]
+    usable = table.where(all_finite([*features, target]))
+    split = written_once(B.assign_split(usable, key, test_size, seed), "labeled-table")
+    context = B.context_sample(split, key, n, seed).select(key, *features, target)
+    fitted = K.fit(context, features, target, key, 1, seed, h, signed=True)
+    measured = K.predict(fitted, split.where("split = 'test'")).agg(
+        F.count(F.lit(1)).alias("n_test"), rmse_expr(target).alias("rmse"), r2_expr(target).alias("r2")).first()
+    head = K.predict(fitted, B.eval_head(split, key, n_examples, seed)).orderBy("rank").select(
+        key, "prediction", F.to_json(F.struct(*features)).alias("row")).collect()
+
+    signature = inferred_signature(table, features, target)
+    version = store.save_examples(model, context, key, features, target, _default_params(fitted.n, seed, 1, features),
+                                  signature, [r["row"] for r in head])
+    saved, params, examples = store.load_examples(model, version)
+    again = K.fit(saved, params["features"].split(","), params["target"], params["key"], int(params["n_estimators"]),
+                  params["seed"], h, signed=True)
+    types = ", ".join(f"`{f}` {saved.schema[f].dataType.simpleString()}" for f in features)
+    rows = spark.createDataFrame([(i, e) for i, e in enumerate(examples)], "i int, row string").select(
+        "i", F.from_json("row", types).alias("r")).select("i", "r.*")
+    for r in K.predict(again, rows).collect():
+        if abs(r["prediction"] - head[r["i"]]["prediction"]) > 1e-9:
+            raise RuntimeError(f"reloaded {model} v{version} disagrees on example row {r['i'] + 1}")
+    inputs = [(i["name"], i["type"]) for i in json.loads(signature)["inputs"]]
+    return spark.createDataFrame(
+        [(model, version, inputs, [r[key] for r in head], fitted.n, measured["n_test"], measured["rmse"], measured["r2"])],
+        "model string, version int, inputs array<struct<name:string,type:string>>, example_keys array<bigint>, "
+        "n_context bigint, n_test bigint, rmse double, r2 double")
+
+
 def run_log(spark: SparkSession, tables: str, model: str = MODEL,
             store: ModelStore | None = None) -> DataFrame:
     """The run record appended by one evaluate-and-register run."""

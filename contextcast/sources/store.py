@@ -21,6 +21,7 @@ an executor mid-write (a failed write leaves no committed files).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -54,6 +55,8 @@ CONTEXT_SCHEMA = T.StructType([
     T.StructField("MedHouseVal", T.DoubleType()),
 ])
 
+#: Where context rows of tables with other columns keep their features and label.
+OTHER_VALUES = [T.StructField("inputs", T.MapType(T.StringType(), T.DoubleType())), T.StructField("label", T.DoubleType())]
 
 SAVE_ID = T.StructField("save_id", T.StringType())
 
@@ -116,6 +119,24 @@ class ModelStore:
             version = int(top)
         return load_version(versions, self.contexts(), model, int(version))
 
+    def load_examples(self, model: str, version: int) -> tuple[DataFrame, dict, list[str]]:
+        """Context rows of a version of any table, its parameters and its example rows.
+
+        The rows have the key, the features and the label under their own names; the
+        features have the types of the signature.
+        """
+        row = self.versions().where((F.col("model") == F.lit(model)) & (F.col("version") == F.lit(int(version)))).first()
+        if row is None:
+            raise RegistryError(f"model {model!r} has no version {version}")
+        params, inputs = row["params"], json.loads(row["signature"])["inputs"]
+        stored = read_or_empty(self.spark, self.contexts_path, T.StructType([*CONTEXT_SCHEMA.fields, SAVE_ID, *OTHER_VALUES]))
+        own = stored.where((F.col("model") == F.lit(model)) & (F.col("version") == F.lit(int(version)))
+                           & (F.col("save_id") == F.lit(row["save_id"])))
+        rows = own.select(F.col("block_id").alias(params["key"]),
+                          *[F.col("inputs")[i["name"]].cast(i["type"]).alias(i["name"]) for i in inputs],
+                          F.col("label").alias(params["target"]))
+        return rows, params, [json.dumps(e) for e in json.loads(row["input_example"])]
+
     # ---- writing ------------------------------------------------------------
     def import_registry(self, versions: DataFrame, contexts: DataFrame) -> "ModelStore":
         """Seed the store from exported registry tables (copies collapse)."""
@@ -158,12 +179,34 @@ class ModelStore:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         context.select(*cols, F.lit(save_id).alias("save_id")).write.mode("append").partitionBy("model", "version") \
             .parquet(self.contexts_path)
-        row = [(model, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status,
-                signature, {str(k): str(v) for k, v in params.items()},
-                "[" + ", ".join(r["row"] for r in example) + "]", save_id)]
-        self.spark.createDataFrame(row, VERSION_SCHEMA).write.mode("append").parquet(self.versions_path)
+        self._publish(model, version, status, signature, params, [r["row"] for r in example], save_id)
+        return version
+
+    def save_examples(self, model: str, context: DataFrame, key: str, features, target: str, params: dict,
+                      signature: str, examples: list[str]) -> int:
+        """Save context rows of a table with any columns as the next version of ``model``.
+
+        ``examples`` are JSON objects of the features, kept with the version so that a
+        reloaded one can be tried out. Commits like ``save``.
+        """
+        if context.isEmpty():
+            raise RegistryError(f"the context of {model!r} has no rows")
+        save_id, version = uuid.uuid4().hex, self.next_version(model)
+        values = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f"`{f}`").cast("double"))])
+        context.select(
+            F.lit(model).alias("model"), F.lit(version).alias("version"), F.col(f"`{key}`").cast("long").alias("block_id"),
+            values.alias("inputs"), F.col(f"`{target}`").cast("double").alias("label"), F.lit(save_id).alias("save_id")) \
+            .write.mode("append").partitionBy("model", "version").parquet(self.contexts_path)
+        self._publish(model, version, "READY", signature, {**params, "key": key, "target": target}, examples, save_id)
         return version
 
+    def _publish(self, model: str, version: int, status: str, signature: str, params: dict, examples: list[str],
+                 save_id: str) -> None:
+        """Append the version row, which makes the context rows of ``save_id`` visible."""
+        row = [(model, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, signature,
+                {str(k): str(v) for k, v in params.items()}, "[" + ", ".join(examples) + "]", save_id)]
+        self.spark.createDataFrame(row, VERSION_SCHEMA).write.mode("append").parquet(self.versions_path)
+
     def append_run(self, run_name: str, model: str, version: int, metrics: dict,
                    params: dict) -> str:
         """Append one run record; earlier records are never changed."""

@@ -11,10 +11,10 @@ TABLES = ["housing_blocks", "model_versions", "version_contexts", "predictions",
           "response_log", "response_versions", "range_cases", "tool_calls", "questions"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, also=()) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in [*TABLES, *also]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.sql(sql).df()
 

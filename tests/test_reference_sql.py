@@ -3,7 +3,7 @@ running that statement over the same tables."""
 
 import pytest
 
-from contextcast.plans import evaluation, quality, registry, scoring, serving
+from contextcast.plans import evaluation, imputation, quality, registry, scoring, serving
 from helpers import assert_frames_match, duck
 
 CASES = {
@@ -38,6 +38,7 @@ MORE = {
     "align_predictions": (scoring.align_predictions, scoring.ALIGN_PREDICTIONS_SQL, ["block_id", "version"]),
     "rmse": (scoring.rmse, scoring.RMSE_SQL, ["model", "version"]),
     "r2": (scoring.r2, scoring.R2_SQL, ["model", "version"]),
+    "fill_missing_features": (imputation.fill_missing_features, imputation.FILL_MISSING_FEATURES_SQL, ["block_id"]),
     "rescore_stale": (scoring.rescore_stale, scoring.RESCORE_STALE_SQL, ["block_id"]),
     "row_reconciliation": (scoring.row_reconciliation, scoring.ROW_RECONCILIATION_SQL, None),
     "stale_prediction_summary": (scoring.stale_prediction_summary, scoring.STALE_PREDICTION_SUMMARY_SQL, ["model"]),
