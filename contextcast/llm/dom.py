@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: The start of a tag, a comment or another declaration.
+MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*)|/)")
+#: The rest of a tag. A quote opens a value only right after an equals sign; elsewhere it is a plain character.
+REST = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>)))*+)>""")
+ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -40,20 +44,27 @@ class Page:
         source = source or ""
         self.root = Node("#root", frozenset(), None, 0)
         self.nodes, self.texts, self.length = [self.root], [], max(1, len(source))
-        self.stack, self.block = [self.root], 0
+        self.stack, self.block, self.open = [self.root], 0, Counter()
         at = 0
         while at < len(source):
             found = MARKUP.search(source, at)
             self._text(source[at:found.start() if found else len(source)])
             if not found:
                 break
-            at = found.end()
-            if found[2]:
-                tag = found[2].lower()
+            if not found[2]:
+                close = "-->" if found[0] == "<!--" else ">"
+                # A comment may end with its own dashes: <!-->
+                end = source.find(close, found.end() - 2 if close == "-->" else found.end())
+                at = end + len(close) if end >= 0 else len(source)
+            else:
+                tag, rest = found[2].lower(), REST.match(source, found.end())
+                if not rest:
+                    break  # an unfinished tag takes the rest of the page
+                at = rest.end()
                 if found[1]:
                     self._close(tag, at)
                 else:
-                    self._open(tag, found[3], found.start())
+                    self._open(tag, rest[1], found.start())
                     if tag in RAW:
                         end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
                         at = end.end() if end else len(source)
@@ -70,15 +81,17 @@ class Page:
     def _pop(self, depth: int, at: int) -> None:
         for node in self.stack[depth:]:
             node.end = at
+            self.open[node.tag] -= 1
         del self.stack[depth:]
 
     def _open(self, tag: str, attributes: str, at: int) -> None:
         if tag not in INLINE:
             self.block += 1
             closes = CLOSES.get(tag, {"p"})  # a block ends an open paragraph
-            for depth in range(len(self.stack) - 1, 0, -1):
+            may_close = tag != "br" and any(self.open[t] for t in closes)
+            for depth in range(len(self.stack) - 1, 0, -1) if may_close else ():
                 here = self.stack[depth].tag
-                if here in closes and tag != "br":
+                if here in closes:
                     self._pop(depth, at)
                     break
                 if here in BOUNDARY or here not in INLINE and here != "p" and tag not in CLOSES:
@@ -88,11 +101,12 @@ class Page:
         self.nodes.append(node)
         if tag not in VOID:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def _close(self, tag: str, at: int) -> None:
         if tag not in INLINE:
             self.block += 1
-        for depth in range(len(self.stack) - 1, 0, -1):
+        for depth in range(len(self.stack) - 1, 0, -1) if self.open[tag] else ():
             if self.stack[depth].tag == tag:
                 self._pop(depth, at)
                 return

@@ -8,7 +8,8 @@ taken, so an article is never kept inside a dropped menu.
 
 The trees are fitted once per job on page layouts generated here, whose main text
 is known: menus, headers, footers, sidebars, notices, adverts, forms and comments
-around articles, marked up with semantic elements or with class names.
+around articles. Half of the articles are marked by semantic elements or class names,
+the others lie in plain blocks, tables or the bare body.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ for i, words in enumerate(PARTS.values()):
     for word in words:
         WORD_BITS[word] |= 1 << len(KINDS) + i
 BITS = np.arange(len(KINDS) + len(PARTS))
+#: Pages that say where their article is are read differently from those that don't.
+NAMES_ARTICLE = KIND_BITS["article"] | WORD_BITS["article"]
 
 
 def features(page: Page) -> np.ndarray:
@@ -77,9 +80,12 @@ def features(page: Page) -> np.ndarray:
     siblings = np.array([1] + [len(node.parent.children) for node in nodes[1:]])
     starts, ends = np.array([(node.start, node.end) for node in nodes]).T
     text, links, marks, above = (np.array(v) for v in (text, links, marks, above))
+    largest = np.zeros(n)  # longest text among the children of a node
+    np.maximum.at(largest, ups[1:], text[1:])
     measures = np.stack([
         np.log1p(text), links / (text + 1), text / np.maximum(1, ends - starts), np.log(tags), np.array(depth),
-        starts / page.length, siblings, text / (text[ups] + 1), np.log1p(text[ups])], axis=1)
+        starts / page.length, siblings, text / (text[ups] + 1), np.log1p(text[ups]), text[ups] / (text[0] + 1),
+        np.log1p(largest[ups]), np.full(n, (marks & NAMES_ARTICLE).any())], axis=1)
     return np.hstack([measures, marks[:, None] >> BITS & 1, above[:, None] >> BITS & 1])
 
 
@@ -112,13 +118,21 @@ def main_texts(sources: list[str | None], model: BoostedTrees, together: int = 6
 
 
 def example_page(draw: random.Random) -> str:
-    """A made-up page; every element of its main text carries the attribute word ``truth``."""
+    """A made-up page; every element of its main text carries the attribute word ``truth``.
+
+    In half of the pages nothing names the article: it lies in plain or oddly named
+    blocks, a table cell or the bare body, and only its text tells it from the rest.
+    """
     def prose(low: int, high: int) -> str:
         return " ".join("".join(draw.choices("aeiounrtslm", k=draw.randint(2, 9))) for _ in range(draw.randint(low, high))) + "."
 
     def linked(count: int) -> str:
         return "".join(f'<li><a href="/x">{prose(1, 3)}</a></li>' for _ in range(count))
 
+    def neutral(tag: str = "div") -> str:
+        name = "".join(draw.choices("bcdfghjkqvwxz", k=4))
+        return f"<{tag} {draw.choice(['', f'id={name}', f'class={chr(34)}{name}-{draw.randint(1, 12)} {name[::-1]}{chr(34)}'])}>"
+
     def part(kind: str, tag: str, body: str) -> str:
         if draw.random() < 0.5:
             return f"<{tag}>{body}</{tag}>"
@@ -131,23 +145,42 @@ def example_page(draw: random.Random) -> str:
                             f"<h2>{prose(1, 6)}</h2>", f"<ul><li>{inner}</li><li>{prose(1, 9)}</li></ul>", f"<blockquote>{inner}</blockquote>"])
 
     longest = draw.choice([5, 30, 120])
-    story = f"<h1>{prose(2, 12)}</h1>" + "".join(paragraph(longest) for _ in range(draw.randint(0, 25)))
+    story = [f"<h1>{prose(2, 12)}</h1>"] * (draw.random() < 0.8) + [
+        paragraph(draw.choice([longest, longest, 4, 60])) for _ in range(draw.randint(0, 25))]
+    story = [p.replace(">", " role=truth>", 1) for p in story or [f"<p>{prose(3, 40)}</p>"]]
     if draw.random() < 0.2:
-        story += part("share", "div", linked(3))
-    opening = draw.choice(["<article {}>", "<main {}>", '<div class="%s" {}>' % draw.choice(PARTS["article"])])
-    article = opening.format("role=truth") + story + f"</{opening[1:].split()[0]}>"
-    before = [part("menu", "nav", f"<ul>{linked(draw.randint(2, 12))}</ul>"), part("header", "header", prose(1, 12)),
-              part("notice", "div", f"<p>{prose(5, 30)}</p>") if draw.random() < 0.5 else f'<div class="notice">{prose(5, 30)}</div>',
-              f'<div class="{draw.choice(PARTS["advert"])}">{prose(2, 40)}</div>']
-    after = [part("footer", "footer", prose(2, 30)), part("sidebar", "aside", f"<h3>{prose(1, 3)}</h3><ul>{linked(5)}</ul><p>{prose(5, 30)}</p>"),
+        story.append(part("share", "div", linked(3)))
+    marked, text = draw.random() < 0.5, "".join(story)
+    if marked:
+        opening = draw.choice(["<article {}>", "<main {}>", '<div class="%s" {}>' % draw.choice(PARTS["article"])])
+        text = opening.format("role=truth") + text + f"</{opening[1:].split()[0]}>"
+    menu = lambda: part("menu", "nav", f"<ul>{linked(draw.randint(2, 12))}</ul>")
+    before = [menu(), part("header", "header", prose(1, 12)),
+              part("notice", "div", f"<p>{prose(5, 30)}</p>") if draw.random() < 0.5 and marked else f'<div class="notice">{prose(5, 30)}</div>',
+              f'<div class="{draw.choice(PARTS["advert"])}">{prose(2, 40)}</div>', f"{neutral()}<ul>{linked(draw.randint(3, 12))}</ul></div>"]
+    sidebar = part("sidebar", "aside", f"<h3>{prose(1, 3)}</h3><ul>{linked(5)}</ul><p>{prose(5, 30)}</p>")
+    after = [part("footer", "footer", prose(2, 30)), sidebar,
              f'<div class="{draw.choice(PARTS["comments"])}">' + "".join(f"<p>{prose(3, 60)}</p>" for _ in range(4)) + "</div>",
              f'<form class="{draw.choice(PARTS["form"])}"><label>{prose(1, 4)}</label><input></form>',
              f'<div class="{draw.choice(PARTS["advert"])}">{prose(2, 40)}</div>']
-    pick = lambda parts: "".join(draw.sample(parts, draw.randint(1, len(parts))))
-    return f"<html><head><title>{prose(2, 9)}</title></head><body>{pick(before)}{article}{pick(after)}</body></html>"
-
-
-def train(pages: int = 250, seed: int = 11) -> BoostedTrees:
+    pick = lambda parts: "".join(draw.sample(parts, draw.randint(0 if not marked else 1, len(parts))))
+    if not marked:
+        layout = draw.choice(["bare", "blocks", "blocks", "table", "columns"])
+        if layout == "table":
+            cells = [f"{neutral('td')}<ul>{linked(4)}</ul></td>", f"{neutral('td')}{text}</td>", f"<td>{menu()}</td>"]
+            text = f"<table><tr>{''.join(cells[draw.randint(0, 1):draw.randint(2, 3)])}</tr></table>"
+        elif layout != "bare":
+            for _ in range(draw.randint(1, 3)):
+                text = f"{neutral()}{text}</div>"
+            if layout == "columns":
+                text = f"{neutral()}{text}{neutral()}{draw.choice([sidebar, f'<ul>{linked(6)}</ul>'])}</div></div>"
+    body = text if not marked and draw.random() < 0.25 else pick(before) + text + pick(after)
+    for _ in range(draw.choice([0, 0, 1, 2])):
+        body = f"{neutral()}{body}</div>"
+    return f"<html><head><title>{prose(2, 9)}</title></head><body>{body}</body></html>"
+
+
+def train(pages: int = 800, seed: int = 11) -> BoostedTrees:
     """Fit the trees to generated pages; the same seed gives the same trees."""
     draw, x, y = random.Random(seed), [], []
     unmarked = frozenset(w for part, words in PARTS.items() if part != "article" for w in words)
@@ -181,7 +214,9 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``: the article, blocks in page order joined by one space.
 
     Character references are decoded and white space inside a block becomes one
-    space. Null, empty and text-free pages give an empty text. A column of
+    space. Null, empty and text-free pages give an empty text. Pages of any length
+    are read whole, in time that grows with their length. Repeated rows come out as
+    often as they go in, an empty table gives an empty result, and a column of
     ``pages`` named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
