@@ -1,22 +1,25 @@
 """Toxicity scores from compression lengths.
 
-Two zstandard dictionaries are trained from labelled texts: one on what toxic
-texts say and others don't, one on what ordinary texts say most. A text is cut
-into one-word windows, and each window is compressed with both. Where the toxic
-dictionary saves enough, the window is a hit. The share of hits gives the score.
+Two zstandard dictionaries are put together from labelled texts: one of the words
+that toxic texts say and others don't, one of those that ordinary texts say most. A
+text is cut into one-word windows, and each window is compressed with both. Where the
+toxic dictionary saves enough, the window is a hit. The share of hits gives the score.
 
 A compressed frame costs a few bytes however short it is, which hides the gain on
 a short word. So every byte of a window is spelled with two bytes: a match then
 outweighs the frame.
 
-The saving that makes a hit and the weight of hits are calibrated on labelled
-texts that the dictionaries have not seen.
+The size of the toxic dictionary, the saving that makes a hit
+and the weight of hits are calibrated on labelled texts that the dictionaries have not
+seen. Words are counted and texts compressed on the executors; only the words of the
+dictionaries and a few numbers per text reach Spark's driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,17 +27,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextcast.llm.common import read, with_columns
+from contextcast.llm.common import read, stored, with_columns
 from contextcast.session import ship_package
 
 #: At most so many labelled texts are learned from, chosen by a hash of their id.
 LABELLED_ROWS = 20_000
-#: Words in each dictionary.
-TOXIC_WORDS, ORDINARY_WORDS = 100, 1000
+#: Least share of the texts of its kind that have a word of a dictionary. It bounds what is collected.
+TOXIC_SHARE, ORDINARY_SHARE = 0.01, 0.03
+#: Bytes of the toxic dictionary that calibration chooses from; the most telling words come first.
+TOXIC_BYTES = (500, 1000, 1400, 2000, 2800, 4000, 16000)
 #: Distinct words whose savings a worker remembers before it starts anew.
 REMEMBERED = 400_000
-#: Ordinary texts in which the ordinary dictionary's words are looked for before they are counted in all.
-FIRST_TEXTS = 500
 #: Savings, as a share of the window, that calibration chooses from.
 CUTOFFS = np.arange(0.3, 0.7, 0.05)
 
@@ -113,40 +116,79 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return w, float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
 
 
-def train(labelled: list[tuple[str | None, int]]) -> CompressionClassifier:
-    """Learn from (text, label) pairs; label 1 is toxic.
+def word_shares(texts: DataFrame) -> DataFrame:
+    """``word``, ``toxic`` and ``ordinary``: how many of the rows (text, label) of each kind have the word.
 
-    Two thirds of the texts train the dictionaries, the rest calibrates. Without
-    texts of both kinds every text gets the share of toxic ones as its score, 0
-    if there are no labels.
+    The empty word counts the rows.
     """
-    texts = [(lowered(t), y) for t, y in labelled]
-    teach, check = [x for i, x in enumerate(texts) if i % 3], texts[::3]
-    toxic, ordinary = ([t for t, y in teach if y == label] for label in (1, 0))
-    # Most words of a corpus are rare. Only those that can enter a dictionary are counted in all texts.
-    least = max(3, len(toxic) // 100)
-    said = {w: c for w, c in Counter(w for t in toxic for w in set(t.split())).items() if c >= least}
-    early = Counter(w for t in ordinary[:FIRST_TEXTS] for w in set(t.split()))
-    watched = set(said) | {w for w, c in early.items() if c > 1}
-    usual = Counter(w for t in ordinary for w in watched.intersection(t.split()))
-    lift = {w: (c + 0.5) / (len(toxic) + 1) / ((usual[w] + 0.5) / (len(ordinary) + 1)) for w, c in said.items()}
-    telling = sorted((w for w in said if lift[w] >= 6 and len(w) > 3), key=lambda w: (said[w] * math.log(lift[w]), w))
-    common = sorted((w for w in usual if lift.get(w, 0) < 1.5), key=lambda w: (usual[w], w))
-    model = CompressionClassifier(telling[-TOXIC_WORDS:], common[-ORDINARY_WORDS:])
-    y = np.array([label for _, label in check], float)
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            kinds = [Counter(), Counter()]
+            for text, label in zip(frame["text"], frame["label"]):
+                kinds[int(label != 1)].update({b"", *lowered(text).split()})
+            words = list(kinds[0] | kinds[1])
+            yield pd.DataFrame({"word": words, "toxic": [kinds[0][w] for w in words], "ordinary": [kinds[1][w] for w in words]})
+
+    counted = texts.mapInPandas(count, "word binary, toxic long, ordinary long")
+    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def dictionaries(texts: DataFrame) -> list[CompressionClassifier]:
+    """A classifier without calibration for each of ``TOXIC_BYTES``."""
+    shares = word_shares(texts)
+    total = shares.where(F.length("word") == 0).first()
+    toxic, ordinary = (total["toxic"], total["ordinary"]) if total else (0, 0)
+    said, usual = F.col("toxic") >= max(3, TOXIC_SHARE * toxic), F.col("ordinary") >= max(2, ORDINARY_SHARE * ordinary)
+    rows = [(bytes(r["word"]), r["toxic"], r["ordinary"]) for r in shares.where((F.length("word") > 0) & (said | usual)).collect()]
+    lift = {w: (t + 0.5) / (toxic + 1) / ((o + 0.5) / (ordinary + 1)) for w, t, o in rows}
+    telling = [w for _, w in sorted(((t * math.log(lift[w]), w) for w, t, _ in rows
+                                     if t >= max(3, TOXIC_SHARE * toxic) and lift[w] >= 6 and len(w) > 3), reverse=True)]
+    common = [w for o, w in sorted((o, w) for w, t, o in rows if o >= max(2, ORDINARY_SHARE * ordinary) and lift[w] < 1.5)]
+    ends = np.cumsum([len(spelled(w)) for w in telling])
+    # Words near the end of a dictionary are cheapest to refer to.
+    return [CompressionClassifier(telling[:int((ends <= size).sum())][::-1], common) for size in TOXIC_BYTES]
+
+
+def train(labelled: DataFrame) -> CompressionClassifier:
+    """Learn from rows (text, label, and an id if there is one); label 1 is toxic.
+
+    Two thirds of the rows, by a hash, train the dictionaries, the rest calibrates.
+    Without texts of both kinds to calibrate on, every text gets the share of toxic
+    ones as its score, 0 if there are no labels.
+    """
+    ship_package(labelled.sparkSession)
+    check = F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0
+    models = dictionaries(labelled.where(~check))
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = [lowered(t) for t in frame["text"]]
+            values = [[] for _ in texts]
+            for model in models:
+                for row, text in zip(values, texts):
+                    savings = model.window_savings(text)
+                    row += [x for cutoff in CUTOFFS for x in model.features(savings, cutoff)]
+            yield pd.DataFrame({"label": frame["label"], "x": values})
+
+    rows = labelled.where(check).mapInPandas(measure, "label int, x array<double>").collect()
+    y = np.array([r["label"] == 1 for r in rows], float)
     if not len(y) or y.min() == y.max():
-        share = (sum(label for _, label in texts) + 1e-3) / (len(texts) + 1)
+        model, count = models[0], labelled.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("all")).first()
+        share = (count["toxic"] + 1e-3) / (count["all"] + 1)
         model.weights = np.array([math.log(share / (1 - share)) if share < 1 else 30.0, 0, 0])
         return model
-    savings, best = [model.window_savings(text) for text, _ in check], math.inf
-    for cutoff in CUTOFFS:
-        x = np.array([model.features(s, cutoff) for s in savings])
-        centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        weights, loss = _logistic((x - centre) / scale, y)
-        if loss < best:
-            best = loss
-            model.cutoff, model.weights, model.centre, model.scale = float(cutoff), weights, centre, scale
-    return model
+    measured, best, chosen = np.array([r["x"] for r in rows]).reshape(len(rows), len(models), len(CUTOFFS), 2), math.inf, models[0]
+    for i, model in enumerate(models):
+        for j, cutoff in enumerate(CUTOFFS):
+            x = measured[:, i, j]
+            # Rows come in any order; sorted sums give the same weights every time.
+            order = np.lexsort((x[:, 1], x[:, 0], y))
+            centre, scale = x[order].mean(axis=0), x[order].std(axis=0) + 1e-6
+            weights, loss = _logistic((x[order] - centre) / scale, y[order])
+            if loss < best - 1e-9:
+                best, chosen = loss, model
+                model.cutoff, model.weights, model.centre, model.scale = float(cutoff), weights, centre, scale
+    return chosen
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -156,8 +198,7 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64(F.col("id").cast("string")), "id", "label").limit(rows)
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    texts = sorted(((r["id"], r["text"] or "", r["label"]) for r in found.toLocalIterator()))
-    return train([(text, label) for _, text, label in texts])
+    return train(stored(found.select("id", "text", "label"), "labelled_texts"))
 
 
 def score_toxicity(docs: DataFrame, model: CompressionClassifier, text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ def texts(count, seed):
 
 
 def test_unseen_texts_are_told_apart(spark, documents, no_documents):
-    model = train(list(texts(400, 1)))
+    model = train(spark.createDataFrame(list(texts(600, 1)), "text string, label int").repartition(3))
     held_out = spark.createDataFrame(list(texts(200, 2)), "text string, toxic int")
     rows = score_toxicity(held_out, model).collect()
     assert sum((r["toxicity"] >= 0.5) == r["toxic"] for r in rows) >= 190
@@ -29,7 +29,8 @@ def test_unseen_texts_are_told_apart(spark, documents, no_documents):
     assert score_toxicity(no_documents, model).count() == 0
 
 
-def test_labels_of_one_kind_or_none():
-    assert train([]).score("anything") < 0.5
-    assert train([("a", 0), (None, 0)]).score(None) < 0.5
-    assert train([("a", 1), ("b", 1)]).score("") > 0.5
+def test_labels_of_one_kind_or_none(spark):
+    learned = lambda *rows: train(spark.createDataFrame(list(rows), "text string, label int"))
+    assert learned().score("anything") < 0.5
+    assert learned(("a", 0), (None, 0)).score(None) < 0.5
+    assert learned(("a", 1), ("b", 1)).score("") > 0.5
