@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from contextcast.llm.common import read, stored
 from contextcast.llm.components import smallest_reachable
+from contextcast.operators.sizing import broadcast_if_small
 from contextcast.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -181,15 +182,22 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the smallest id stays, once.
 
-    Rows without an id cannot be told apart and all stay.
+    Different texts that share an id are judged each by its own group. Rows without an id
+    cannot be told apart and all stay. Only the ids of rows that go are joined to the
+    documents, so these move only if that list is long.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits).where("doc_id is not null")
+    groups = stored(near_duplicates(docs, id_col, text_col, shingle, max_bits).where("doc_id is not null"), "near_copies")
     seen = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("times"))
-    seen = stored(seen.where("doc_id = component_id").select(F.col("doc_id").alias("__id"), "times"), "kept_documents")
-    key = F.col(f"`{id_col}`").cast("long") == F.col("__id")
-    single = docs.join(seen.where("times = 1"), key, "left_semi")
-    repeated = docs.join(seen.where("times > 1"), key, "left_semi").dropDuplicates([id_col])
-    return single.unionByName(repeated).unionByName(docs.where(F.col(f"`{id_col}`").isNull()))
+    leave = stored(seen.where("times > 1 or doc_id <> component_id").select(F.col("doc_id").alias("__id"), "times"), "copies_by_id")
+    place = F.col(f"`{id_col}`").cast("long")
+    single = docs.join(broadcast_if_small(leave), place == F.col("__id"), "left_anti")
+
+    ship_package(docs.sparkSession)
+    mark = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)), "long")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__mark")).distinct()
+    shared = docs.join(broadcast_if_small(leave.where("times > 1")), place == F.col("__id"), "left_semi").withColumn(
+        "__id", place).withColumn("__mark", mark(F.col(f"`{text_col}`")))
+    return single.unionByName(shared.join(first, ["__id", "__mark"], "left_semi").dropDuplicates(["__id", "__mark"]).drop("__id", "__mark"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

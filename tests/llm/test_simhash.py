@@ -69,3 +69,10 @@ def test_odd_rows(spark, documents, no_documents):
     kept = sorted(r["doc_id"] for r in one_of_each(documents).collect())
     assert kept == sorted(set(group.values()))
     assert near_duplicates(no_documents).count() == one_of_each(no_documents).count() == 0
+
+
+def test_different_texts_with_one_id_are_judged_by_their_own_group(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "quite another text with words"), (3, "x y z"), (3, "x y z"), (None, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((tuple(r) for r in one_of_each(docs).collect()), key=str) == sorted(
+        [(1, "a b c d e f"), (2, "quite another text with words"), (3, "x y z"), (None, "a b c d e f")], key=str)
