@@ -2,7 +2,10 @@
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, sf_dir)``, where
 ``docs`` has the columns of the ``documents`` table and ``sf_dir`` holds the other
-tables, and returns what it keeps. ``run`` applies them all; between stages the
+tables, and returns what it keeps. Null and empty texts have no words: they score as
+ordinary, count as copies of each other, hold no benchmark text or credentials, and take
+no part in the mix. Repeated rows are copies, documents without an id all stay, texts of
+any length are read whole, and an empty table stays empty. ``run`` applies them all; between stages the
 documents are written below ``spark.checkpoint.dir``, so a stage can be repeated
 without the ones before it.
 """
