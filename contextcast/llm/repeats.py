@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = stored(repeated_marks(texts, span), "repeated_stretches")
     single = stored(repeated_windows(texts, marks, span), "repeated_windows")
     gone = marks.where("not open").drop("open").unionByName(single).groupBy("doc").agg(
-        F.collect_list(F.struct("start", "count")).alias("gone"))
+        F.collect_list(F.struct("start", "count")).alias("__gone"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
@@ -197,8 +197,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
     joined = docs.withColumn("__doc", place).join(gone.withColumnRenamed("doc", "__doc"), "__doc", "left")
-    done = joined.withColumn("__cut", cut(F.col(f"`{text_col}`"), F.col("gone")))
-    return with_columns(done, {c: F.col("__cut")[c] for c in ("n_words", "n_removed", "kept_text")}).drop("__doc", "gone", "__cut")
+    done = joined.withColumn("__cut", cut(F.col(f"`{text_col}`"), F.col("__gone")))
+    return with_columns(done, {c: F.col("__cut")[c] for c in ("n_words", "n_removed", "kept_text")}).drop("__doc", "__gone", "__cut")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, position string, spans int"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, position string, gone int"
 
 
 def prose(seed: int, words: int) -> str:
