@@ -52,7 +52,8 @@ def feature_drift_by_month(spark: SparkSession, tables: str, model: str = MODEL)
     ctx = version_contexts(read_table(spark, tables, "version_contexts"), model, version)
     stats = ctx.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
                     *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]).collect()[0]
-    current = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks")))
+    current = B.scorable_blocks(B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id",
+                                                 [*FEATURES, "observed_at"]))
     monthly = current.groupBy(F.trunc(utc_date("observed_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"a{i}") for i, f in enumerate(FEATURES)])
     # The context's mean and deviation per feature are a few numbers: literals.

@@ -147,7 +147,7 @@ def curate_labeled_blocks(spark: SparkSession, tables: str, root: str | None = N
 def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Current blocks counted by normalized district and scoring reason
     ('null_feature' .. 'negative_feature', 'unlabeled' or 'ok')."""
-    current = B.current_blocks(read_table(spark, tables, "housing_blocks"))
+    current = B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", [*FEATURES, TARGET, "district"])
     reason = F.coalesce(invalid_reason(FEATURES),
                         F.when(F.col(TARGET).isNull(), "unlabeled"), F.lit("ok"))
     return (current.select(normalize_name("district").alias("district"), reason.alias("reason"))

@@ -8,6 +8,7 @@ executors; the block table is scored where it lies, without a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from contextcast.operators.metrics import r2 as r2_metric
 from contextcast.operators.registry import latest_versions, pinned_model
 from contextcast.operators.sizing import broadcast_if_small
 from contextcast.plans import sql_parts as S
-from contextcast.session import run_folder
+from contextcast.session import checkpoint_root, run_folder
 from contextcast.sources.store import SnapshotTable
 from contextcast.sources.tables import read_table, table_path
 
@@ -133,9 +134,11 @@ def deploy_latest_version(spark: SparkSession, tables: str, model: str = MODEL,
                           table: SnapshotTable | None = None) -> DataFrame:
     """The model's rows of the predictions table after bringing it to the latest
     version: current blocks keep their prediction, missing or outdated ones are
-    scored."""
+    scored. Without a ``table``, each ``tables`` folder has one below the checkpoint
+    folder, which later runs go on with, so a second run scores no block."""
     m = registry_model(spark, tables, model)
-    table = table or seeded_predictions(spark, tables)
+    own = f"{checkpoint_root(spark)}/deployed-predictions-{md5(tables.rstrip('/').encode()).hexdigest()[:12]}"
+    table = table or seeded_predictions(spark, tables, own)
     deploy_latest(spark, read_table(spark, tables, "housing_blocks"), m, table)
     return table.read().where(F.col("model") == F.lit(model)).select(
         "block_id", "model", "version", "prediction")
@@ -360,7 +363,7 @@ def batch_model_udf(spark: SparkSession, tables: str, model: str = MODEL) -> Dat
 
     m = registry_model(spark, tables, model)
     score = model_udf(lambda: FramePredictor(m), m.features)
-    current = B.current_blocks(read_table(spark, tables, "housing_blocks"))
+    current = B.current_blocks(read_table(spark, tables, "housing_blocks"), "block_id", m.features)
     return current.select("block_id", score(*m.features).alias("prediction"))
 
 

@@ -57,6 +57,14 @@ def test_deploy_second_run_scores_nothing(spark, sf0001, scratch):
     assert (preds >= lo - 1e-9).all() and (preds <= hi + 1e-9).all()
 
 
+def test_a_later_deployment_goes_on_with_the_table(spark, sf0001, monkeypatch):
+    scored = []
+    deploy = scoring.deploy_latest
+    monkeypatch.setattr(scoring, "deploy_latest", lambda *a: scored.append(deploy(*a)))
+    first, second = (sorted(map(tuple, scoring.deploy_latest_version(spark, sf0001).collect())) for _ in range(2))
+    assert first == second and scored[1] == 0
+
+
 def test_deployment_leaves_files_of_other_models(spark, sf0001, scratch):
     table = scoring.seeded_predictions(spark, sf0001, f"{scratch}/preds")
     scoring.deploy_latest(spark, read_table(spark, sf0001, "housing_blocks"), scoring.registry_model(spark, sf0001), table)

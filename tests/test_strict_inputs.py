@@ -17,7 +17,7 @@ from contextcast.plans import evaluation, quality
 from contextcast.sources.inline import inline_values
 from contextcast.sources.store import ModelStore
 from contextcast.sources.tables import SchemaMismatch, read_table
-from contextcast.streaming.jobs import score_requests_batch
+from contextcast.streaming.jobs import score_requests
 
 
 def parsed(spark, texts, parse):
@@ -79,7 +79,7 @@ def test_each_model_is_served_with_its_own_features(spark, scratch):
     record = '{"MedInc": 2, "HouseAge": 3, "AveRooms": 4, "AveOccup": 5%s}'
     payload = "[" + record % "" + "," + record % ', "Population": 6' + "]"
     batch = spark.createDataFrame([(1, "four", payload), (2, "five", payload)], "request_id long, model string, payload string")
-    got = {(r["request_id"], r["pos"]): r for r in score_requests_batch(
+    got = {(r["request_id"], r["pos"]): r for r in score_requests(
         batch.withColumn("received_at", F.current_timestamp()), versions, models).collect()}
     value = models["five"].predict(np.array([[6.0, 2, 3, 4, 5]]))[0]
     assert got[2, 1]["prediction"] == pytest.approx(value) and got[2, 0]["prediction"] is None
