@@ -3,9 +3,9 @@
 Texts are cut at trigger words, chosen by their hash, so equal passages are cut alike
 wherever they stand. A chunk ends with the first words of the next one, which makes
 every phrase lie whole in some chunk and tells from the chunk alone which positions
-the next one owns. For every part of the corpus, the distinct chunks and how often each
-occurs form a dictionary. Phrases are counted inside its entries only, times the entry's
-frequency, so text that repeats across documents is counted once.
+the next one owns. The distinct chunks and how often each occurs form a dictionary.
+Phrases are counted inside its entries only, times the entry's frequency, so text that
+repeats across documents is read once.
 
 Most word pairs of a corpus are rare, and no phrase around a rare pair can be frequent.
 So pairs are first counted by their hash, and texts are also cut inside rare pairs. The
@@ -36,8 +36,8 @@ TOP = 2000
 COVERED_PERCENT = 50
 #: One word in so many triggers a cut.
 CUT_EVERY = 6
-#: Dictionary entries that a task gathers before it counts phrases in them, and hashes of pairs.
-HELD, HELD_PAIRS = 300_000, 4_000_000
+#: Entries that a task counts before it hands them on, and hashes of pairs.
+HELD, HELD_PAIRS = 550_000, 4_000_000
 #: Bytes of text between two looks at the number of entries.
 LOOK_EVERY = 1 << 20
 #: Bits of the map of frequent pairs: 16 MB.
@@ -54,7 +54,7 @@ class _Hashes(dict):
     """A 64-bit hash per word, remembered; 0 for a break."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 600_000:
             self.clear()
         value = self[word] = 0 if word == b"." else xxhash.xxh64_intdigest(word) | 1
         return value
@@ -127,16 +127,31 @@ def joined_words(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return (pairs != 0) & (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def add_phrases(counter: Counter, chunk: bytes, times: int, longest: int) -> None:
-    """Count the phrases that ``chunk`` owns, ``times`` over; the empty phrase counts words."""
-    words = chunk.split(b" ")
-    own = owned(words, longest)
-    counter[b""] += times * own
-    for word in words[:own]:
-        counter[word] += times
-    for size in range(2, min(longest, len(words)) + 1):
-        for phrase in map(b" ".join, zip(words[:own], *(words[k:] for k in range(1, size)))):
-            counter[phrase] += times
+def _counted(df: DataFrame, name: str, add) -> DataFrame:
+    """``lang``, ``name`` and ``times``, summed over what ``add(counter, lang, value, times)`` counts for each row."""
+    schema = f"lang string, {name} binary, times long"
+
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, Counter] = defaultdict(Counter)
+
+        def flush() -> Iterator[pd.DataFrame]:
+            for lang, counter in counts.items():
+                if counter:
+                    yield pd.DataFrame({"lang": lang, name: list(counter), "times": list(counter.values())})
+            counts.clear()
+
+        read_bytes = 0
+        for frame in frames:
+            for lang, value, times in zip(frame["lang"], frame["value"], frame["times"]):
+                add(counts[lang], lang, value, times)
+                read_bytes += len(value or b"")
+                if read_bytes > LOOK_EVERY:
+                    read_bytes = 0
+                    if sum(map(len, counts.values())) > HELD:
+                        yield from flush()
+        yield from flush()
+
+    return df.mapInPandas(rows, schema).groupBy("lang", name).agg(F.sum("times").alias("times"))
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST,
@@ -151,51 +166,39 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(UNKNOWN)).alias("lang"),
-                        F.col(f"`{text_col}`").cast("binary").alias("value"))
-    frequent = spark.sparkContext.broadcast(frequent_pairs(texts, least))
+                        F.col(f"`{text_col}`").cast("binary").alias("value"), F.lit(1).cast("long").alias("times"))
+    frequent = spark.sparkContext.broadcast(frequent_pairs(texts.select("lang", "value"), least))
 
-    def parse(dictionary: Counter, lang: str, text: bytes | None) -> None:
+    def add_chunks(counter: Counter, lang: str, text: bytes | None, times: int) -> None:
         words = tokens(text)
         if not words:
             return
-        pairs = pair_hashes(words, lang)
-        after = np.r_[joined_words(pairs, frequent.value), False]
+        after = np.r_[joined_words(pair_hashes(words, lang), frequent.value), False]
         before = np.r_[False, after[:-1]]
-        dictionary.update(compress(words, ~(before | after)))
+        counter.update(compress(words, ~(before | after)))
         for start, end in zip(np.flatnonzero(after & ~before).tolist(), np.flatnonzero(before & ~after).tolist()):
-            if end == start + 1:
-                dictionary[b" ".join(words[start:end + 1])] += 1
+            if end - start < longest - 1:  # too short to be cut
+                counter[b" ".join(words[start:end + 1])] += 1
             else:
-                dictionary.update(chunks(words[start:end + 1], longest))
+                counter.update(chunks(words[start:end + 1], longest))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dictionaries: dict[str, Counter] = defaultdict(Counter)
-
-        def flush() -> Iterator[pd.DataFrame]:
-            for lang, dictionary in dictionaries.items():
-                del dictionary[b"."]
-                phrases = Counter({chunk: times for chunk, times in dictionary.items() if b" " not in chunk})
-                phrases[b""] = phrases.total()
-                for chunk, times in dictionary.items():
-                    if b" " in chunk:
-                        add_phrases(phrases, chunk, times, longest)
-                dictionary.clear()
-                yield pd.DataFrame({"lang": lang, "phrase": list(phrases), "times": list(phrases.values())})
-            dictionaries.clear()
-
-        read_bytes = 0
-        for frame in frames:
-            for lang, text in zip(frame["lang"], frame["value"]):
-                parse(dictionaries[lang], lang, text)
-                read_bytes += len(text or b"")
-                if read_bytes > LOOK_EVERY:
-                    read_bytes = 0
-                    if sum(map(len, dictionaries.values())) > HELD:
-                        yield from flush()
-        yield from flush()
-
-    return texts.mapInPandas(count, "lang string, phrase binary, times long").groupBy("lang", "phrase").agg(
-        F.sum("times").alias("times"))
+    def add_phrases(counter: Counter, lang: str, chunk: bytes, times: int) -> None:
+        if b" " not in chunk:
+            if chunk != b".":
+                counter[b""] += times
+                counter[chunk] += times
+            return
+        words = chunk.split(b" ")
+        own = owned(words, longest)
+        counter[b""] += times * own
+        for word in words[:own]:
+            counter[word] += times
+        for size in range(2, longest + 1):
+            for phrase in map(b" ".join, zip(words[:own], *(words[k:] for k in range(1, size)))):
+                counter[phrase] += times
+
+    dictionary = _counted(texts, "chunk", add_chunks)
+    return _counted(dictionary.withColumnRenamed("chunk", "value"), "phrase", add_phrases)
 
 
 def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST,
