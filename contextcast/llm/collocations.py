@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contextcast.llm.common import read, stored
-from contextcast.llm.repeats import mixed
+from contextcast.llm.repeats import FACTORS, mixed
 from contextcast.session import ship_package
 
 LONGEST = 3
@@ -47,39 +48,75 @@ PARTS = 64
 UNKNOWN = "und"
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-_TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
+_TO_BREAK = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
+#: Bytes of a text whose words are hashed at once.
+BLOCK = 1 << 20
 
 
-class _Hashes(dict):
-    """A 64-bit hash per word, remembered; 0 for a break."""
+class _Triggers(dict):
+    """Whether a word starts a chunk, remembered per word."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 600_000:
+    def __missing__(self, word: bytes) -> bool:
+        if len(self) > 400_000:
             self.clear()
-        value = self[word] = 0 if word == b"." else xxhash.xxh64_intdigest(word) | 1
+        value = self[word] = xxhash.xxh64_intdigest(word) % CUT_EVERY == 0
         return value
 
 
-_hashes = _Hashes()
+_triggers = _Triggers()
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """The words of ``text``, A-Z in lower case, with a full stop for each punctuation mark or line end."""
-    return (text or b"").lower().translate(_TO_BREAK).replace(b".", b" . ").split()
+def plain(text: bytes | None) -> bytes:
+    """``text`` with A-Z in lower case, a full stop for each punctuation mark or line end, and no tabs."""
+    return (text or b"").lower().translate(_TO_BREAK)
 
 
-def pair_hashes(words: list[bytes], lang: str) -> np.ndarray:
-    """A hash for every two neighbours in a language; 0 across a break."""
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a ``plain`` text."""
+    return text.replace(b".", b" ").split()
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    base = int(FACTORS[0])
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, x, np.uint64)]) for x in (base, pow(base, -1, 1 << 64)))
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of a ``plain`` text, and how many breaks lie before it.
+
+    A word's hash is a polynomial in its bytes: a difference of running sums, moved to
+    the start of the word.
+    """
+    hashes, breaks, at, passed = [], [], 0, 0
+    while at < len(text):
+        end = text.find(b" ", at + BLOCK)
+        end = end if end > 0 else len(text)
+        data = np.frombuffer(text, np.uint8, end - at, at)
+        power, inverse = _powers(1 << max(17, len(data).bit_length()))
+        edge = np.flatnonzero(np.diff(np.r_[False, (data != 32) & (data != 46), False]))
+        sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)])]
+        value = (sums[edge[1::2]] - sums[edge[::2]]) * inverse[edge[::2]]
+        stops = np.cumsum(data == 46)
+        hashes.append(mixed(value, value >> np.uint64(32)))
+        breaks.append(stops[edge[::2]] + passed)
+        passed, at = passed + int(stops[-1]), end
+    return (np.concatenate(hashes), np.concatenate(breaks)) if hashes else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def pair_hashes(text: bytes, lang: str) -> np.ndarray:
+    """A hash for every two neighbouring words of a ``plain`` text in a language; 0 across a break."""
+    h, breaks = word_hashes(text)
     seed = np.uint64(xxhash.xxh64_intdigest(lang))
-    return np.where((h[:-1] != 0) & (h[1:] != 0), mixed(h[:-1] ^ seed, h[1:]) | np.uint64(1), np.uint64(0))
+    return np.where(breaks[:-1] == breaks[1:], mixed(h[:-1] ^ seed, h[1:]) | np.uint64(1), np.uint64(0))
 
 
 def chunks(words: list[bytes], longest: int = LONGEST) -> Iterator[bytes]:
     """``words`` as overlapping chunks; each but the last ends with the next one's first ``longest`` - 1 words."""
     overlap, start = longest - 1, 0
     for at in range(1, len(words) - overlap + 1):
-        if (_hashes[words[at]] >> 1) % CUT_EVERY == 0:
+        if _triggers[words[at]]:
             yield b" ".join(words[start:at + overlap])
             start = at
     yield b" ".join(words[start:])
@@ -88,8 +125,7 @@ def chunks(words: list[bytes], longest: int = LONGEST) -> Iterator[bytes]:
 def owned(words: list[bytes], longest: int = LONGEST) -> int:
     """At how many positions of a chunk phrases start that no other chunk counts."""
     overlap = longest - 1
-    cut = len(words) > overlap > 0 and (_hashes[words[-overlap]] >> 1) % CUT_EVERY == 0
-    return len(words) - overlap if cut else len(words)
+    return len(words) - overlap if len(words) > overlap > 0 and _triggers[words[-overlap]] else len(words)
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
@@ -104,7 +140,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["value"]):
-                pairs = pair_hashes(tokens(text), lang)
+                pairs = pair_hashes(plain(text), lang)
                 held.append(pairs[pairs != 0])
                 if len(held) > 1000 and sum(map(len, held)) > HELD_PAIRS:
                     yield flush()
@@ -170,10 +206,11 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     frequent = spark.sparkContext.broadcast(frequent_pairs(texts.select("lang", "value"), least))
 
     def add_chunks(counter: Counter, lang: str, text: bytes | None, times: int) -> None:
-        words = tokens(text)
+        text = plain(text)
+        words = split_words(text)
         if not words:
             return
-        after = np.r_[joined_words(pair_hashes(words, lang), frequent.value), False]
+        after = np.r_[joined_words(pair_hashes(text, lang), frequent.value), False]
         before = np.r_[False, after[:-1]]
         counter.update(compress(words, ~(before | after)))
         for start, end in zip(np.flatnonzero(after & ~before).tolist(), np.flatnonzero(before & ~after).tolist()):
@@ -184,9 +221,8 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     def add_phrases(counter: Counter, lang: str, chunk: bytes, times: int) -> None:
         if b" " not in chunk:
-            if chunk != b".":
-                counter[b""] += times
-                counter[chunk] += times
+            counter[b""] += times
+            counter[chunk] += times
             return
         words = chunk.split(b" ")
         own = owned(words, longest)

@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from contextcast.llm.collocations import chunks, count_phrases, find_collocations, owned
+from contextcast.llm import collocations
+from contextcast.llm.collocations import chunks, count_phrases, find_collocations, owned, pair_hashes, plain, split_words
 
 from .conftest import document_rows
 
@@ -58,6 +59,17 @@ def test_chunks_own_every_position_once():
         assert [w for p in parts for w in p[:owned(p)]] == words
 
 
+def test_pairs_have_the_same_hash_wherever_they_stand(monkeypatch):
+    draw = random.Random(7)
+    text = plain("".join(draw.choices(["New", "york", "É", "x", " ", " ", "\t", ". ", "\n"], k=3000)).encode())
+    whole, words = pair_hashes(text, "en"), split_words(text)
+    monkeypatch.setattr(collocations, "BLOCK", 50)
+    assert pair_hashes(text, "en").tolist() == whole.tolist() and len(whole) == len(words) - 1
+    seen = {}
+    assert all(seen.setdefault(pair, h) == h for pair, h in zip(zip(words, words[1:]), whole.tolist()) if h)
+    assert len(set(seen.values())) == len(seen) > 100 and 0 in whole
+
+
 def test_odd_rows(documents, no_documents):
     assert found(documents, least=2) == expected([(r[1], r[2]) for r in document_rows()], 2, 2000)
     assert found(documents.where("text is null")) == []
