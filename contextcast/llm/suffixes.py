@@ -40,29 +40,32 @@ SHARD_BYTES = 2 << 20
 CROWDED = 4000
 
 
-def anchors(data: np.ndarray, span: int) -> np.ndarray:
-    """For every window of ``span`` bytes the smallest hash of the pieces in it."""
+def anchors(data: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of ``span`` bytes the smallest hash of the pieces in it, and the hashes of all pieces."""
     size = min(PIECE, span)
     low = window_hashes(data.astype(np.uint64) + np.uint64(1), size)
     width, low = span - size + 1, mixed(low, low >> np.uint64(32))
     known, step = low, 1
     while 2 * step <= width:
         known, step = np.minimum(known[:-step], known[step:]), 2 * step
-    return np.minimum(known[:len(low) - width + 1], known[width - step:])
+    return np.minimum(known[:len(low) - width + 1], known[width - step:]), low
 
 
-def stretches(text: bytes, span: int) -> Iterator[tuple[int, int, int, int]]:
-    """Anchor, digest, first window and number of windows of every stretch of ``text``."""
+def stretches(text: bytes, span: int) -> Iterator[tuple[int, int, int, int, bool]]:
+    """Anchor, digest, first window and number of windows of every stretch of ``text``, and
+    whether its anchor occurs in it again, as it does where the text repeats itself at once."""
     for at in range(0, len(text) - span + 1, BLOCK):
-        found = anchors(np.frombuffer(text[at:at + BLOCK + span - 1], np.uint8), span)
+        found, low = anchors(np.frombuffer(text[at:at + BLOCK + span - 1], np.uint8), span)
+        more = len(low) - len(found)
         new = np.r_[True, found[1:] != found[:-1]]
         start = np.flatnonzero(new)
         # Long stretches are cut at equal distances from their start.
         new |= (np.arange(len(found)) - start[np.cumsum(new) - 1]) % LONGEST == 0
         start = np.flatnonzero(new)
         count = np.diff(np.r_[start, len(found)])
-        for anchor, first, windows in zip(found[start].view(np.int64).tolist(), (start + at).tolist(), count.tolist()):
-            yield anchor, digest(text[first:first + windows + span - 1]), first, windows
+        for anchor, first, windows in zip(found[start], start.tolist(), count.tolist()):
+            again = np.count_nonzero(low[first:first + windows + more] == anchor) > 1
+            yield int(anchor.view(np.int64)), digest(text[at + first:at + first + windows + span - 1]), at + first, windows, again
 
 
 def digest(piece: bytes) -> int:
@@ -139,11 +142,12 @@ def repeated_bytes(texts: DataFrame, span: int = SPAN, crowded: int = CROWDED) -
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [(*s, doc) for doc, text in zip(frame["doc"], frame["text"]) for s in stretches(text, span)]
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "start", "count", "doc"])
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "start", "count", "again", "doc"])
 
-    marks = stored(texts.mapInPandas(cut, "anchor long, digest long, start long, count int, doc long"), "stretches")
-    kinds = marks.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "count")).alias("at"))
-    shared = kinds.groupBy("anchor").agg(F.sum("copies").alias("together"), F.count("*").alias("kinds")).where("together > 1")
+    marks = stored(texts.mapInPandas(cut, "anchor long, digest long, start long, count int, again boolean, doc long"), "stretches")
+    kinds = marks.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("doc", "start", "count")).alias("at"))
+    shared = kinds.groupBy("anchor").agg(F.sum("copies").alias("together"), F.count("*").alias("kinds"),
+                                         F.max("again").alias("again")).where("together > 1 or again").drop("again")
     kinds = stored(kinds.join(shared, "anchor").select(
         "anchor", "digest", (F.col("copies") > 1).alias("copied"), (F.col("kinds") > crowded).alias("crowded"), "at.*"), "repeated_stretches")
     size = kinds.agg(F.sum(F.col("count") + span)).first()[0] or 0

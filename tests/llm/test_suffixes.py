@@ -53,6 +53,14 @@ def test_matches_brute_force_with_shared_passages(spark, crowded):
         assert found(df, span=span, crowded=crowded) == expected(rows, span)
 
 
+def test_a_text_that_repeats_only_itself(spark):
+    draw = random.Random(9)
+    letters = lambda n: "".join(draw.choices("abcdefghijkl", k=n))
+    rows = [(i, letters(20) + letters(period) * times + letters(20)) for i, (period, times) in enumerate(
+        [(7, 9), (29, 3), (31, 2), (35, 2), (20, 2), (60, 2), (3, 11), (1, 31), (1, 30)])]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string"), span=30) == expected(rows, 30)
+
+
 def test_odd_rows(documents, no_documents):
     assert found(documents) == expected([(r[0], r[1]) for r in document_rows()], 400)
     assert remove_repeated_bytes(no_documents).count() == 0
