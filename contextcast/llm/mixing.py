@@ -11,9 +11,9 @@ Inverting the source's cumulative demand turns the interval's start into a
 position in training time between 0 and 1, and sorting by position gives the
 order in which to train.
 
-A source may hold most of the corpus: word counts are added up per hashed bucket of a
-source, and only the bucket where a target ends is sorted. The only steps on one task
-are those over one row per source.
+A source may hold most of the corpus: running word counts are built per hashed bucket
+of a source, from sizes alone, and joined by totals that are aggregated first. The only
+steps on one task are those over one row per source.
 """
 
 from __future__ import annotations
@@ -74,59 +74,56 @@ def training_time(share: Column, slot: Column, curriculum: Sequence[Sequence[flo
     return time
 
 
-def last_documents(sizes: DataFrame, layout: DataFrame) -> DataFrame:
-    """``end``, ``room`` and ``tie`` per source: the place at which its last, partial reading ends.
-
-    Documents before ``end`` are read whole, those at ``end`` share ``room`` words; they
-    have ``tie`` words in all. Only the bucket in which a source ends is sorted.
-    """
-    edge = layout.where((F.col("part_start") <= F.col("rest")) & (F.col("rest") < F.col("part_start") + F.col("part_size")))
-    places = sizes.join(edge.select("source_key", "bucket", "part_start", "rest"), ["source_key", "bucket"]).groupBy(
-        "source_key", "place", "part_start", "rest").agg(F.sum("size").alias("tie"))
-    earlier = Window.partitionBy("source_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    room = F.col("rest") - F.col("part_start") - F.coalesce(F.sum("tie").over(earlier), F.lit(0))
-    return places.select("source_key", F.col("place").alias("end"), room.alias("room"), "tie").where("room >= 0 and room < tie")
-
-
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              curriculum: Sequence[Sequence[float]] = CURRICULUM, max_repeats: float = 3.0,
              seed: int = 7) -> DataFrame:
-    """One row per document with what the mix takes of it.
+    """One row per document with what the mix takes of it, and when.
 
     The row holds the document as struct ``doc`` and ``size``, ``source_size``,
-    ``target`` (of its source), ``taken`` (words, repeats counted), ``before``
-    (about how many words of its source lie before it) and ``slot``. The last document
-    that a target reaches is taken in part. A null text has size 0 and is taken 0
-    times; null sources form one source, ordered last. Repeated rows count as
-    documents of their own. Texts stay where they are: what is shuffled are sizes.
+    ``target`` (of its source), ``taken`` (words, repeats counted) and ``readings``:
+    for every time that it is read, the ``words`` taken and the ``position`` in
+    training time, in this order. The last document that a target reaches is taken in
+    part. A null text has size 0 and is never read; null sources form one source,
+    ordered last. Repeated rows count as documents of their own, which share an
+    interval of the supply.
     """
-    source = F.col(f"doc.`{source_col}`")
+    source = F.col(f"`{source_col}`")
     # The hash places a document within its source; its first bits are the bucket.
-    place = F.xxhash64(F.lit(seed), F.col(f"doc.`{id_col}`").cast("string")).bitwiseAND(BUCKETS * SPAN - 1)
-    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).select(
-        "doc", word_count(F.col(f"doc.`{text_col}`")).alias("size"), place.alias("place"),
-        F.when(source.isNull(), F.lit("~")).otherwise(F.concat(F.lit("="), source)).alias("source_key"))
-    sized = sized.withColumn("bucket", F.floor(F.col("place") / SPAN))
-
-    sizes = stored(sized.select("source_key", "bucket", "place", "size"), "document_sizes")
+    place = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`").cast("string")).bitwiseAND(BUCKETS * SPAN - 1)
+    # Columns stay apart until the end, so that those which the caller drops are never shuffled.
+    fields = {f"doc_{i}": c for i, c in enumerate(docs.columns)}
+    sized = docs.select(
+        *[F.col(f"`{c}`").alias(name) for name, c in fields.items()], word_count(F.col(f"`{text_col}`")).alias("size"),
+        place.alias("place"), F.when(source.isNull(), F.lit("~")).otherwise(F.concat(F.lit("="), source)).alias("source_key"))
+
+    sizes = stored(sized.select("source_key", F.floor(F.col("place") / SPAN).alias("bucket"), "place", "size"), "document_sizes")
     parts = sizes.groupBy("source_key", "bucket").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source_key").agg(F.sum("part_size").alias("source_size")),
                              curriculum, max_repeats)
-    whole = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("long")
     earlier = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    layout = parts.withColumn("part_start", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).join(
-        targets, "source_key").withColumn("whole", whole).withColumn(
-        "rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
-    layout = stored(layout.join(last_documents(sizes, layout), "source_key", "left"), "source_layout")
+    layout = stored(parts.withColumn("part_start", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).join(
+        targets, "source_key").drop("part_size"), "source_layout")
+
+    inside = Window.partitionBy("source_key", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.groupBy("source_key", "bucket", "place").agg(F.sum("size").alias("width")).withColumn(
+        "inside", F.coalesce(F.sum("width").over(inside), F.lit(0))).join(
+        broadcast_if_small(layout), ["source_key", "bucket"]).withColumn("before", F.col("part_start") + F.col("inside")).drop(
+        "bucket", "part_start", "inside")
 
-    placed = sized.join(broadcast_if_small(layout), ["source_key", "bucket"])
-    last = F.when(F.col("place") < F.col("end"), F.col("size")).when(
-        F.col("place") == F.col("end"), F.floor(F.col("room") * F.col("size") / F.col("tie"))).otherwise(0)
-    # A remainder of the whole source leaves no place at which it ends.
-    last = F.when(F.col("rest") >= F.col("source_size"), F.col("size")).otherwise(F.coalesce(last, F.lit(0)))
-    inside = F.floor(F.col("part_size") * (F.col("place") % SPAN) / SPAN)
-    return placed.select("doc", "size", "source_size", "target", (F.col("whole") * F.col("size") + last).cast("long").alias("taken"),
-                         (F.col("part_start") + inside).alias("before"), "slot")
+    # Few numbers meet each text, so the texts need not be sorted for the join.
+    placed = sized.join(places.hint("shuffle_hash"), ["source_key", "place"])
+    whole = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("long")
+    rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
+    room = F.greatest(rest - F.col("before"), F.lit(0))
+    last = F.when(room >= F.col("width"), F.col("size")).otherwise(F.floor(room * F.col("size") / F.col("width")))
+    taken = placed.withColumn("taken", (whole * F.col("size") + last).cast("long"))
+    reading = lambda copy: F.struct(
+        F.least("size", F.col("taken") - copy * F.col("size")).alias("words"),
+        training_time((copy * F.col("source_size") + F.col("before")) / F.col("target"), F.col("slot"), curriculum).alias("position"))
+    copies = F.when(F.col("taken") > 0, F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    doc = F.struct(*[F.col(name).alias(c) for name, c in fields.items()])
+    return taken.select(doc.alias("doc"), "size", "source_size", "target", "taken",
+                        F.transform(F.coalesce(copies, F.array().cast("array<int>")), reading).alias("readings"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -139,19 +136,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``docs`` with these names are replaced. An empty corpus gives an empty mix.
     """
     plan = plan_mix(docs, id_col, text_col, source_col, curriculum, max_repeats, seed)
-    copies = plan.where("taken > 0").withColumn("copy", F.explode(F.sequence(
-        F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-    share = (F.col("copy") * F.col("source_size") + F.col("before")) / F.col("target")
-    mixed = copies.select(
-        "doc", F.least("size", F.col("taken") - F.col("copy") * F.col("size")).alias("words"),
-        training_time(share, F.col("slot"), curriculum).alias("position"))
+    mixed = plan.select("doc", F.explode("readings").alias("reading")).select("doc", "reading.*")
     kept = [c for c in docs.columns if c not in ("words", "position")]
     return mixed.orderBy("position", f"doc.{id_col}").select(
         *[F.col(f"doc.`{c}`") for c in kept], "words", "position")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's size and target."""
+    """What the mix takes of every document and when, in training order.
+
+    Beside the sizes and its source's target, a document has the number of times it is
+    read and the training time, from 0 to 1, of the first and last. Documents that are
+    never read come last and have no time.
+    """
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    plan = plan_mix(docs)
-    return plan.select("doc.doc_id", "size", "source_size", "target", "taken")
+    mixed = plan_mix(docs).select("doc.doc_id", "size", "source_size", "target", "taken", F.col("readings.position").alias("times"))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", "taken", F.size("times").cast("long").alias("n_readings"),
+        F.array_min("times").alias("first_position"), F.array_max("times").alias("last_position")).orderBy(
+        F.col("first_position").asc_nulls_last(), "doc_id")

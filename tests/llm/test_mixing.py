@@ -2,7 +2,7 @@
 
 import pytest
 
-from contextcast.llm.mixing import mix_sources, plan_mix
+from contextcast.llm.mixing import mix_sources, plan_mix, source_mix
 
 from .conftest import document_rows
 
@@ -47,3 +47,27 @@ def test_a_source_with_more_weight_early_comes_early(spark):
     assert early.count("a") == pytest.approx(3 * early.count("b"), rel=0.05)
     assert got == [tuple(r) for r in mix_sources(docs.repartition(7), curriculum=((3.0, 1.0), (1.0, 3.0))).select(
         "source", "position", "words").collect()]
+
+
+def test_a_reading_starts_where_the_one_before_ends(spark):
+    rows = [(i, "w " * (1 + i * i % 97), "a") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, curriculum=((1.0,),)).select("position", "words").collect()
+    total, read = sum(words for _, words in got), 0
+    for position, words in got:
+        assert position == pytest.approx(read / total)
+        read += words
+
+
+def test_documents_come_in_the_order_in_which_they_are_first_read(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mix(spark, str(tmp_path)).collect()
+    readings = {}
+    for row in mix_sources(documents).collect():
+        readings.setdefault(row["doc_id"], []).append(row["position"])
+    first = [row["first_position"] for row in got if row["taken"]]
+    assert first == sorted(first) and all(row["first_position"] is None for row in got[len(first):])
+    for row in got:
+        times = readings.get(row["doc_id"], [])
+        assert row["taken"] == 0 or {row["first_position"], row["last_position"]} <= set(times)
+    assert sum(row["n_readings"] for row in got) == sum(map(len, readings.values()))
