@@ -70,7 +70,7 @@ def context_sample(spark: SparkSession, tables: str, n: int = 100, seed=42,
     """The ``n`` train blocks smallest by seeded digest (per normalized group if ``by``).
 
     Without any train block the job fails."""
-    split = split_blocks(spark, tables, seed, also=[by] if by else [], passes=1)
+    split = split_blocks(spark, tables, seed, also=[by] if by else [], passes=2 if by else 1)
     group = normalize_name(by) if by else None
     sample = written_once(B.context_sample(split, KEY, n, seed, group).select(KEY, *FEATURES, TARGET), "context")
     if sample.isEmpty():

@@ -240,7 +240,7 @@ def district_contexts(spark: SparkSession, tables: str, n: int = 100, seed=42,
     """Save one context per district as the next version of the per-district model."""
     store = store or seeded_store(spark, tables)
     split = B.labeled_split(read_table(spark, tables, "housing_blocks"), "block_id", test_size, seed, also=["district"])
-    split = split.withColumn("task", normalize_name("district"))
+    split = written_once(split.withColumn("task", normalize_name("district")), "split-blocks")
     ctx = B.context_sample(split, "block_id", n, seed, by="task").select(
         "task", "block_id", *FEATURES, TARGET)
     params = dict(_default_params(n, seed), task_column="district")

@@ -73,3 +73,10 @@ def test_tied_copy_with_a_nulled_field_loses_to_the_complete_row(spark):
     for order in ([complete, nulled], [nulled, complete]):
         cur = B.current_blocks(blocks_df(spark, order)).collect()
         assert len(cur) == 1 and cur[0]["HouseAge"] == 30.0
+
+
+def test_few_rows_of_a_large_group_are_sorted(spark):
+    df = spark.range(40_000).select(F.col("id").alias("block_id"), F.when(F.col("id") < 30, "small").otherwise("large").alias("_group"))
+    ranked = df.withColumn("_digest", F.md5(F.col("block_id").cast("string")))
+    left = {r["_group"]: r["count"] for r in B.digest_candidates(ranked, 50).groupBy("_group").count().collect()}
+    assert left["small"] == 30 and 50 <= left["large"] < 400
