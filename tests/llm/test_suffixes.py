@@ -61,6 +61,27 @@ def test_a_text_that_repeats_only_itself(spark):
     assert found(spark.createDataFrame(rows, "doc_id long, text string"), span=30) == expected(rows, 30)
 
 
+@pytest.mark.parametrize("crowded", [4000, 2])
+def test_only_later_copies_count_as_later(spark, crowded):
+    draw = random.Random(6)
+    letters = lambda n: "".join(draw.choices("abcdeé ", k=n))
+    passages = [letters(draw.randint(25, 90)) for _ in range(8)] + ["ab" * 40]
+    rows = [(i, "".join(draw.choice([draw.choice(passages), letters(draw.randint(1, 40))]) for _ in range(draw.randint(0, 7))))
+            for i in range(120)]
+    rows += [(200 + i, rows[i][1]) for i in range(0, 120, 9)]
+    seen, later = set(), {}
+    for place, text in rows:
+        data, gone = text.encode(), set()
+        for i in range(len(data) - 29):
+            if data[i:i + 30] in seen:
+                gone.update(range(i, i + 30))
+            seen.add(data[i:i + 30])
+        later[place] = len(gone)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.n_later for r in remove_repeated_bytes(df, span=30, crowded=crowded).collect()}
+    assert got == later
+
+
 def test_odd_rows(documents, no_documents):
     assert found(documents) == expected([(r[0], r[1]) for r in document_rows()], 400)
     assert remove_repeated_bytes(no_documents).count() == 0
